@@ -69,3 +69,18 @@ def l2_normalize(arr: str | Column) -> Column:
 
 def zeros(n: int) -> Column:
     return F.array_repeat(F.lit(0.0), n)
+
+
+def sparse_vector_udf(size: int):
+    """UDF building a sparse ML vector from sorted (index, value) structs.
+
+    Spark SQL has no expression that constructs an ML vector, so this small
+    helper runs once per assembled row (one per user, not per input line).
+    """
+    from pyspark.ml.linalg import SparseVector, VectorUDT
+
+    def build(entries):
+        entries = entries or []
+        return SparseVector(size, [int(e[0]) for e in entries], [float(e[1]) for e in entries])
+
+    return F.udf(build, VectorUDT())

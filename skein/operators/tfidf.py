@@ -109,10 +109,14 @@ def weighted_buckets(model: PipelineModel) -> list[int]:
     The weight vector has one entry per bucket, so this list is bounded by
     the bucket count whatever the data size.
     """
+    return weighted_buckets_of(next(s for s in model.stages if hasattr(s, "idf")))
+
+
+def weighted_buckets_of(idf_model) -> list[int]:
+    """Buckets with a positive weight in a fitted IDFModel."""
     import numpy as np
 
-    idf = next(s for s in model.stages if hasattr(s, "idf")).idf.toArray()
-    return np.flatnonzero(idf > 0.0).tolist()
+    return np.flatnonzero(idf_model.idf.toArray() > 0.0).tolist()
 
 
 def with_compact_features(model: PipelineModel, feats: DataFrame, vector_col: str, out: str,
