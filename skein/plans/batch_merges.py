@@ -8,6 +8,7 @@ already merged and resumes after the last one.
 
 from __future__ import annotations
 
+from skein.plans import sql_parts as Q
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,3 +48,12 @@ def upsert_user_bags(spark: SparkSession, tables_dir: str, table_dir: str) -> Da
 
 def upsert_user_bags_by_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_user_bags(spark, tables_dir, fresh_dir(spark, "user-bags"))
+
+
+# Reference SQL (DuckDB): the merged table equals one computation over all lines.
+
+USER_BAGS_BY_BATCH_SQL = f"""
+SELECT "user", list_sort(flatten(list(tags))) AS tags, count(*) AS n_lines,
+       min(batch) AS first_batch, max(batch) AS last_batch
+FROM {Q.post_records()} GROUP BY "user"
+"""

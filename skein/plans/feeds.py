@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from skein.plans import sql_parts as Q
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,3 +147,79 @@ def merge_tweet_table(table: DataFrame | None, batch_records: DataFrame) -> Data
 def upsert_tweet_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = L.read_lines(spark, tables_dir, L.TWEETS)
     return merge_tweet_table(None, L.tweet_records(raw))
+
+
+# Reference SQL (DuckDB) of what the jobs above return, used by the tests.
+
+PARSED_TWEETS_SQL = f"""
+SELECT line_id, collection, key, text, created_at, lang, n_fields FROM {Q.tweet_records()}
+"""
+
+PARSED_PAGES_SQL = f"""
+SELECT line_id, collection, url, host, status, fetched_at, title, text, n_fields FROM {Q.page_records()}
+"""
+
+PARSED_POSTS_SQL = f"""
+SELECT line_id, batch, post_id, text, posted_at, "user", n_fields FROM {Q.post_records()}
+"""
+
+_TF = Q.TAB
+BAD_LINES_SQL = f"""
+WITH r AS (
+  SELECT 'tweet_lines' AS source, collection AS grp, CASE
+    WHEN value IS NULL THEN 'null' WHEN length(value) = 0 THEN 'empty'
+    WHEN strpos(value, {_TF}) = 0 THEN 'no_tab'
+    WHEN NOT {Q.has_non_space(Q.field('value', _TF, 1))} THEN 'empty_text' END AS reason
+  FROM tweet_lines
+  UNION ALL
+  SELECT 'page_lines', collection, CASE
+    WHEN value IS NULL THEN 'null' WHEN length(value) = 0 THEN 'empty'
+    WHEN {Q.n_fields('value', _TF)} < 8 THEN 'few_fields'
+    WHEN NOT {Q.has_non_space(Q.field('value', _TF, 7))} THEN 'empty_text' END
+  FROM page_lines
+  UNION ALL
+  SELECT 'post_lines', batch, CASE
+    WHEN value IS NULL THEN 'null' WHEN length(value) = 0 THEN 'empty'
+    WHEN {Q.n_fields('value', "','")} < 4 THEN 'few_fields'
+    WHEN NOT {Q.has_non_space(Q.field('value', "','", 3))} THEN 'blank_user'
+    WHEN NOT {Q.has_non_space(Q.field('value', "','", 1))} THEN 'empty_text' END
+  FROM post_lines)
+SELECT source, grp, reason, count(*) AS n FROM r WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+TOKENIZED_TWEETS_SQL = f"""
+SELECT line_id, collection, key, {Q.tokens('text')} AS tokens FROM {Q.tweet_records()}
+"""
+
+TRAINING_WORDS_SQL = f"""
+SELECT line_id, collection, {Q.corpus_words('text')} AS words FROM {Q.tweet_records()}
+"""
+
+KEY_DUPLICATES_SQL = f"""
+SELECT collection, key, count(*) AS n_lines, count(DISTINCT text) AS n_texts,
+       min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM {Q.tweet_records()} GROUP BY collection, key HAVING count(*) >= 2
+"""
+
+FIRST_COPIES_SQL = """
+SELECT arg_min(line_id, line_id) AS line_id, collection, arg_min(arrived_at, line_id) AS arrived_at, value,
+       count(*) AS copies
+FROM tweet_lines WHERE value IS NOT NULL AND length(value) > 0 GROUP BY collection, value
+"""
+
+TOKEN_DOCUMENT_COUNTS_SQL = f"""
+WITH t AS (SELECT collection, line_id, unnest({Q.tokens('text')}) AS token FROM {Q.tweet_records()})
+SELECT collection, token, count(*) AS n, count(DISTINCT line_id) AS n_docs FROM t GROUP BY collection, token
+"""
+
+LATEST_PAGES_SQL = f"""
+SELECT url, arg_max(line_id, (fetched_at IS NOT NULL, fetched_at, line_id)) AS line_id,
+       max(fetched_at) AS fetched_at,
+       arg_max(text, (fetched_at IS NOT NULL, fetched_at, line_id)) AS text, count(*) AS n_fetches
+FROM {Q.page_records()} GROUP BY url
+"""
+
+LATEST_TWEETS_SQL = f"""
+SELECT collection, key, arg_max(text, line_id) AS text, max(line_id) AS line_id, count(*) AS n_versions
+FROM {Q.tweet_records()} GROUP BY collection, key
+"""

@@ -7,6 +7,8 @@ fixed, pooling, assignment, sizes and costs are exact and repeatable.
 
 from __future__ import annotations
 
+from skein.plans import sql_parts as Q
+from skein.plans.common import DEFAULT_PAGE_COLLECTION as _PC, DEFAULT_TWEET_COLLECTION as _TC
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,3 +161,107 @@ def fit_centres(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42) -
 
 def kmeans_fit_tweet_vectors_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_TWEET_COLLECTION, k: int = 8) -> DataFrame:
     return fit_centres(pooled_tweets(spark, tables_dir, collection), k)
+
+
+# Reference SQL (DuckDB) of what the jobs above return, used by the tests.
+
+
+def _kept(source: str, key: str, where: str) -> str:
+    recs = Q.tweet_records() if source == "tweets" else Q.page_records()
+    return f"""(SELECT line_id, collection, {key} AS key, {Q.tokens('text')} AS tokens FROM {recs}
+       WHERE len({Q.tokens('text')}) > 0 AND ({where}))"""
+
+
+def _sums(kept: str) -> str:
+    """line_id, collection, key, n_tokens, n_known, s (summed vector) per kept line."""
+    return f"""(WITH k AS {kept},
+       o AS (SELECT line_id, unnest(tokens) AS token FROM k),
+       j AS (SELECT o.line_id, w.vector FROM o JOIN word_vectors w ON w.word = o.token),
+       e AS (SELECT line_id, generate_subscripts(vector, 1) AS i, unnest(vector)::DOUBLE AS x FROM j),
+       s AS (SELECT line_id, i, sum(x) AS x FROM e GROUP BY ALL),
+       v AS (SELECT line_id, list(x ORDER BY i) AS s FROM s GROUP BY line_id),
+       nk AS (SELECT line_id, count(*) AS n_known FROM j GROUP BY line_id),
+       dim AS (SELECT max(len(vector)) AS d FROM word_vectors)
+     SELECT k.line_id, k.collection, k.key, len(k.tokens)::INTEGER AS n_tokens,
+            coalesce(nk.n_known, 0)::INTEGER AS n_known,
+            coalesce(v.s, list_transform(range((SELECT d FROM dim)), lambda q: 0.0::DOUBLE)) AS s
+     FROM k LEFT JOIN v USING (line_id) LEFT JOIN nk USING (line_id))"""
+
+
+def _unit(sums: str) -> str:
+    return f"""(SELECT *, CASE WHEN nrm > 0 THEN list_transform(s, lambda x: x / nrm)
+                 ELSE list_transform(s, lambda x: 0.0 * x) END AS vector
+     FROM (SELECT *, sqrt(list_sum(list_transform(s, lambda x: x * x))) AS nrm FROM {sums}))"""
+
+
+def _assign(units: str, model: str) -> str:
+    return f"""(WITH u AS {units},
+       c AS (SELECT cluster, center FROM centers WHERE model = '{model}'),
+       d AS (SELECT u.line_id, u.collection, u.key, c.cluster,
+                    list_sum(list_transform(list_zip(u.vector, c.center), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS dist2
+             FROM u, c)
+     SELECT line_id, collection, key, arg_min(cluster, (dist2, cluster)) AS cluster, min(dist2) AS dist2
+     FROM d GROUP BY line_id, collection, key)"""
+
+
+_T1 = _kept("tweets", "key", f"collection = '{_TC}'")
+_TALL = _kept("tweets", "key", "TRUE")
+_PALL = _kept("pages", "url", "TRUE")
+
+TOKEN_VECTORS_SQL = f"""
+WITH k AS {_T1},
+o AS (SELECT line_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) - 1 AS pos FROM k),
+dim AS (SELECT max(len(vector)) AS d FROM word_vectors)
+SELECT o.line_id, o.pos::INTEGER AS pos, o.token, w.word IS NOT NULL AS known,
+       coalesce(w.vector::DOUBLE[], list_transform(range((SELECT d FROM dim)), lambda q: 0.0::DOUBLE)) AS vector
+FROM o LEFT JOIN word_vectors w ON w.word = o.token
+"""
+
+SCALED_SUMS_SQL = f"""
+SELECT line_id, key, n_tokens, n_known, list_transform(s, lambda x: x / len(s)) AS scaled FROM {_sums(_T1)}
+"""
+
+UNIT_POOLED_SQL = f"SELECT line_id, key, vector FROM {_unit(_sums(_T1))}"
+
+TWEET_ASSIGNMENTS_SQL = f"SELECT line_id, key, cluster, dist2 FROM {_assign(_unit(_sums(_T1)), TWEET_MODEL)}"
+
+PAGE_ASSIGNMENTS_SQL = (
+    f"SELECT line_id, key AS url, cluster, dist2 FROM "
+    f"{_assign(_unit(_sums(_kept('pages', 'url', f'collection = {chr(39)}{_PC}{chr(39)}'))), PAGE_MODEL)}"
+)
+
+_ALL_ASSIGNED = f"""(SELECT '{TWEET_MODEL}' AS model, * FROM {_assign(_unit(_sums(_TALL)), TWEET_MODEL)}
+  UNION ALL SELECT '{PAGE_MODEL}', * FROM {_assign(_unit(_sums(_PALL)), PAGE_MODEL)})"""
+
+FIXED_SIZES_SQL = f"SELECT model, collection, cluster, count(*) AS n FROM {_ALL_ASSIGNED} GROUP BY ALL"
+
+FIXED_COSTS_SQL = f"""
+SELECT model, collection, count(*) AS n, sum(dist2) AS wssse, max(dist2) AS worst FROM {_ALL_ASSIGNED} GROUP BY ALL
+"""
+
+ALL_TWEET_ASSIGNMENTS_SQL = f"SELECT line_id, collection, key, cluster, dist2 FROM {_assign(_unit(_sums(_TALL)), TWEET_MODEL)}"
+
+ASSIGNMENT_LINES_SQL = f"""
+SELECT line_id, '(' || key || ',' || cluster::VARCHAR || ')' AS line FROM {_assign(_unit(_sums(_T1)), TWEET_MODEL)}
+"""
+
+SIMILAR_WORDS_SQL = """
+WITH w AS (SELECT word, vector::DOUBLE[] AS v, sqrt(list_sum(list_transform(vector::DOUBLE[], lambda x: x * x))) AS nrm
+           FROM word_vectors),
+p AS (SELECT a.word, b.word AS other,
+             CASE WHEN a.nrm > 0 AND b.nrm > 0 THEN list_sum(list_transform(list_zip(a.v, b.v), lambda q: q[1] * q[2])) / (a.nrm * b.nrm)
+                  ELSE 0.0 END AS cosine
+      FROM w a JOIN w b ON a.word <> b.word),
+r AS (SELECT *, row_number() OVER (PARTITION BY word ORDER BY cosine DESC, other) AS rank FROM p)
+SELECT word, rank::INTEGER AS rank, other, cosine FROM r WHERE rank <= 5
+"""
+
+CLUSTER_TOP_TOKENS_SQL = f"""
+WITH a AS {_assign(_unit(_sums(_TALL)), TWEET_MODEL)},
+k AS {_TALL},
+o AS (SELECT a.cluster, unnest(k.tokens) AS token FROM a JOIN k USING (line_id)),
+c AS (SELECT cluster, token, count(*) AS n, CASE WHEN starts_with(token, '#') THEN 'hashtag' ELSE 'word' END AS kind
+      FROM o GROUP BY cluster, token),
+r AS (SELECT *, row_number() OVER (PARTITION BY cluster, kind ORDER BY n DESC, token) AS rank FROM c)
+SELECT cluster, kind, rank::INTEGER AS rank, token, n FROM r WHERE rank <= 10
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from skein.plans import sql_parts as Q
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,3 +69,53 @@ def top_hashtags_per_user_job(spark: SparkSession, tables_dir: str, k: int = 5)
 def user_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = posts(spark, tables_dir)
     return H.user_activity(p, p.count())
+
+
+# Reference SQL (DuckDB) of what the jobs above return, used by the tests.
+
+_POST_TEXT = Q.field("value", "','", 1)
+
+POST_HASHTAGS_SQL = f"""SELECT line_id, "user", tags FROM {Q.post_records()}"""
+
+USER_BAGS_SQL = f"""
+SELECT "user", list_sort(flatten(list(tags))) AS tags, count(*) AS n_lines, len(flatten(list(tags)))::BIGINT AS n_tags
+FROM {Q.post_records()} GROUP BY "user"
+"""
+
+HASHTAG_COUNTS_SQL = f"""
+WITH t AS (SELECT unnest({Q.tags(_POST_TEXT)}) AS hashtag FROM post_lines WHERE value IS NOT NULL AND length(value) > 0)
+SELECT hashtag, count(*) AS n FROM t GROUP BY hashtag ORDER BY n DESC, hashtag
+"""
+
+COLLECTION_HASHTAG_COUNTS_SQL = f"""
+WITH t AS (SELECT collection, unnest({Q.tags('text')}) AS hashtag FROM {Q.tweet_records()})
+SELECT collection, hashtag, count(*) AS n FROM t GROUP BY collection, hashtag
+"""
+
+FOLDED_HASHTAG_COUNTS_SQL = f"""
+WITH t AS (SELECT unnest({Q.tags(_POST_TEXT)}) AS tag FROM post_lines WHERE value IS NOT NULL AND length(value) > 0),
+f AS (SELECT '#' || lower(regexp_replace(tag, '[^\\p{{L}}\\p{{Nd}}_]', '', 'g')) AS hashtag, tag FROM t)
+SELECT hashtag, count(*) AS n, count(DISTINCT tag) AS n_forms FROM f WHERE hashtag <> '#' GROUP BY hashtag
+"""
+
+_USER_TAGS = f"""(SELECT "user", unnest(tags) AS hashtag FROM {Q.post_records()})"""
+
+HASHTAG_REACH_SQL = f"""
+WITH c AS (SELECT hashtag, "user", count(*) AS n FROM {_USER_TAGS} GROUP BY ALL)
+SELECT hashtag, count(*) AS n_users, sum(n)::BIGINT AS n, arg_min("user", (-n, "user")) AS top_user,
+       max(n) AS top_user_n
+FROM c GROUP BY hashtag
+"""
+
+TOP_USER_HASHTAGS_SQL = f"""
+WITH c AS (SELECT "user", hashtag, count(*) AS n FROM {_USER_TAGS} GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY "user" ORDER BY n DESC, hashtag) AS rank FROM c)
+SELECT "user", rank::INTEGER AS rank, hashtag, n FROM r WHERE rank <= 5
+"""
+
+USER_ACTIVITY_SQL = f"""
+WITH p AS {Q.post_records()}
+SELECT "user", count(*) AS n_lines, sum(len(tags))::BIGINT AS n_tags,
+       count(*) / (SELECT count(*) FROM p) AS share, min(arrived_at) AS first_seen, max(arrived_at) AS last_seen
+FROM p GROUP BY "user"
+"""

@@ -13,6 +13,7 @@ folders.
 
 from __future__ import annotations
 
+from skein.plans import sql_parts as Q
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -316,3 +317,30 @@ def run_first_seen_hashtags(spark, source, out_dir, checkpoint_dir, max_files_pe
 def stream_first_seen_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _dirs(spark, "stream-first-seen", None, None)
     return run_first_seen_hashtags(spark, f"{tables_dir}/{L.TWEETS}.parquet", out, ck)
+
+
+# Reference SQL (DuckDB): after the whole feed, each streaming table equals a batch computation.
+
+STREAM_USER_BAGS_SQL = f"""
+SELECT "user", list_sort(flatten(list(tags))) AS tags, count(*) AS n_lines, max(line_id) AS last_line_id
+FROM {Q.post_records()} GROUP BY "user"
+"""
+
+STREAM_FIRST_COPIES_SQL = """
+SELECT min(line_id) AS line_id, collection, arg_min(arrived_at, line_id) AS arrived_at, value
+FROM tweet_lines WHERE value IS NOT NULL AND length(value) > 0 GROUP BY collection, value
+"""
+
+FIRST_SEEN_SQL = f"""
+WITH t AS (SELECT line_id, collection, arrived_at, unnest(list_distinct({Q.tags('text')})) AS hashtag FROM {Q.tweet_records()})
+SELECT hashtag, min(line_id) AS line_id, arg_min(collection, line_id) AS collection, arg_min(arrived_at, line_id) AS arrived_at
+FROM t GROUP BY hashtag
+"""
+
+HOURLY_WINDOWS_SQL = f"""
+WITH r AS (SELECT arrived_at, {Q.utc_z(Q.field('value', Q.TAB, 2))} AS created_at, {Q.tags(Q.field('value', Q.TAB, 1))} AS tags
+           FROM tweet_lines WHERE value IS NOT NULL AND {Q.n_fields('value', Q.TAB)} >= 4),
+t AS (SELECT date_trunc('hour', created_at) AS hour, unnest(tags) AS hashtag FROM r
+      WHERE created_at IS NOT NULL AND arrived_at <= created_at + INTERVAL 2 HOUR)
+SELECT hour, hashtag, count(*) AS n FROM t GROUP BY ALL
+"""
