@@ -60,11 +60,6 @@ def dot(a: str | Column, b: str | Column) -> Column:
     return F.aggregate(F.zip_with(col(a), col(b), lambda x, y: x * y), F.lit(0.0), lambda acc, d: acc + d)
 
 
-def l2_normalize(arr: str | Column) -> Column:
-    """Divide a numeric array by its Euclidean norm; a zero array stays zero."""
-    a = col(arr)
-    norm = F.sqrt(sq_norm_values(a))
-    return F.when(norm > 0, F.transform(a, lambda x: x / norm)).otherwise(F.transform(a, lambda x: x * 0.0))
 
 
 def zeros(n: int) -> Column:

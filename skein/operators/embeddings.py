@@ -14,6 +14,7 @@ side, so only one vector per document crosses the shuffle.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -27,17 +28,26 @@ BROADCAST_MAX_VALUES = 50_000_000
 INLINE_MAX_VALUES = 1_000_000
 
 
+def table_shape(words: DataFrame, col: str = "vector") -> tuple[int, int]:
+    """(rows, dimension) of a word-vector table, in one pass."""
+    row = words.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(col)).alias("d")).first()
+    if not row["n"] or not row["d"]:
+        raise ValueError("the word-vector table is empty")
+    return int(row["n"]), int(row["d"])
+
+
 def vector_dim(words: DataFrame, col: str = "vector") -> int:
     """Dimension of the word vectors (all vectors share it)."""
-    row = words.select(F.size(col).alias("d")).where(F.col("d") > 0).limit(1).collect()
-    if not row:
-        raise ValueError("the word-vector table is empty")
-    return int(row[0]["d"])
+    return table_shape(words, col)[1]
+
 
+def sized(words: DataFrame, shape: tuple[int, int], max_values: int = BROADCAST_MAX_VALUES) -> DataFrame:
+    """Broadcast the word table when words x dim is within ``max_values``.
 
-def sized_broadcast(words: DataFrame, dim: int, max_values: int = BROADCAST_MAX_VALUES) -> DataFrame:
-    """Broadcast the word table when words x dim is within ``max_values``."""
-    n = words.limit(max_values // max(dim, 1) + 1).count()
+    Beyond that the join is shuffled on the word, and adaptive execution
+    splits the partitions of very frequent words.
+    """
+    n, dim = shape
     return F.broadcast(words) if n * dim <= max_values else words
 
 
@@ -48,8 +58,9 @@ def token_rows(docs: DataFrame, id_cols: list[str]) -> DataFrame:
 
 def token_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> DataFrame:
     """id_cols, pos, token, known, vector (doubles; zeros for unknown words)."""
-    dim = vector_dim(words)
-    w = sized_broadcast(words.select(F.col("word").alias("token"), V.to_doubles("vector").alias("_v")), dim)
+    shape = table_shape(words)
+    dim = shape[1]
+    w = sized(words.select(F.col("word").alias("token"), V.to_doubles("vector").alias("_v")), shape)
     return (
         token_rows(docs, id_cols)
         .join(w, "token", "left")
@@ -64,30 +75,34 @@ def token_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> Data
 
 
 def summed_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> DataFrame:
-    """id_cols (+ carried columns), n_tokens, n_known, sum ARRAY<DOUBLE>.
+    """id_cols (+ carried columns), n_tokens, n_known, sum ARRAY<DOUBLE>, _sum (ML vector).
 
     Every document of ``docs`` is kept; one whose tokens are all unknown gets
     a zero sum.
     """
-    dim = vector_dim(words)
-    w = sized_broadcast(words.select(F.col("word").alias("token"), array_to_vector(V.to_doubles("vector")).alias("_v")), dim)
+    shape = table_shape(words)
+    dim = shape[1]
+    w = sized(words.select(F.col("word").alias("token"), array_to_vector(V.to_doubles("vector")).alias("_v")), shape)
     known = (
         token_rows(docs, id_cols)
         .join(w, "token")
         .groupBy(*id_cols)
         .agg(Summarizer.sum(F.col("_v")).alias("_s"), F.count(F.lit(1)).alias("n_known"))
     )
+    zero = array_to_vector(V.zeros(dim))
     return docs.join(known, id_cols, "left").select(
         *docs.columns,
         F.size("tokens").alias("n_tokens"),
         F.coalesce("n_known", F.lit(0)).cast("int").alias("n_known"),
-        F.when(F.col("_s").isNotNull(), vector_to_array("_s")).otherwise(V.zeros(dim)).alias("sum"),
-    )
+        F.when(F.col("_s").isNotNull(), F.col("_s")).otherwise(zero).alias("_sum"),
+    ).withColumn("sum", vector_to_array("_sum"))
 
 
 def pooled_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> DataFrame:
     """Unit-length pooled document vectors (zero stays zero) in column ``vector``."""
-    return summed_vectors(docs, words, id_cols).withColumn("vector", V.l2_normalize("sum"))
+    summed = summed_vectors(docs, words, id_cols)
+    unit = Normalizer(inputCol="_sum", outputCol="_unit", p=2.0).transform(summed)
+    return unit.withColumn("vector", vector_to_array("_unit")).drop("_sum", "_unit")
 
 
 def centres_literal(centres: DataFrame, max_values: int = INLINE_MAX_VALUES):

@@ -52,9 +52,8 @@ def summed_tweet_vectors_fixed_job(spark: SparkSession, tables_dir: str, collect
     """Summed token vectors divided by the vector dimension (not the token count)."""
     docs = kept_tweets(spark, tables_dir, collection).select("line_id", "key", "tokens")
     s = E.summed_vectors(docs, word_table(spark, tables_dir), ["line_id"])
-    return s.select(
-        "line_id", "key", "n_tokens", "n_known", F.transform("sum", lambda x: x / F.size("sum")).alias("scaled")
-    )
+    dim = F.size("sum")
+    return s.select("line_id", "key", "n_tokens", "n_known", F.transform("sum", lambda x: x / dim).alias("scaled"))
 
 
 def pooled_tweets(spark: SparkSession, tables_dir: str, collection: str | None) -> DataFrame:
