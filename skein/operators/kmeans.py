@@ -119,6 +119,45 @@ def cluster_costs(assigned: DataFrame, centres: DataFrame, features_col: str = "
     return out
 
 
+# Largest k * dimension for which per-cluster statistics are gathered as dense vectors.
+SMALL_STATS_VALUES = 1 << 22
+
+
+def summary_costs(assigned: DataFrame, centres: DataFrame, features_col: str = "features",
+                  cluster_col: str = "cluster") -> DataFrame:
+    """Per-cluster n and cost from Summarizer statistics.
+
+    For each cluster the count, the sum of members and the per-dimension L2
+    norm over members are aggregated (compiled, combined on the map side);
+    then cost = sum_d norm_d^2 - 2 c.sum + n ||c||^2 for the k clusters.
+    """
+    import numpy as np
+    from pyspark.ml.stat import Summarizer
+
+    stats = assigned.groupBy(cluster_col).agg(
+        Summarizer.metrics("count", "sum", "normL2").summary(F.col(features_col)).alias("s")
+    ).collect()
+    cent = {r["cluster"]: r["center"].toArray() for r in centres.select("cluster", "center").collect()}
+    rows = []
+    for r in stats:
+        c = cent[r[cluster_col]]
+        total = r["s"]["sum"].toArray()
+        l2 = r["s"]["normL2"].toArray()
+        n = int(r["s"]["count"])
+        cost = float(np.dot(l2, l2) - 2.0 * np.dot(c, total) + n * np.dot(c, c))
+        rows.append((int(r[cluster_col]), n, max(cost, 0.0)))
+    spark = assigned.sparkSession
+    return spark.createDataFrame(rows, f"{cluster_col} int, n long, cost double")
+
+
+def costs_of(assigned: DataFrame, centres: DataFrame, k_times_dim: int, features_col: str = "features",
+             cluster_col: str = "cluster") -> DataFrame:
+    """Per-cluster n and cost: Summarizer statistics for small models, sparse aggregates otherwise."""
+    if k_times_dim <= SMALL_STATS_VALUES:
+        return summary_costs(assigned, centres, features_col, cluster_col)
+    return cluster_costs(assigned, centres, features_col, cluster_col)
+
+
 def total_cost(costs: DataFrame, by: list[str] | None = None, name: str = "wssse") -> DataFrame:
     by = by or []
     return costs.groupBy(*by).agg(F.coalesce(F.sum("cost"), F.lit(0.0)).alias(name))

@@ -100,7 +100,7 @@ def fit_tfidf(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 1
 
 # Largest number of weighted buckets for which k-means runs on a compact
 # re-indexing of them (see with_compact_features).
-COMPACT_MAX_BUCKETS = 1 << 17
+COMPACT_MAX_BUCKETS = 1 << 14
 
 
 def weighted_buckets(model: PipelineModel) -> list[int]:
@@ -147,6 +147,52 @@ def with_compact_features(model: PipelineModel, feats: DataFrame, vector_col: st
     return PipelineModel(stages=list(model.stages) + stages), feats
 
 
+def fit_cluster_features(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 10,
+                         num_features: int = NUM_FEATURES, normalize: bool = True,
+                         max_buckets: int = COMPACT_MAX_BUCKETS) -> tuple[PipelineModel, DataFrame, int]:
+    """Fit TF-IDF features for k-means; returns (pipeline tokens -> ``kfeatures``, rows, width).
+
+    Document frequencies are counted as a distributed aggregate.  When at
+    most ``max_buckets`` buckets get a positive weight, the pipeline keeps
+    only those (HashingTF -> VectorSlicer -> ElementwiseProduct by their
+    weights -> Normalizer): every distance equals the full-width one, the
+    weight list sent to tasks is small, and k-means centres shrink to the
+    weighted buckets.  Otherwise it is the full-width HashingTF -> IDF ->
+    Normalizer.
+    """
+    from pyspark.ml.feature import ElementwiseProduct, SQLTransformer
+    from pyspark.ml.linalg import Vectors
+
+    n_docs = docs.count()
+    hashed = hashing_tf(docs.select(tokens_col), tokens_col, "_tf", num_features)
+    dfreq = (
+        hashed.select(F.explode(F.unwrap_udt("_tf").indices).alias("bucket"))
+        .groupBy("bucket")
+        .agg(F.count(F.lit(1)).alias("df"))
+    )
+    weighted = idf_table(dfreq, n_docs, min_doc_freq).where(F.col("idf") > 0.0)
+    top = weighted.limit(max_buckets + 1).collect()
+    stages = [HashingTF(inputCol=tokens_col, outputCol="_ktf", numFeatures=num_features)]
+    if len(top) <= max_buckets:
+        kept = sorted((int(r["bucket"]), float(r["idf"])) for r in top) or [(0, 0.0)]
+        stages += [
+            VectorSlicer(inputCol="_ktf", outputCol="_ksl", indices=[b for b, _ in kept]),
+            ElementwiseProduct(inputCol="_ksl", outputCol="_kw", scalingVec=Vectors.dense([w for _, w in kept])),
+        ]
+        width, temp = len(kept), ["_ktf", "_ksl", "_kw"]
+    else:
+        stages += [IDF(inputCol="_ktf", outputCol="_kw", minDocFreq=min_doc_freq).fit(hashed.withColumnRenamed("_tf", "_ktf"))]
+        width, temp = num_features, ["_ktf", "_kw"]
+    if normalize:
+        stages.append(Normalizer(inputCol="_kw", outputCol="kfeatures", p=2.0))
+    else:
+        stages.append(SQLTransformer(statement="SELECT *, `_kw` AS `kfeatures` FROM __THIS__"))
+    drop = ", ".join(f"`{c}`" for c in temp)
+    stages.append(SQLTransformer(statement=f"SELECT * EXCEPT ({drop}) FROM __THIS__"))
+    model = PipelineModel(stages=stages)
+    return model, model.transform(docs), width
+
+
 def vector_rows(df: DataFrame, id_cols: list[str], vector_col: str, value_name: str = "value") -> DataFrame:
     """One row per stored entry of a vector column: id_cols, bucket, value."""
     return df.select(*id_cols, F.explode(V.entries(vector_col)).alias("_e")).select(

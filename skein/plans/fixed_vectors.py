@@ -149,7 +149,7 @@ def fit_centres(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42) -
     model = KM.fit(pts, k, max_iter, seed)
     centres = KM.centres_table(points.sparkSession, model)
     assigned = KM.assign(model, pts)
-    costs = KM.cluster_costs(assigned, centres)
+    costs = KM.costs_of(assigned, centres, k * 100)
     return centres.join(costs, "cluster", "left").select(
         "cluster",
         vector_to_array("center").alias("center"),

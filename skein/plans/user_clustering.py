@@ -11,7 +11,6 @@ bucket counts with every user re-assigned to its nearest centre.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import IDF, VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,36 +29,68 @@ PRESET_K = 4
 PRESET_MIN_DOC_FREQ = 5000
 
 
-def user_tf_vectors(posts: DataFrame, num_features: int = TF.NUM_FEATURES) -> DataFrame:
-    """user, n_tags, tf (sparse ML vector); users without tags get an empty vector."""
-    rows = user_bucket_counts(posts, num_features)
-    vecs = rows.groupBy("user").agg(F.sort_array(F.collect_list(F.struct("bucket", "tf"))).alias("_e"))
-    stats = posts.groupBy("user").agg(F.sum(F.size("tags")).cast("long").alias("n_tags"))
-    build = V.sparse_vector_udf(num_features)
-    return stats.join(vecs, "user", "left").select("user", "n_tags", build("_e").alias("tf"))
+def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int = TF.NUM_FEATURES,
+                         max_buckets: int = TF.COMPACT_MAX_BUCKETS) -> tuple[DataFrame, int]:
+    """Per user: n_tags, kfeatures (TF-IDF), ktf (raw counts) on the weighted buckets, rest2.
+
+    ``rest2`` is the squared norm of the user's counts in unweighted buckets,
+    which the raw-count cost needs but clustering does not.  When at most
+    ``max_buckets`` buckets carry a weight, vectors are re-indexed onto those
+    buckets (width m); otherwise they keep all buckets.  Returns (rows, width).
+    """
+    spark = posts.sparkSession
+    rows = stable(user_bucket_counts(posts, num_features))
+    users = posts.groupBy("user").agg(F.sum(F.size("tags")).cast("long").alias("n_tags"))
+    n_users = users.count()
+    weights = TF.idf_table(TF.document_frequency(rows), n_users, min_doc_freq).where(F.col("idf") > 0.0)
+    top = weights.limit(max_buckets + 1).collect()
+    if len(top) <= max_buckets:
+        kept = sorted((int(r["bucket"]), float(r["idf"])) for r in top)
+        mapping = spark.createDataFrame([(b, j, w) for j, (b, w) in enumerate(kept)], "bucket int, j int, idf double")
+        width = max(len(kept), 1)
+    else:
+        mapping = weights.select("bucket", F.col("bucket").alias("j"), "idf")
+        width = num_features
+    if width <= TF.BROADCAST_MAX_BUCKETS:
+        mapping = F.broadcast(mapping)
+    weighted = rows.join(mapping, "bucket")
+    per_user = weighted.groupBy("user").agg(
+        F.sort_array(F.collect_list(F.struct("j", (F.col("tf") * F.col("idf")).alias("v")))).alias("_w"),
+        F.sort_array(F.collect_list(F.struct("j", F.col("tf").cast("double").alias("v")))).alias("_r"),
+        F.sum(F.col("tf") * F.col("tf")).alias("_kept2"),
+    )
+    all2 = rows.groupBy("user").agg(F.sum(F.col("tf") * F.col("tf")).alias("_all2"))
+    build = V.sparse_vector_udf(width)
+    out = (
+        users.join(per_user, "user", "left")
+        .join(all2, "user", "left")
+        .select(
+            "user",
+            "n_tags",
+            build("_w").alias("kfeatures"),
+            build("_r").alias("ktf"),
+            (F.coalesce("_all2", F.lit(0)) - F.coalesce("_kept2", F.lit(0))).cast("double").alias("rest2"),
+        )
+    )
+    return out, width
 
 
 def cluster_users(posts: DataFrame, k: int = USER_K, min_doc_freq: int = USER_MIN_DOC_FREQ,
                   max_iter: int = USER_MAX_ITER, seed: int = 42) -> ClusteringRun:
     spark = posts.sparkSession
-    tf = stable(user_tf_vectors(posts))
-    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=min_doc_freq).fit(tf)
-    kept = TF.weighted_buckets_of(idf)
-    idx = kept if kept else [0]
-    feats = VectorSlicer(inputCol="tfidf", outputCol="kfeatures", indices=idx).transform(idf.transform(tf))
-    feats = VectorSlicer(inputCol="tf", outputCol="ktf", indices=idx).transform(feats)
-    feats = stable(feats.select("user", "n_tags", "tf", "kfeatures", "ktf"))
+    feats, width = user_feature_vectors(posts, min_doc_freq)
+    feats = stable(feats)
     model = KM.fit(feats, k, max_iter, seed, "kfeatures")
     centres = KM.centres_table(spark, model)
     assigned = KM.assign(model, feats, "kfeatures")
-    cost = KM.total_cost(KM.cluster_costs(assigned, centres, "kfeatures")).first()["wssse"]
+    cost = KM.total_cost(KM.costs_of(assigned, centres, k * width, "kfeatures")).first()["wssse"]
     raw = KM.assign(model, feats, "ktf", "raw_cluster")
-    raw_kept = KM.total_cost(KM.cluster_costs(raw, centres, "ktf", "raw_cluster")).first()["wssse"]
-    rest = feats.select(F.coalesce(F.sum(V.sq_norm("tf") - V.sq_norm("ktf")), F.lit(0.0))).first()[0]
+    raw_kept = KM.total_cost(KM.costs_of(raw, centres, k * width, "ktf", "raw_cluster")).first()["wssse"]
+    rest = feats.select(F.coalesce(F.sum("rest2"), F.lit(0.0))).first()[0]
     costs = one_row(spark, wssse=float(cost), wssse_raw_tf=float(raw_kept + rest))
     return ClusteringRun(
         assignments=assigned, sizes=KM.sizes(assigned), cost=costs, centres=centres,
-        extras={"kmeans": model, "idf": idf, "kept_buckets": kept},
+        extras={"kmeans": model, "width": width},
     )
 
 

@@ -123,17 +123,17 @@ def test_user_clustering_laws(spark):
     total_tags = posts.select(F.sum(F.size("tags"))).first()[0]
     assert run.assignments.select(F.sum("n_tags")).first()[0] == total_tags
     # raw-count cost: same centres, every user re-assigned on its raw bucket counts
-    tf = {r.user: r.tf for r in run.assignments.select("user", "tf").collect()}
-    kept = run.extras["kept_buckets"]
     cent = np.array([np.array(c) for c in run.extras["kmeans"].clusterCenters()])
-    full = np.zeros((len(cent), 1 << 20))
-    full[:, kept] = cent
     raw = 0.0
-    for v in tf.values():
-        x = np.zeros(1 << 20)
-        x[v.indices] = v.values
-        raw += min(((x - c) ** 2).sum() for c in full)
+    for r in run.assignments.select("ktf", "rest2").collect():
+        x = r.ktf.toArray()
+        raw += min(((x - c) ** 2).sum() for c in cent) + r.rest2
     assert run.cost.first()["wssse_raw_tf"] == pytest.approx(raw, rel=1e-9)
+    # rest2 is the part of the counts outside the weighted buckets
+    full = UC.user_bucket_counts(posts).groupBy("user").agg(F.sum(F.col("tf") * F.col("tf")).alias("t2"))
+    t2 = {r.user: r.t2 for r in full.collect()}
+    for r in run.assignments.select("user", "ktf", "rest2").collect():
+        assert float(r.ktf.dot(r.ktf)) + r.rest2 == pytest.approx(t2.get(r.user, 0.0))
 
 
 def test_preset_with_few_users_gives_one_centre(spark):
