@@ -5,15 +5,18 @@ A document's vector is the element-wise sum of its tokens' word vectors
 by the vector dimension (the literal pooling) or scaled to unit length (the
 clustering features); both give the same unit vector.
 
-Word vectors live in a table (word, vector).  Tokens are exploded and joined
-to it; the table is broadcast only after its size is checked, otherwise the
-join is shuffled and adaptive execution splits skewed (very frequent) words.
-Sums are built with ``Summarizer``, which combines partial sums on the map
-side, so only one vector per document crosses the shuffle.
+Word vectors live in a table (word, vector).  When the table is small
+enough (its size is checked first) it is broadcast as a matrix and every
+document is pooled inside its own task with NumPy over Arrow batches: a
+map-only stage, no shuffle.  A larger table is joined to the exploded
+tokens instead (shuffled on the word, skew split by adaptive execution) and
+summed with ``Summarizer``, which combines partial sums on the map side.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from skein.functions import vectors as V
 
 # Word tables up to this many numbers (words x dimension) are broadcast.
-BROADCAST_MAX_VALUES = 50_000_000
+BROADCAST_MAX_VALUES = 10_000_000
 # Centre tables up to this many numbers are inlined into the plan.
 INLINE_MAX_VALUES = 1_000_000
 
@@ -74,35 +77,83 @@ def token_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> Data
     )
 
 
-def summed_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> DataFrame:
-    """id_cols (+ carried columns), n_tokens, n_known, sum ARRAY<DOUBLE>, _sum (ML vector).
+def word_matrix(words: DataFrame, shape: tuple[int, int], max_values: int = BROADCAST_MAX_VALUES):
+    """Broadcast (vocabulary index, float64 matrix) of a checked-small word table, else None."""
+    n, dim = shape
+    if n * dim > max_values:
+        return None
+    rows = words.select("word", V.to_doubles("vector").alias("v")).collect()
+    vocab = {r["word"]: i for i, r in enumerate(rows)}
+    mat = np.array([r["v"] if r["v"] is not None and len(r["v"]) == dim else [0.0] * dim for r in rows], dtype=np.float64)
+    return words.sparkSession.sparkContext.broadcast((vocab, mat))
+
+
+def _pool_udf(bc, unit: bool):
+    """Pandas UDF pooling a batch of token lists: struct(vector, n_known, n_tokens).
+
+    ``vector`` is the sum of known word vectors, or that sum at unit length.
+    The whole Arrow batch is pooled with one scatter-add over its token
+    occurrences.
+    """
 
-    Every document of ``docs`` is kept; one whose tokens are all unknown gets
-    a zero sum.
+    @F.pandas_udf("struct<vector: array<double>, n_known: int, n_tokens: int>")
+    def pool(tokens: pd.Series) -> pd.DataFrame:
+        vocab, mat = bc.value
+        n, d = len(tokens), mat.shape[1]
+        ids = [[vocab[t] for t in toks if t in vocab] for toks in tokens]
+        known = np.fromiter((len(x) for x in ids), dtype=np.int64, count=n)
+        sums = np.zeros((n, d))
+        if known.sum():
+            flat = np.fromiter((i for x in ids for i in x), dtype=np.int64, count=int(known.sum()))
+            np.add.at(sums, np.repeat(np.arange(n), known), mat[flat])
+        if unit:
+            norms = np.sqrt((sums * sums).sum(axis=1))
+            sums = np.divide(sums, norms[:, None], out=np.zeros_like(sums), where=norms[:, None] > 0)
+        total = np.fromiter((len(t) for t in tokens), dtype=np.int64, count=n)
+        return pd.DataFrame({"vector": list(sums), "n_known": known.astype(np.int32), "n_tokens": total.astype(np.int32)})
+
+    return pool
+
+
+def summed_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str], unit: bool = False) -> DataFrame:
+    """Per document with at least one token: its columns (tokens included), n_tokens, n_known and
+    ``sum`` ARRAY<DOUBLE> (or ``vector``, the unit-length sum, when ``unit``).
+
+    Unknown words add zeros, so a document whose tokens are all unknown gets a
+    zero sum.  Documents without tokens give no row.
     """
     shape = table_shape(words)
+    carried = [c for c in docs.columns if c != "tokens"]
+    bc = word_matrix(words, shape)
+    kept = docs.where(F.size("tokens") > 0)
+    if bc is not None:
+        out = kept.select(*carried, "tokens", _pool_udf(bc, unit)("tokens").alias("_p"))
+        name = "vector" if unit else "sum"
+        return out.select(*carried, "tokens", F.col("_p.n_tokens").alias("n_tokens"), F.col("_p.n_known").alias("n_known"),
+                          F.col("_p.vector").alias(name))
     dim = shape[1]
-    w = sized(words.select(F.col("word").alias("token"), array_to_vector(V.to_doubles("vector")).alias("_v")), shape)
-    known = (
-        token_rows(docs, id_cols)
-        .join(w, "token")
-        .groupBy(*id_cols)
-        .agg(Summarizer.sum(F.col("_v")).alias("_s"), F.count(F.lit(1)).alias("n_known"))
-    )
+    w = words.select(F.col("word").alias("token"), array_to_vector(V.to_doubles("vector")).alias("_v"))
     zero = array_to_vector(V.zeros(dim))
-    return docs.join(known, id_cols, "left").select(
-        *docs.columns,
-        F.size("tokens").alias("n_tokens"),
-        F.coalesce("n_known", F.lit(0)).cast("int").alias("n_known"),
-        F.when(F.col("_s").isNotNull(), F.col("_s")).otherwise(zero).alias("_sum"),
-    ).withColumn("sum", vector_to_array("_sum"))
+    agg = (
+        token_rows(kept.select(*carried, "tokens"), carried)
+        .join(w, "token", "left")
+        .groupBy(*carried)
+        .agg(
+            Summarizer.sum(F.when(F.col("_v").isNull(), zero).otherwise(F.col("_v"))).alias("_sum"),
+            F.count("_v").cast("int").alias("n_known"),
+            F.count(F.lit(1)).cast("int").alias("n_tokens"),
+        )
+    )
+    agg = agg.join(kept.select(*carried, "tokens"), carried)
+    if unit:
+        agg = Normalizer(inputCol="_sum", outputCol="_unit", p=2.0).transform(agg).withColumn("vector", vector_to_array("_unit"))
+        return agg.drop("_sum", "_unit")
+    return agg.withColumn("sum", vector_to_array("_sum")).drop("_sum")
 
 
 def pooled_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> DataFrame:
     """Unit-length pooled document vectors (zero stays zero) in column ``vector``."""
-    summed = summed_vectors(docs, words, id_cols)
-    unit = Normalizer(inputCol="_sum", outputCol="_unit", p=2.0).transform(summed)
-    return unit.withColumn("vector", vector_to_array("_unit")).drop("_sum", "_unit")
+    return summed_vectors(docs, words, id_cols, unit=True)
 
 
 def centres_literal(centres: DataFrame, max_values: int = INLINE_MAX_VALUES):
@@ -136,13 +187,38 @@ def nearest_centre(vector_col: str, centres_lit) -> tuple:
     return best["cluster"].cast("int"), best["dist2"]
 
 
+def centre_matrix(centres: DataFrame, max_values: int = INLINE_MAX_VALUES):
+    """(cluster numbers, float64 matrix) of a checked-small centre table, sorted by cluster."""
+    rows = centres.select("cluster", V.to_doubles("center").alias("center")).limit(max_values + 1).collect()
+    if not rows:
+        raise ValueError("no centres")
+    if sum(len(r["center"]) for r in rows) > max_values:
+        raise ValueError("centre table too large to broadcast")
+    rows = sorted(rows, key=lambda r: r["cluster"])
+    return np.array([r["cluster"] for r in rows], dtype=np.int32), np.array([r["center"] for r in rows], dtype=np.float64)
+
+
+def nearest_udf(spark, centres: DataFrame):
+    """Pandas UDF: (cluster, dist2) of the nearest fixed centre; ties go to the lowest cluster."""
+    bc = spark.sparkContext.broadcast(centre_matrix(centres))
+
+    @F.pandas_udf("struct<cluster: int, dist2: double>")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        ids, cent = bc.value
+        if len(vectors) == 0:
+            return pd.DataFrame({"cluster": pd.Series([], dtype="int32"), "dist2": pd.Series([], dtype="float64")})
+        x = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
+        d2 = ((x[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2)
+        best = d2.argmin(axis=1)
+        return pd.DataFrame({"cluster": ids[best], "dist2": d2[np.arange(len(x)), best]})
+
+    return nearest
+
+
 def assign_fixed(vectors: DataFrame, centres: DataFrame, vector_col: str = "vector") -> DataFrame:
-    """Add cluster and dist2 for every row, against a fixed centre table."""
-    lit = centres_literal(centres)
-    cluster, dist2 = nearest_centre(vector_col, lit)
-    return vectors.withColumn("_best", F.struct(cluster.alias("cluster"), dist2.alias("dist2"))).select(
-        "*", "_best.cluster", "_best.dist2"
-    ).drop("_best")
+    """Add cluster and dist2 for every row, against a fixed (size-checked, broadcast) centre table."""
+    nearest = nearest_udf(vectors.sparkSession, centres)
+    return vectors.withColumn("_best", nearest(vector_col)).select("*", "_best.cluster", "_best.dist2").drop("_best")
 
 
 def most_similar(words: DataFrame, k: int = 5, block_rows: int = 2048, max_values: int = BROADCAST_MAX_VALUES) -> DataFrame:
@@ -153,9 +229,6 @@ def most_similar(words: DataFrame, k: int = 5, block_rows: int = 2048, max_value
     with NumPy and keeps the k best per word, so no pair table is formed.
     Ties are ordered by the other word in code-point order.
     """
-    import numpy as np
-    import pandas as pd
-
     spark = words.sparkSession
     dim = vector_dim(words)
     rows = words.select("word", V.to_doubles("vector").alias("vector")).limit(max_values // max(dim, 1) + 1).collect()

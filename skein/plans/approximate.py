@@ -81,7 +81,8 @@ def count_min_document_frequency(docs: DataFrame, depth: int = CMS_DEPTH, width:
     )
     tokens = pairs.distinct()
     probes = tokens.select("token", F.explode(rows).alias("row")).select("token", "row", cell(F.col("token")).alias("cell"))
-    return probes.join(sketch, ["row", "cell"], "left").groupBy("token").agg(
+    # The sketch has at most depth * width rows whatever the input size.
+    return probes.join(F.broadcast(sketch), ["row", "cell"], "left").groupBy("token").agg(
         F.min(F.coalesce("c", F.lit(0))).alias("df_est")
     )
 

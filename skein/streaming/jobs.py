@@ -150,15 +150,14 @@ ASSIGN_SCHEMA = "line_id long, collection string, key string, cluster int, dist2
 def run_assign_tweets_fixed(spark, source, words: DataFrame, centres: DataFrame, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Append the nearest fixed centre of every arriving tweet with a token."""
     log = BatchLog(spark, out_dir)
-    centre_rows = E.centres_literal(centres)
+    nearest = E.nearest_udf(spark, centres)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.has(batch_id):
             return
         docs = L.tweet_docs(batch).where(F.size("tokens") > 0).select("line_id", "collection", "key", "tokens")
-        pooled = E.pooled_vectors(docs, words, ["line_id"])
-        cluster, dist2 = E.nearest_centre("vector", centre_rows)
-        log.write(pooled.select("line_id", "collection", "key", cluster.alias("cluster"), dist2.alias("dist2")), batch_id)
+        pooled = E.pooled_vectors(docs, words, ["line_id"]).withColumn("_b", nearest("vector"))
+        log.write(pooled.select("line_id", "collection", "key", "_b.cluster", "_b.dist2"), batch_id)
 
     _run(feed_stream(spark, source, max_files_per_trigger), handle, checkpoint_dir, "assign_fixed")
     return log.read(ASSIGN_SCHEMA)

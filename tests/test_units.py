@@ -125,9 +125,10 @@ def test_pooling_example(spark):
     docs = spark.createDataFrame(
         [(1, ["a", "a", "a", "b", "b", "zz"]), (2, ["zz"])], "line_id long, tokens array<string>"
     )
-    got = {r.line_id: (r.sum, r.vector, r.n_known) for r in E.pooled_vectors(docs, words, ["line_id"]).collect()}
-    assert got[1][0] == [3.0, 4.0] and got[1][1] == pytest.approx([0.6, 0.8]) and got[1][2] == 5
-    assert got[2][1] == [0.0, 0.0] and got[2][2] == 0
+    sums = {r.line_id: (r.sum, r.n_known, r.n_tokens) for r in E.summed_vectors(docs, words, ["line_id"]).collect()}
+    assert sums == {1: ([3.0, 4.0], 5, 6), 2: ([0.0, 0.0], 0, 1)}
+    unit = {r.line_id: r.vector for r in E.pooled_vectors(docs, words, ["line_id"]).collect()}
+    assert unit[1] == pytest.approx([0.6, 0.8]) and unit[2] == [0.0, 0.0]
 
 
 def test_fixed_assignment_ties_go_to_lowest_cluster(spark):
@@ -192,3 +193,27 @@ def test_hashing_matches_known_buckets(spark):
     df = spark.createDataFrame([("a",), ("b",), ("c",), ("été",)], "token string")
     got = {r.token: r.bucket for r in TF.token_buckets(df).collect()}
     assert got == {"a": 369251, "b": 673269, "c": 74920, "été": 470117}
+
+
+def test_top_tokens_per_cluster_matches_brute_force(spark):
+    from collections import Counter
+
+    rows = [
+        (0, ["a", "b", "#x", "a"]),
+        (0, ["b", "#y", "#x"]),
+        (1, []),
+        (1, ["c", "c", "#z", "d", "e"]),
+        (1, ["e", "d"]),
+        (2, ["#only"]),
+    ]
+    df = spark.createDataFrame(rows, "cluster int, tokens array<string>")
+    got = {(r.cluster, r.kind, r.rank): (r.token, r.n) for r in E.top_tokens_per_cluster(df, 2).collect()}
+    want = {}
+    for c in {r[0] for r in rows}:
+        counts = Counter(t for cl, toks in rows if cl == c for t in toks)
+        for kind in ("hashtag", "word"):
+            items = sorted(((t, n) for t, n in counts.items() if t.startswith("#") == (kind == "hashtag")),
+                           key=lambda x: (-x[1], x[0].encode()))
+            for rank, (t, n) in enumerate(items[:2], start=1):
+                want[(c, kind, rank)] = (t, n)
+    assert got == want
