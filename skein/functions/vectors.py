@@ -47,19 +47,6 @@ def to_doubles(arr: str | Column) -> Column:
     return col(arr).cast("array<double>")
 
 
-def sq_dist(a: str | Column, b: str | Column) -> Column:
-    """Squared Euclidean distance of two equal-length numeric arrays."""
-    return F.aggregate(
-        F.zip_with(col(a), col(b), lambda x, y: (x - y) * (x - y)),
-        F.lit(0.0),
-        lambda acc, d: acc + d,
-    )
-
-
-def dot(a: str | Column, b: str | Column) -> Column:
-    return F.aggregate(F.zip_with(col(a), col(b), lambda x, y: x * y), F.lit(0.0), lambda acc, d: acc + d)
-
-
 
 
 def zeros(n: int) -> Column:

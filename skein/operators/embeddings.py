@@ -156,35 +156,6 @@ def pooled_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> Dat
     return summed_vectors(docs, words, id_cols, unit=True)
 
 
-def centres_literal(centres: DataFrame, max_values: int = INLINE_MAX_VALUES):
-    """Fixed centres (cluster, center ARRAY<DOUBLE>) as one array literal.
-
-    Centre tables are small models; their size is checked before they are
-    read, and the literal lets every task score rows without a join.
-    """
-    rows = centres.select("cluster", V.to_doubles("center").alias("center")).limit(max_values + 1).collect()
-    n_values = sum(len(r["center"]) for r in rows)
-    if n_values > max_values:
-        raise ValueError(f"centre table too large to inline ({n_values} numbers)")
-    if not rows:
-        raise ValueError("no centres")
-    return F.array(
-        *[
-            F.struct(F.lit(int(r["cluster"])).alias("cluster"), F.lit([float(x) for x in r["center"]]).alias("center"))
-            for r in sorted(rows, key=lambda r: r["cluster"])
-        ]
-    )
-
-
-def nearest_centre(vector_col: str, centres_lit) -> tuple:
-    """(cluster, dist2) of the nearest centre; equal distances go to the lowest cluster."""
-    best = F.array_min(
-        F.transform(
-            centres_lit,
-            lambda c: F.struct(V.sq_dist(F.col(vector_col), c["center"]).alias("dist2"), c["cluster"].alias("cluster")),
-        )
-    )
-    return best["cluster"].cast("int"), best["dist2"]
 
 
 def centre_matrix(centres: DataFrame, max_values: int = INLINE_MAX_VALUES):

@@ -163,8 +163,8 @@ def total_cost(costs: DataFrame, by: list[str] | None = None, name: str = "wssse
     return costs.groupBy(*by).agg(F.coalesce(F.sum("cost"), F.lit(0.0)).alias(name))
 
 
-def centres_as_arrays(centres: DataFrame) -> DataFrame:
-    """(cluster, center ARRAY<DOUBLE>) from an ML-vector centre table."""
-    from pyspark.ml.functions import vector_to_array
 
-    return centres.select("cluster", vector_to_array("center").alias("center"))
+
+def preview(df: DataFrame, n: int, order: list[str]) -> DataFrame:
+    """At most ``n`` rows in a repeatable order (a top-n, not a sample)."""
+    return df.orderBy(*order).limit(n)

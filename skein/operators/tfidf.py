@@ -13,8 +13,6 @@ from unwrapping the vectors, so both agree by construction.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorSlicer
 from pyspark.sql import Column, DataFrame
@@ -99,52 +97,10 @@ def fit_tfidf(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 1
 
 
 # Largest number of weighted buckets for which k-means runs on a compact
-# re-indexing of them (see with_compact_features).
+# re-indexing of them (see fit_cluster_features).
 COMPACT_MAX_BUCKETS = 1 << 14
 
 
-def weighted_buckets(model: PipelineModel) -> list[int]:
-    """Buckets with a positive IDF weight, read from a fitted TF-IDF pipeline.
-
-    The weight vector has one entry per bucket, so this list is bounded by
-    the bucket count whatever the data size.
-    """
-    return weighted_buckets_of(next(s for s in model.stages if hasattr(s, "idf")))
-
-
-def weighted_buckets_of(idf_model) -> list[int]:
-    """Buckets with a positive weight in a fitted IDFModel."""
-    import numpy as np
-
-    return np.flatnonzero(idf_model.idf.toArray() > 0.0).tolist()
-
-
-def with_compact_features(model: PipelineModel, feats: DataFrame, vector_col: str, out: str,
-                          max_buckets: int = COMPACT_MAX_BUCKETS) -> tuple[PipelineModel, DataFrame]:
-    """Re-index the weighted buckets 0..m-1 for k-means.
-
-    Buckets whose weight is zero carry no distance, so dropping them (and
-    keeping the order of the rest) leaves every distance, every k-means step
-    and every cost unchanged, while centres shrink from 2^20 to m numbers.
-    When more than ``max_buckets`` buckets carry a weight the full width is
-    kept.  Returns the extended pipeline (tokens -> ``out``) and the rows
-    with ``out`` added.
-    """
-    from pyspark.ml.feature import SQLTransformer
-
-    idx = weighted_buckets(model)
-    tmp = out + "__c"
-    if 0 < len(idx) <= max_buckets:
-        stages = [VectorSlicer(inputCol=vector_col, outputCol=tmp, indices=idx)]
-    else:
-        stages = [SQLTransformer(statement=f"SELECT *, `{vector_col}` AS `{tmp}` FROM __THIS__")]
-    stages.append(SQLTransformer(statement=f"SELECT * EXCEPT (`{out}`), `{tmp}` AS `{out}` FROM __THIS__")
-                  if out == vector_col else
-                  SQLTransformer(statement=f"SELECT *, `{tmp}` AS `{out}` FROM __THIS__"))
-    stages.append(SQLTransformer(statement=f"SELECT * EXCEPT (`{tmp}`) FROM __THIS__"))
-    for st in stages:
-        feats = st.transform(feats)
-    return PipelineModel(stages=list(model.stages) + stages), feats
 
 
 def fit_cluster_features(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 10,
@@ -200,5 +156,3 @@ def vector_rows(df: DataFrame, id_cols: list[str], vector_col: str, value_name:
     )
 
 
-def ln_bound(n_docs: int) -> float:
-    return math.log(n_docs + 1.0)

@@ -35,6 +35,20 @@ class ClusteringRun:
     extras: dict = field(default_factory=dict)
 
 
+def publish(run: ClusteringRun, out_dir: str, parts=("sizes", "cost", "centres", "quarantine")) -> str:
+    """Write a run's reports (sizes, cost, centres, quarantined lines) as tables under a new folder."""
+    for name in parts:
+        df = getattr(run, name, None)
+        if df is None:
+            continue
+        if name == "centres":
+            from pyspark.ml.functions import vector_to_array
+
+            df = df.select("cluster", vector_to_array("center").alias("center"))
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+    return out_dir
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared work folder and continue from the copy.
 

@@ -123,7 +123,6 @@ def write_assignments_fixed_job(spark: SparkSession, tables_dir: str, collection
 
     assigned, path = write_fixed_assignments(spark, tables_dir, collection)
     back = S.read_assignments(spark, path).select("line")
-    mine = S.assignment_lines(assigned.select("line_id", "key", "cluster").withColumn("_k", F.col("key")), "_k").withColumnRenamed("value", "line")
     mine = assigned.select("line_id", F.format_string("(%s,%d)", "key", "cluster").alias("line"))
     w_mine = Window.partitionBy("line").orderBy("line_id")
     w_back = Window.partitionBy("line").orderBy("line")
@@ -159,7 +158,11 @@ def fit_centres(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42) -
 
 
 def kmeans_fit_tweet_vectors_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_TWEET_COLLECTION, k: int = 8) -> DataFrame:
-    return fit_centres(pooled_tweets(spark, tables_dir, collection), k)
+    """Centres with sizes and costs; the (cluster, center) table is saved for later assignment."""
+    out = fit_centres(pooled_tweets(spark, tables_dir, collection), k)
+    path = fresh_dir(spark, "tweet-centres")
+    out.select("cluster", "center").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).join(out.drop("center"), "cluster")
 
 
 # Reference SQL (DuckDB) of what the jobs above return, used by the tests.

@@ -18,7 +18,8 @@ from skein.functions import vectors as V
 from skein.operators import hashtags as H
 from skein.operators import kmeans as KM
 from skein.operators import tfidf as TF
-from skein.plans.common import ClusteringRun, one_row, stable
+from skein.plans.common import ClusteringRun, one_row, publish, stable
+from skein.session import fresh_dir
 from skein.plans.tfidf_reports import user_bucket_counts
 from skein.sources import lines as L
 
@@ -102,11 +103,15 @@ def users_run(spark: SparkSession, tables_dir: str, k: int, min_doc_freq: int) -
 
 
 def cluster_users_by_hashtags_job(spark: SparkSession, tables_dir: str, k: int = USER_K, min_doc_freq: int = USER_MIN_DOC_FREQ) -> DataFrame:
-    return users_run(spark, tables_dir, k, min_doc_freq).assignments.select("user", "n_tags", "cluster")
+    run = users_run(spark, tables_dir, k, min_doc_freq)
+    publish(run, fresh_dir(spark, "user-clusters"))
+    return run.assignments.select("user", "n_tags", "cluster")
 
 
 def cluster_users_by_hashtags_preset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users_run(spark, tables_dir, PRESET_K, PRESET_MIN_DOC_FREQ).assignments.select("user", "n_tags", "cluster")
+    run = users_run(spark, tables_dir, PRESET_K, PRESET_MIN_DOC_FREQ)
+    publish(run, fresh_dir(spark, "user-clusters-preset"), ("sizes", "quarantine"))
+    return run.assignments.select("user", "n_tags", "cluster")
 
 
 def cluster_profiles(posts: DataFrame, assigned: DataFrame, top: int = 10) -> DataFrame:

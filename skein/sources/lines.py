@@ -239,3 +239,37 @@ def is_single_file(spark: SparkSession, path: str) -> bool:
     from skein.session import is_file
 
     return is_file(spark, path)
+
+
+# ---------------------------------------------------------------- text files
+
+def collection_path(base_dir: str, kind: str, collection: str) -> str:
+    """Where a collection's raw text lines are kept under ``base_dir``.
+
+    Tweets: ``input/tweets/<c>.txt``; crawled pages (markup removed):
+    ``input/webpages/z<c>-clean``; user posts: ``input/posts/<c>``.
+    """
+    base = base_dir.rstrip("/")
+    if kind == "tweets":
+        return f"{base}/input/tweets/{collection}.txt"
+    if kind == "pages":
+        return f"{base}/input/webpages/z{collection}-clean"
+    if kind == "posts":
+        return f"{base}/input/posts/{collection}"
+    raise ValueError(f"unknown kind {kind!r}")
+
+
+def scan_lines(spark: SparkSession, path: str, group: str, group_col: str = "collection") -> DataFrame:
+    """Raw text files as feed rows: line_id, <group_col>, arrived_at, value.
+
+    Every line of every file is one row (empty lines included, as in the
+    tables).  ``line_id`` is unique within the scan and increases with the
+    position in the input; ``arrived_at`` is the file's modification time.
+    """
+    raw = spark.read.format("text").load(path)
+    return raw.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.lit(group).alias(group_col),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        "value",
+    )

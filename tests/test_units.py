@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -110,14 +111,19 @@ def test_tfidf_and_l2_example(spark):
 
 
 def test_compact_features_keep_distances(spark):
+    from pyspark.ml.functions import vector_to_array
+
     docs = spark.createDataFrame(
-        [(i, ["a", "b", "c"][: 1 + i % 3] + ["z%d" % i]) for i in range(12)], "line_id long, tokens array<string>"
+        [(i, ["a", "b", "c"][: 1 + i % 3] + ["z%d" % (i % 4)]) for i in range(12)], "line_id long, tokens array<string>"
     )
-    model, feats = TF.fit_tfidf(docs, "tokens", 2)
-    _, compact = TF.with_compact_features(model, feats, "features", "k")
-    rows = compact.select(KM.V.sq_norm("features").alias("n1"), KM.V.sq_norm("k").alias("n2")).collect()
-    for r in rows:
-        assert r.n1 == pytest.approx(r.n2)
+    _, full = TF.fit_tfidf(docs, "tokens", 2)
+    _, compact, width = TF.fit_cluster_features(docs, "tokens", 2)
+    assert width < TF.NUM_FEATURES
+    a = {r.line_id: np.array(r.x) for r in full.select("line_id", vector_to_array("features").alias("x")).collect()}
+    b = {r.line_id: np.array(r.x) for r in compact.select("line_id", vector_to_array("kfeatures").alias("x")).collect()}
+    for i in a:
+        for j in a:
+            assert ((a[i] - a[j]) ** 2).sum() == pytest.approx(((b[i] - b[j]) ** 2).sum(), abs=1e-12)
 
 
 def test_pooling_example(spark):
@@ -217,3 +223,26 @@ def test_top_tokens_per_cluster_matches_brute_force(spark):
             for rank, (t, n) in enumerate(items[:2], start=1):
                 want[(c, kind, rank)] = (t, n)
     assert got == want
+
+
+def test_text_files_parse_like_tables(spark, scratch):
+    # Raw tweet lines made up for the test, including a line without a tab and an empty line.
+    import os
+
+    folder = os.path.join(scratch, "input", "tweets")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "demo.txt"), "w", encoding="utf-8") as fh:
+        fh.write("t1\ta a b\nnotab\n\nt2\t #x  y \n")
+    path = L.collection_path(scratch, "tweets", "demo")
+    raw = L.scan_lines(spark, path, "demo")
+    recs = {r.key: r for r in L.tweet_records(raw).collect()}
+    assert set(recs) == {"t1", "t2"} and recs["t2"].collection == "demo"
+    assert [r.value for r in L.tweet_quarantine(raw).collect()] == ["notab"]
+    ids = [r.line_id for r in raw.collect()]
+    assert len(set(ids)) == 4
+
+
+def test_preview_is_ordered_and_bounded(spark):
+    df = spark.createDataFrame([(i % 3, i) for i in range(10)], "cluster int, id int")
+    got = [tuple(r) for r in KM.preview(df, 4, ["cluster", "id"]).collect()]
+    assert got == [(0, 0), (0, 3), (0, 6), (0, 9)]
