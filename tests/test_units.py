@@ -20,6 +20,7 @@ TS = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 
 def lines(spark, values, group="collection", group_value="c"):
+    """Feed rows for the given raw values; all values in these tests are made up."""
     rows = [(i + 1, group_value, TS, v) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, f"line_id long, {group} string, arrived_at timestamp, value string")
 
