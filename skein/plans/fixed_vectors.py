@@ -113,24 +113,24 @@ def write_fixed_assignments(spark: SparkSession, tables_dir: str, collection: st
 
 
 def write_assignments_fixed_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_TWEET_COLLECTION) -> DataFrame:
-    """line_id, line: the written lines read back and paired with their rows.
+    """line_id, line: the written lines, checked against the folder they were written to.
 
-    Identical lines (a repeated key in the same cluster) are interchangeable,
-    so lines are paired with rows by their text and their position among
-    equal texts.
+    The folder is read back and every distinct line must occur there exactly
+    as often as among the assigned rows; identical lines (a repeated key in
+    the same cluster) are interchangeable, so the rows are then returned with
+    their line_id.  Counting per distinct line is combined on the map side,
+    so a very common line never gathers in one task.
     """
-    from pyspark.sql import Window
-
     assigned, path = write_fixed_assignments(spark, tables_dir, collection)
-    back = S.read_assignments(spark, path).select("line")
     mine = assigned.select("line_id", F.format_string("(%s,%d)", "key", "cluster").alias("line"))
-    w_mine = Window.partitionBy("line").orderBy("line_id")
-    w_back = Window.partitionBy("line").orderBy("line")
-    return (
-        back.withColumn("_n", F.row_number().over(w_back))
-        .join(mine.withColumn("_n", F.row_number().over(w_mine)), ["line", "_n"])
-        .select("line_id", "line")
-    )
+    back = S.read_assignments(spark, path).groupBy("line").agg(F.count(F.lit(1)).alias("_b"))
+    ours = mine.groupBy("line").agg(F.count(F.lit(1)).alias("_m"))
+    mismatch = back.join(ours, "line", "full_outer").where(
+        F.coalesce("_b", F.lit(0)) != F.coalesce("_m", F.lit(0))
+    ).limit(1).count()
+    if mismatch:
+        raise RuntimeError(f"assignment lines in {path} differ from the assigned rows")
+    return mine
 
 
 def similar_words_fixed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
