@@ -12,6 +12,7 @@ from skein.plans import sql_parts as Q
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.plans.common import stable
 from skein.session import fresh_dir
 from skein.sources import lines as L
 from skein.streaming.tables import Snapshots
@@ -37,12 +38,13 @@ def upsert_user_bags(spark: SparkSession, tables_dir: str, table_dir: str) -> Da
     raw = L.read_lines(spark, tables_dir, L.POSTS)
     table = Snapshots(spark, table_dir)
     names = sorted(r[0] for r in raw.select("batch").distinct().collect())
-    for name in names:
-        if table.has(name):
-            continue
-        prev = table.latest(BAGS_SCHEMA, before=name)
-        posts = L.post_records(raw.where(F.col("batch") == name))
-        table.write(merge_bags(prev, posts, name), name)
+    todo = [n for n in names if not table.has(n)]
+    if todo:
+        # parse the feed once; each merge then reads only its batch's (user, tags) rows
+        posts = stable(L.post_records(raw).select("batch", "user", "tags"))
+        for name in todo:
+            prev = table.latest(BAGS_SCHEMA, before=name)
+            table.write(merge_bags(prev, posts.where(F.col("batch") == name), name), name)
     return table.current(BAGS_SCHEMA)
 
 
