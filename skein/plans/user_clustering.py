@@ -40,6 +40,7 @@ def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int
     buckets (width m); otherwise they keep all buckets.  Returns (rows, width).
     """
     spark = posts.sparkSession
+    posts = stable(posts.select("user", "tags"))
     rows = stable(user_bucket_counts(posts, num_features))
     users = posts.groupBy("user").agg(F.sum(F.size("tags")).cast("long").alias("n_tags"))
     n_users = users.count()
