@@ -105,8 +105,12 @@ COMPACT_MAX_BUCKETS = 1 << 14
 
 def fit_cluster_features(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 10,
                          num_features: int = NUM_FEATURES, normalize: bool = True,
-                         max_buckets: int = COMPACT_MAX_BUCKETS) -> tuple[PipelineModel, DataFrame, int]:
-    """Fit TF-IDF features for k-means; returns (pipeline tokens -> ``kfeatures``, rows, width).
+                         max_buckets: int = COMPACT_MAX_BUCKETS) -> tuple[PipelineModel, DataFrame, int, list[int] | None]:
+    """Fit TF-IDF features for k-means.
+
+    Returns (pipeline tokens -> ``kfeatures``, rows, width, buckets), where
+    ``buckets`` maps compact positions back to bucket numbers (None when the
+    full width is kept).
 
     Document frequencies are counted as a distributed aggregate.  When at
     most ``max_buckets`` buckets get a positive weight, the pipeline keeps
@@ -135,8 +139,9 @@ def fit_cluster_features(docs: DataFrame, tokens_col: str = "tokens", min_doc_fr
             VectorSlicer(inputCol="_ktf", outputCol="_ksl", indices=[b for b, _ in kept]),
             ElementwiseProduct(inputCol="_ksl", outputCol="_kw", scalingVec=Vectors.dense([w for _, w in kept])),
         ]
-        width, temp = len(kept), ["_ktf", "_ksl", "_kw"]
+        width, temp, buckets = len(kept), ["_ktf", "_ksl", "_kw"], [b for b, _ in kept]
     else:
+        buckets = None
         stages += [IDF(inputCol="_ktf", outputCol="_kw", minDocFreq=min_doc_freq).fit(hashed.withColumnRenamed("_tf", "_ktf"))]
         width, temp = num_features, ["_ktf", "_kw"]
     if normalize:
@@ -146,7 +151,7 @@ def fit_cluster_features(docs: DataFrame, tokens_col: str = "tokens", min_doc_fr
     drop = ", ".join(f"`{c}`" for c in temp)
     stages.append(SQLTransformer(statement=f"SELECT * EXCEPT ({drop}) FROM __THIS__"))
     model = PipelineModel(stages=stages)
-    return model, model.transform(docs), width
+    return model, model.transform(docs), width, buckets
 
 
 def vector_rows(df: DataFrame, id_cols: list[str], vector_col: str, value_name: str = "value") -> DataFrame:

@@ -1,9 +1,10 @@
 """Keyed tables maintained by merging one input batch at a time.
 
-The per-user hashtag bag table is merged day by day: each daily post batch
-inserts new users and extends the bags of known ones.  Every merged batch
-leaves a committed table version named after it, so a rerun skips batches
-already merged and resumes after the last one.
+The per-user hashtag bag table is merged post batch by post batch; the page
+table (keyed by URL) and the tweet table (keyed by collection and key) are
+merged arrival day by arrival day.  Every merged batch leaves a committed
+table version named after it, so a rerun skips batches already merged and
+resumes after the last one.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from skein.plans import sql_parts as Q
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions.time import utc_date
+from skein.plans import feeds as FD
 from skein.plans.common import stable
 from skein.session import fresh_dir
 from skein.sources import lines as L
@@ -59,3 +62,45 @@ SELECT "user", list_sort(flatten(list(tags))) AS tags, count(*) AS n_lines,
        min(batch) AS first_batch, max(batch) AS last_batch
 FROM {Q.post_records()} GROUP BY "user"
 """
+
+
+PAGES_SCHEMA = "url string, line_id long, fetched_at timestamp, text string, n_fetches long"
+TWEETS_SCHEMA = "collection string, key string, text string, line_id long, n_versions long"
+
+
+def merge_batches(records: DataFrame, batch_col: str, table_dir: str, merge, schema: str) -> DataFrame:
+    """Merge ``records`` into the keyed table at ``table_dir`` one batch at a time.
+
+    Batches are taken in ascending ``batch_col`` order; each merge commits a
+    new table version named after its batch, so a rerun skips merged
+    batches and resumes after the last one.  ``merge(previous, batch)``
+    returns the new table.
+    """
+    spark = records.sparkSession
+    table = Snapshots(spark, table_dir)
+    names = sorted(r[0] for r in records.select(batch_col).distinct().collect())
+    todo = [n for n in names if not table.has(n)]
+    if todo:
+        recs = stable(records)
+        for name in todo:
+            prev = table.latest(schema, before=name)
+            table.write(merge(prev, recs.where(F.col(batch_col) == name).drop(batch_col)), name)
+    return table.current(schema)
+
+
+def arrival_day(spark: SparkSession):
+    return F.date_format(utc_date("arrived_at", spark), "yyyy-MM-dd")
+
+
+def latest_page_per_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current page per URL, merged day by day into a page table keyed by URL."""
+    raw = L.read_lines(spark, tables_dir, L.PAGES)
+    recs = L.page_records(raw).select("url", "line_id", "fetched_at", "text", arrival_day(spark).alias("day"))
+    return merge_batches(recs, "day", fresh_dir(spark, "page-table"), FD.merge_latest_pages, PAGES_SCHEMA)
+
+
+def upsert_tweet_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current tweet per (collection, key), merged day by day, last writer by line_id."""
+    raw = L.read_lines(spark, tables_dir, L.TWEETS)
+    recs = L.tweet_records(raw).select("collection", "key", "text", "line_id", arrival_day(spark).alias("day"))
+    return merge_batches(recs, "day", fresh_dir(spark, "tweet-table"), FD.merge_tweet_table, TWEETS_SCHEMA)

@@ -24,6 +24,8 @@ class ClusteringRun:
     centres: (cluster, center) as ML vectors.
     quarantine: malformed input lines, when the job reads raw lines.
     model_path: where the fitted model is saved.
+    buckets: for hashed features trained on their weighted buckets only, the
+      bucket number of each centre position (None when positions are buckets).
     """
 
     assignments: DataFrame
@@ -32,6 +34,7 @@ class ClusteringRun:
     centres: DataFrame
     quarantine: DataFrame | None = None
     model_path: str | None = None
+    buckets: list[int] | None = None
     extras: dict = field(default_factory=dict)
 
 
@@ -42,13 +45,27 @@ def publish(run: ClusteringRun, out_dir: str, parts=("sizes", "cost", "centres",
         if df is None:
             continue
         if name == "centres":
-            from pyspark.ml.functions import vector_to_array
-
-            df = df.select("cluster", vector_to_array("center").alias("center"))
+            df = centre_entries(run)
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     return out_dir
 
 
+def centre_entries(run: ClusteringRun) -> DataFrame:
+    """Centres as long rows (cluster, position, value) of their non-zero entries.
+
+    Positions are bucket numbers for hashed features (re-indexed centres are
+    mapped back) and vector positions otherwise.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    spark = run.centres.sparkSession
+    rows = run.centres.select("cluster", F.posexplode(vector_to_array("center")).alias("pos", "value")).where("value != 0")
+    if run.buckets is None:
+        return rows
+    mapping = spark.createDataFrame(list(enumerate(run.buckets)), "pos int, bucket int")
+    return rows.join(F.broadcast(mapping), "pos").select("cluster", F.col("bucket").alias("pos"), "value")
+
+
 def stable(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared work folder and continue from the copy.
 

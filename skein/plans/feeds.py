@@ -116,10 +116,6 @@ def merge_latest_pages(table: DataFrame | None, batch_records: DataFrame) -> Dat
     ).select("url", "_w.line_id", "_w.fetched_at", "_w.text", "n_fetches")
 
 
-def latest_page_per_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = L.read_lines(spark, tables_dir, L.PAGES)
-    return merge_latest_pages(None, L.page_records(raw))
-
 
 def latest_tweets(records: DataFrame) -> DataFrame:
     """Current tweet per (collection, key): the line with the largest line_id wins."""
@@ -144,10 +140,6 @@ def merge_tweet_table(table: DataFrame | None, batch_records: DataFrame) -> Data
     ).select("collection", "key", "_w.text", "_w.line_id", "n_versions")
 
 
-def upsert_tweet_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = L.read_lines(spark, tables_dir, L.TWEETS)
-    return merge_tweet_table(None, L.tweet_records(raw))
-
 
 # Reference SQL (DuckDB) of what the jobs above return, used by the tests.
 

@@ -31,13 +31,15 @@ PRESET_MIN_DOC_FREQ = 5000
 
 
 def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int = TF.NUM_FEATURES,
-                         max_buckets: int = TF.COMPACT_MAX_BUCKETS) -> tuple[DataFrame, int]:
+                         max_buckets: int = TF.COMPACT_MAX_BUCKETS) -> tuple[DataFrame, int, list[int] | None]:
     """Per user: n_tags, kfeatures (TF-IDF), ktf (raw counts) on the weighted buckets, rest2.
 
     ``rest2`` is the squared norm of the user's counts in unweighted buckets,
     which the raw-count cost needs but clustering does not.  When at most
     ``max_buckets`` buckets carry a weight, vectors are re-indexed onto those
-    buckets (width m); otherwise they keep all buckets.  Returns (rows, width).
+    buckets (width m); otherwise they keep all buckets.  Returns (rows, width,
+    buckets), ``buckets`` mapping compact positions to bucket numbers (None
+    at full width).
     """
     spark = posts.sparkSession
     posts = stable(posts.select("user", "tags"))
@@ -50,7 +52,9 @@ def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int
         kept = sorted((int(r["bucket"]), float(r["idf"])) for r in top)
         mapping = spark.createDataFrame([(b, j, w) for j, (b, w) in enumerate(kept)], "bucket int, j int, idf double")
         width = max(len(kept), 1)
+        buckets = [b for b, _ in kept] or [0]
     else:
+        buckets = None
         mapping = weights.select("bucket", F.col("bucket").alias("j"), "idf")
         width = num_features
     if width <= TF.BROADCAST_MAX_BUCKETS:
@@ -74,13 +78,13 @@ def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int
             (F.coalesce("_all2", F.lit(0)) - F.coalesce("_kept2", F.lit(0))).cast("double").alias("rest2"),
         )
     )
-    return out, width
+    return out, width, buckets
 
 
 def cluster_users(posts: DataFrame, k: int = USER_K, min_doc_freq: int = USER_MIN_DOC_FREQ,
                   max_iter: int = USER_MAX_ITER, seed: int = 42) -> ClusteringRun:
     spark = posts.sparkSession
-    feats, width = user_feature_vectors(posts, min_doc_freq)
+    feats, width, buckets = user_feature_vectors(posts, min_doc_freq)
     feats = stable(feats)
     model = KM.fit(feats, k, max_iter, seed, "kfeatures")
     centres = KM.centres_table(spark, model)
@@ -91,7 +95,7 @@ def cluster_users(posts: DataFrame, k: int = USER_K, min_doc_freq: int = USER_MI
     rest = feats.select(F.coalesce(F.sum("rest2"), F.lit(0.0))).first()[0]
     costs = one_row(spark, wssse=float(cost), wssse_raw_tf=float(raw_kept + rest))
     return ClusteringRun(
-        assignments=assigned, sizes=KM.sizes(assigned), cost=costs, centres=centres,
+        assignments=assigned, sizes=KM.sizes(assigned), cost=costs, centres=centres, buckets=buckets,
         extras={"kmeans": model, "width": width},
     )
 

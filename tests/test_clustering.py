@@ -44,6 +44,20 @@ def test_text_clustering_laws(spark):
     assert all(abs(r.n - 1) < 1e-9 or r.n == 0 for r in norms)
 
 
+def test_published_centres_are_in_bucket_space(spark, scratch):
+    from skein.plans.common import centre_entries
+
+    raw = L.read_lines(spark, data_dir(DATA), L.TWEETS, DEFAULT_TWEET_COLLECTION)
+    docs = L.tweet_docs(raw).select("line_id", "key", "tokens")
+    run = TC.cluster_tfidf(docs, min_doc_freq=2)
+    long = {(r.cluster, r.pos): r.value for r in centre_entries(run).collect()}
+    cents = {r.cluster: r.c for r in run.centres.select("cluster", vector_to_array("center").alias("c")).collect()}
+    want = {(c, run.buckets[i]): v for c, vec in cents.items() for i, v in enumerate(vec) if v != 0}
+    assert long == want
+    tf = {r.bucket for r in TC.TF.tf_rows(docs, ["line_id"]).collect()}
+    assert {b for _, b in long} <= tf
+
+
 def test_each_collection_alone_equals_all_at_once(spark):
     runs = TC.cluster_every_collection(spark, data_dir(DATA))
     alone = TC.cluster_tweet_collection(spark, data_dir(DATA), DEFAULT_TWEET_COLLECTION)

@@ -118,8 +118,8 @@ def test_compact_features_keep_distances(spark):
         [(i, ["a", "b", "c"][: 1 + i % 3] + ["z%d" % (i % 4)]) for i in range(12)], "line_id long, tokens array<string>"
     )
     _, full = TF.fit_tfidf(docs, "tokens", 2)
-    _, compact, width = TF.fit_cluster_features(docs, "tokens", 2)
-    assert width < TF.NUM_FEATURES
+    _, compact, width, buckets = TF.fit_cluster_features(docs, "tokens", 2)
+    assert width < TF.NUM_FEATURES and len(buckets) == width and buckets == sorted(buckets)
     a = {r.line_id: np.array(r.x) for r in full.select("line_id", vector_to_array("features").alias("x")).collect()}
     b = {r.line_id: np.array(r.x) for r in compact.select("line_id", vector_to_array("kfeatures").alias("x")).collect()}
     for i in a:
