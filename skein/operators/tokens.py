@@ -49,14 +49,3 @@ def first_copies(lines: DataFrame) -> DataFrame:
         "copies",
     )
 
-
-def last_writer(records: DataFrame, keys: list[str], order: list[str], carry: list[str], count_name: str) -> DataFrame:
-    """Per key, the row with the largest ``order`` tuple; plus how many rows the key had.
-
-    Nulls in ``order`` sort first, so a null loses to any value.  The
-    reduction is associative, so merging rows in any order or in batches
-    gives the same table.
-    """
-    return records.groupBy(*keys).agg(
-        F.max(F.struct(*order, *carry)).alias("_w"), F.count(F.lit(1)).alias(count_name)
-    ).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + carry], count_name)

@@ -24,9 +24,10 @@ BAGS_SCHEMA = "user string, tags array<string>, n_lines long, first_batch string
 
 
 def merge_bags(prev: DataFrame | None, batch_posts: DataFrame, batch: str) -> DataFrame:
-    cur = batch_posts.groupBy("user").agg(
-        F.flatten(F.collect_list("tags")).alias("tags"), F.count(F.lit(1)).alias("n_lines")
-    ).select("user", "tags", "n_lines", F.lit(batch).alias("first_batch"), F.lit(batch).alias("last_batch"))
+    """Insert new users and extend known users' bags with one batch's posts (one aggregation)."""
+    cur = batch_posts.select(
+        "user", "tags", F.lit(1).cast("long").alias("n_lines"), F.lit(batch).alias("first_batch"), F.lit(batch).alias("last_batch")
+    )
     both = cur if prev is None else prev.unionByName(cur)
     return both.groupBy("user").agg(
         F.sort_array(F.flatten(F.collect_list("tags"))).alias("tags"),

@@ -94,47 +94,31 @@ def token_document_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return TK.token_document_counts(L.tweet_docs(raw), ["collection"])
 
 
-def latest_pages(records: DataFrame) -> DataFrame:
-    """Current page per URL: latest fetch time wins (null loses), ties to the larger line_id."""
-    return TK.last_writer(records, ["url"], ["fetched_at", "line_id"], ["text"], "n_fetches").select(
-        "url", "line_id", "fetched_at", "text", "n_fetches"
-    )
-
 
 def merge_latest_pages(table: DataFrame | None, batch_records: DataFrame) -> DataFrame:
     """Upsert crawl records into a page table keyed by URL.
 
     New URLs are inserted; a known URL keeps whichever version is newer and
-    adds up its fetch count, so batches can be merged in any order.
+    adds up its fetch count.  The table rows and the batch's raw records are
+    reduced together in one aggregation, and the reduction is associative,
+    so batches can be merged in any order.
     """
-    batch = latest_pages(batch_records)
-    if table is None:
-        return batch
-    both = table.select("url", "line_id", "fetched_at", "text", "n_fetches").unionByName(batch)
+    recs = batch_records.select("url", "line_id", "fetched_at", "text", F.lit(1).cast("long").alias("n_fetches"))
+    both = recs if table is None else table.select("url", "line_id", "fetched_at", "text", "n_fetches").unionByName(recs)
     return both.groupBy("url").agg(
         F.max(F.struct("fetched_at", "line_id", "text")).alias("_w"), F.sum("n_fetches").alias("n_fetches")
     ).select("url", "_w.line_id", "_w.fetched_at", "_w.text", "n_fetches")
 
 
 
-def latest_tweets(records: DataFrame) -> DataFrame:
-    """Current tweet per (collection, key): the line with the largest line_id wins."""
-    return TK.last_writer(records, ["collection", "key"], ["line_id"], ["text"], "n_versions").select(
-        "collection", "key", "text", "line_id", "n_versions"
-    )
-
-
 def merge_tweet_table(table: DataFrame | None, batch_records: DataFrame) -> DataFrame:
     """Upsert tweet records into a table keyed by (collection, key), last writer by line_id.
 
-    Replaying lines already merged changes nothing: the version count is
-    kept per line_id range, so the table is only ever merged with new lines
-    (see the streaming job for the replay guard).
+    Table rows and the batch's raw records are reduced together; replaying
+    a merged batch is prevented by the batch-keyed table versions.
     """
-    batch = latest_tweets(batch_records)
-    if table is None:
-        return batch
-    both = table.select("collection", "key", "text", "line_id", "n_versions").unionByName(batch)
+    recs = batch_records.select("collection", "key", "text", "line_id", F.lit(1).cast("long").alias("n_versions"))
+    both = recs if table is None else table.select("collection", "key", "text", "line_id", "n_versions").unionByName(recs)
     return both.groupBy("collection", "key").agg(
         F.max(F.struct("line_id", "text")).alias("_w"), F.sum("n_versions").alias("n_versions")
     ).select("collection", "key", "_w.text", "_w.line_id", "n_versions")

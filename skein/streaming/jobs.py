@@ -177,9 +177,8 @@ POST_QUARANTINE_SCHEMA = "line_id long, batch string, value string"
 
 
 def merge_user_bags(prev: DataFrame | None, batch_posts: DataFrame) -> DataFrame:
-    cur = batch_posts.groupBy("user").agg(
-        F.flatten(F.collect_list("tags")).alias("tags"), F.count(F.lit(1)).alias("n_lines"), F.max("line_id").alias("last_line_id")
-    )
+    """Upsert one micro-batch of posts into the bag table (one aggregation)."""
+    cur = batch_posts.select("user", "tags", F.lit(1).cast("long").alias("n_lines"), F.col("line_id").alias("last_line_id"))
     both = cur if prev is None else prev.unionByName(cur)
     return both.groupBy("user").agg(
         F.sort_array(F.flatten(F.collect_list("tags"))).alias("tags"),
