@@ -14,7 +14,8 @@ from unwrapping the vectors, so both agree by construction.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, VectorSlicer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, SQLTransformer, VectorSlicer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,8 +102,6 @@ def fit_tfidf(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 1
 COMPACT_MAX_BUCKETS = 1 << 14
 
 
-
-
 def fit_cluster_features(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 10,
                          num_features: int = NUM_FEATURES, normalize: bool = True,
                          max_buckets: int = COMPACT_MAX_BUCKETS) -> tuple[PipelineModel, DataFrame, int, list[int] | None]:
@@ -120,9 +119,6 @@ def fit_cluster_features(docs: DataFrame, tokens_col: str = "tokens", min_doc_fr
     weighted buckets.  Otherwise it is the full-width HashingTF -> IDF ->
     Normalizer.
     """
-    from pyspark.ml.feature import ElementwiseProduct, SQLTransformer
-    from pyspark.ml.linalg import Vectors
-
     n_docs = docs.count()
     hashed = hashing_tf(docs.select(tokens_col), tokens_col, "_tf", num_features)
     dfreq = (
