@@ -83,3 +83,21 @@ def test_replayed_batch_is_skipped(spark, scratch):
     assert t.write(df, 0) is True
     assert t.write(df.union(df), 0) is False
     assert t.current("id long, v string").count() == 1
+
+
+def test_closed_hourly_windows_never_change(spark, scratch):
+    from skein.streaming.tables import BatchLog
+
+    paths = land(spark, "tweet_lines", scratch + "/all", 4)
+    landing = scratch + "/landing"
+    for i, p in enumerate(paths):
+        spark.read.parquet(p).write.parquet(f"{landing}/f{i}")
+        final = SJ.run_hashtag_hourly_windows(spark, f"{landing}/*", scratch + "/out", scratch + "/ck", 1)
+    closed = BatchLog(spark, scratch + "/out/closed").read(SJ.CLOSED_SCHEMA).collect()
+    assert closed, "no window was closed"
+    final_n = {(r.hour, r.hashtag): r.n for r in final.collect()}
+    seen = set()
+    for r in closed:
+        assert final_n[(r.hour, r.hashtag)] == r.n
+        assert (r.hour, r.hashtag) not in seen
+        seen.add((r.hour, r.hashtag))
