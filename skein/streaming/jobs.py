@@ -1,11 +1,17 @@
 """Streaming jobs over landed feed files.
 
 Every job reads a folder (or a single file) of feed Parquet files as a file
-stream, handles each micro-batch with the same DataFrame code as the batch
-jobs, and keeps its progress in ``checkpoint_dir``: stopping and rerunning
+stream and keeps its progress in ``checkpoint_dir``: stopping and rerunning
 with the same folders resumes after the last committed batch, neither losing
 nor repeating a line.  Lines are expected to land in ``line_id`` order.
 
+Keyed running results (tag counts, latest page per URL) are streaming
+aggregations whose state Spark keeps; their changed rows are appended per
+batch.  Jobs whose per-batch work needs the whole batch at once (first
+occurrences, de-duplication, bag upserts, windows with a lateness rule,
+fixed-centre scoring) use ``foreachBatch`` with the same DataFrame code as
+the batch jobs.  Ingest uses Spark's file sink.
+
 ``run_*`` functions take (source, out_dir, checkpoint_dir) and return the
 final output table; ``*_job`` functions replay a whole feed table into new
 folders.
@@ -59,23 +65,50 @@ def _dirs(spark: SparkSession, name: str, out_dir: str | None, checkpoint_dir: s
 # ------------------------------------------------------------------ hashtag counts
 
 COUNTS_SCHEMA = "collection string, hashtag string, n long"
+COUNT_UPDATES_SCHEMA = "collection string, hashtag string, n long, batch long"
 
 
-def run_hashtag_counts(spark, source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
-    """Running (collection, hashtag) occurrence counts, one table version per batch."""
-    table = Snapshots(spark, out_dir)
+def _run_updates(stream: DataFrame, log: BatchLog, checkpoint_dir: str, name: str) -> None:
+    """Run a streaming aggregation in update mode, appending each batch's changed rows to ``log``."""
+
+    def handle(updated: DataFrame, batch_id: int) -> None:
+        if not log.has(batch_id):
+            log.write(updated.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    q = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle)
+        .option("checkpointLocation", f"{checkpoint_dir}/{name}")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """The current table from a log of changed rows: per key, the row of the latest batch."""
+    return updates.groupBy(*keys).agg(F.max(F.struct("batch", *values)).alias("_l")).select(
+        *keys, *[F.col(f"_l.{v}").alias(v) for v in values]
+    )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        recs = L.tweet_records(batch).select("collection", T.hashtags("text").alias("tags"))
-        counts = H.tag_counts(recs, ["collection"])
-        prev = table.latest(COUNTS_SCHEMA, before=batch_id)
-        merged = counts if prev is None else prev.unionByName(counts).groupBy("collection", "hashtag").agg(F.sum("n").alias("n"))
-        table.write(merged, batch_id)
 
-    _run(feed_stream(spark, source, max_files_per_trigger), handle, checkpoint_dir, "hashtag_counts")
-    return table.current(COUNTS_SCHEMA)
+def run_hashtag_counts(spark, source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
+    """Running (collection, hashtag) occurrence counts.
+
+    The counts live in Spark's state store (checkpointed with the source
+    offsets); every batch appends the rows whose count changed, so a batch
+    costs in proportion to its own size.  The result table is the latest
+    row per key.
+    """
+    log = BatchLog(spark, out_dir)
+    recs = L.tweet_records(feed_stream(spark, source, max_files_per_trigger))
+    counts = (
+        recs.select("collection", F.explode(T.hashtags("text")).alias("hashtag"))
+        .groupBy("collection", "hashtag")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    _run_updates(counts, log, checkpoint_dir, "hashtag_counts")
+    return latest_per_key(log.read(COUNT_UPDATES_SCHEMA), ["collection", "hashtag"], ["n"])
 
 
 def stream_hashtag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,33 +206,30 @@ def stream_assign_tweets_fixed_job(spark: SparkSession, tables_dir: str) -> Data
 # ------------------------------------------------------------------ user bags
 
 BAGS_SCHEMA = "user string, tags array<string>, n_lines long, last_line_id long"
-POST_QUARANTINE_SCHEMA = "line_id long, batch string, value string"
-
-
-def merge_user_bags(prev: DataFrame | None, batch_posts: DataFrame) -> DataFrame:
-    """Upsert one micro-batch of posts into the bag table (one aggregation)."""
-    cur = batch_posts.select("user", "tags", F.lit(1).cast("long").alias("n_lines"), F.col("line_id").alias("last_line_id"))
-    both = cur if prev is None else prev.unionByName(cur)
-    return both.groupBy("user").agg(
-        F.sort_array(F.flatten(F.collect_list("tags"))).alias("tags"),
-        F.sum("n_lines").alias("n_lines"),
-        F.max("last_line_id").alias("last_line_id"),
-    )
+BAG_UPDATES_SCHEMA = "user string, tags array<string>, n_lines long, last_line_id long, batch long"
 
 
 def run_user_bag_upsert(spark, source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
-    bags = Snapshots(spark, out_dir + "/bags")
-    quarantine = BatchLog(spark, out_dir + "/quarantine")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if not quarantine.has(batch_id):
-            quarantine.write(L.post_quarantine(batch), batch_id)
-        if not bags.has(batch_id):
-            prev = bags.latest(BAGS_SCHEMA, before=batch_id)
-            bags.write(merge_user_bags(prev, L.post_records(batch)), batch_id)
+    """Per-user hashtag bags kept current as posts stream in; malformed lines to quarantine.
 
-    _run(feed_stream(spark, source, max_files_per_trigger), handle, checkpoint_dir, "user_bags")
-    return bags.current(BAGS_SCHEMA)
+    Bags, line counts and last line ids are streaming aggregation state;
+    every batch appends the users it changed, and the bag table is the
+    latest row per user.  Quarantined lines go through Spark's file sink.
+    """
+    stream = feed_stream(spark, source, max_files_per_trigger)
+    quarantine = (
+        L.post_quarantine(stream).writeStream.format("parquet").option("path", out_dir + "/quarantine")
+        .option("checkpointLocation", checkpoint_dir + "/quarantine").trigger(availableNow=True).start()
+    )
+    log = BatchLog(spark, out_dir + "/bags")
+    bags = L.post_records(stream).groupBy("user").agg(
+        F.sort_array(F.flatten(F.collect_list("tags"))).alias("tags"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max("line_id").alias("last_line_id"),
+    )
+    _run_updates(bags, log, checkpoint_dir, "user_bags")
+    quarantine.awaitTermination()
+    return latest_per_key(log.read(BAG_UPDATES_SCHEMA), ["user"], ["tags", "n_lines", "last_line_id"])
 
 
 def stream_user_bag_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -266,19 +296,24 @@ def stream_ingest_tweets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ latest page per URL
 
 PAGES_SCHEMA = "url string, line_id long, fetched_at timestamp, text string, n_fetches long"
+PAGE_UPDATES_SCHEMA = "url string, line_id long, fetched_at timestamp, text string, n_fetches long, batch long"
 
 
 def run_latest_page_upsert(spark, source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
-    table = Snapshots(spark, out_dir)
+    """Current page per URL: latest fetch time wins (null loses), ties to the larger line_id.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        prev = table.latest(PAGES_SCHEMA, before=batch_id)
-        table.write(FD.merge_latest_pages(prev, L.page_records(batch)), batch_id)
-
-    _run(feed_stream(spark, source, max_files_per_trigger), handle, checkpoint_dir, "latest_pages")
-    return table.current(PAGES_SCHEMA)
+    The winning version and fetch count per URL are kept in Spark's state
+    store; each batch appends the URLs it changed, and the page table is
+    the latest row per URL.  A late line with an older fetch time leaves the
+    winner in place.
+    """
+    log = BatchLog(spark, out_dir)
+    recs = L.page_records(feed_stream(spark, source, max_files_per_trigger))
+    pages = recs.groupBy("url").agg(
+        F.max(F.struct("fetched_at", "line_id", "text")).alias("_w"), F.count(F.lit(1)).alias("n_fetches")
+    ).select("url", "_w.line_id", "_w.fetched_at", "_w.text", "n_fetches")
+    _run_updates(pages, log, checkpoint_dir, "latest_pages")
+    return latest_per_key(log.read(PAGE_UPDATES_SCHEMA), ["url"], ["line_id", "fetched_at", "text", "n_fetches"])
 
 
 def stream_latest_page_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
