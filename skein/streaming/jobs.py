@@ -5,12 +5,11 @@ stream and keeps its progress in ``checkpoint_dir``: stopping and rerunning
 with the same folders resumes after the last committed batch, neither losing
 nor repeating a line.  Lines are expected to land in ``line_id`` order.
 
-Keyed running results (tag counts, latest page per URL) are streaming
-aggregations whose state Spark keeps; their changed rows are appended per
-batch.  Jobs whose per-batch work needs the whole batch at once (first
-occurrences, de-duplication, bag upserts, windows with a lateness rule,
-fixed-centre scoring) use ``foreachBatch`` with the same DataFrame code as
-the batch jobs.  Ingest uses Spark's file sink.
+Keyed running results (tag counts, latest page per URL, user bags, first
+occurrences) are streaming aggregations whose state Spark keeps; their
+changed rows are appended per batch.  The hourly windows with a lateness
+rule and fixed-centre scoring use ``foreachBatch`` with the same DataFrame
+code as the batch jobs.  Ingest uses Spark's file sink.
 
 ``run_*`` functions take (source, out_dir, checkpoint_dir) and return the
 final output table; ``*_job`` functions replay a whole feed table into new
@@ -27,7 +26,6 @@ from skein.functions import text as T
 from skein.functions.time import utc_hour
 from skein.operators import embeddings as E
 from skein.operators import hashtags as H
-from skein.operators import tokens as TK
 from skein.plans import feeds as FD
 from skein.plans.fixed_vectors import TWEET_MODEL
 from skein.session import fresh_dir, read_table
@@ -237,24 +235,67 @@ def stream_user_bag_upsert_job(spark: SparkSession, tables_dir: str) -> DataFram
     return run_user_bag_upsert(spark, f"{tables_dir}/{L.POSTS}.parquet", out, ck)
 
 
+# ------------------------------------------------------------------ first occurrences
+
+def _run_first_occurrences(rows: DataFrame, keys: list[str], carry: list[str], log: BatchLog, marks: Snapshots,
+                           checkpoint_dir: str, name: str) -> None:
+    """Append, once, the first occurrence (smallest line_id) of every key.
+
+    The first occurrence per key is streaming aggregation state, so keys seen
+    in earlier batches cost nothing later.  One extra group with all keys
+    null tracks the largest line_id seen; since lines arrive in line_id
+    order, a key changed in a batch is new exactly when its first line_id is
+    above the previous batch's largest one.  ``rows`` must have non-null keys.
+    """
+    sentinel = rows.select(*[F.lit(None).cast(rows.schema[k].dataType).alias(k) for k in keys], *carry, "line_id")
+    firsts = (
+        rows.select(*keys, *carry, "line_id").unionByName(sentinel)
+        .groupBy(*keys)
+        .agg(F.min(F.struct("line_id", *carry)).alias("_f"), F.max("line_id").alias("_hi"))
+    )
+    is_sentinel = F.col(keys[0]).isNull()
+    for k in keys[1:]:
+        is_sentinel = is_sentinel & F.col(k).isNull()
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        if log.has(batch_id):
+            return
+        prev = marks.latest("hi long", before=batch_id)
+        hi_prev = prev.first()["hi"] if prev is not None else None
+        changed = changed.persist()
+        hi = changed.where(is_sentinel).select("_hi").first()
+        new = changed.where(~is_sentinel)
+        if hi_prev is not None:
+            new = new.where(F.col("_f.line_id") > F.lit(hi_prev))
+        log.write(new.select(*keys, "_f.line_id", *[F.col(f"_f.{c}").alias(c) for c in carry]), batch_id)
+        hi_now = hi["_hi"] if hi is not None else hi_prev
+        marks.write(spark_of(changed).createDataFrame([(hi_now,)], "hi long"), batch_id)
+        changed.unpersist()
+
+    q = (
+        firsts.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", f"{checkpoint_dir}/{name}").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 # ------------------------------------------------------------------ de-duplication
 
 DEDUP_SCHEMA = "line_id long, collection string, arrived_at timestamp, value string"
+DEDUP_LOG_SCHEMA = "collection string, value string, line_id long, arrived_at timestamp"
 
 
 def run_dedup_tweets(spark, source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Pass on each distinct (collection, value) line once: the copy with the smallest line_id."""
-    log = BatchLog(spark, out_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.has(batch_id):
-            return
-        firsts = TK.first_copies(L.present(batch)).select("line_id", "collection", "arrived_at", "value")
-        seen = log.read(DEDUP_SCHEMA, before=batch_id).select("collection", "value")
-        log.write(firsts.join(seen, ["collection", "value"], "left_anti"), batch_id)
-
-    _run(feed_stream(spark, source, max_files_per_trigger), handle, checkpoint_dir, "dedup")
-    return log.read(DEDUP_SCHEMA)
+    log = BatchLog(spark, out_dir + "/lines")
+    rows = L.present(feed_stream(spark, source, max_files_per_trigger)).select("collection", "value", "line_id", "arrived_at")
+    _run_first_occurrences(rows, ["collection", "value"], ["arrived_at"], log, Snapshots(spark, out_dir + "/marks"),
+                           checkpoint_dir, "dedup")
+    return log.read(DEDUP_LOG_SCHEMA).select("line_id", "collection", "arrived_at", "value")
 
 
 def stream_dedup_tweets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,22 +369,11 @@ FIRST_SCHEMA = "hashtag string, line_id long, collection string, arrived_at time
 
 def run_first_seen_hashtags(spark, source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Announce every tag once, at the smallest line_id whose text holds it."""
-    log = BatchLog(spark, out_dir)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.has(batch_id):
-            return
-        recs = L.tweet_records(batch).select("line_id", "collection", "arrived_at", T.hashtags("text").alias("tags"))
-        firsts = (
-            recs.select(F.explode(F.array_distinct("tags")).alias("hashtag"), "line_id", "collection", "arrived_at")
-            .groupBy("hashtag")
-            .agg(F.min(F.struct("line_id", "collection", "arrived_at")).alias("_f"))
-            .select("hashtag", "_f.line_id", "_f.collection", "_f.arrived_at")
-        )
-        seen = log.read(FIRST_SCHEMA, before=batch_id).select("hashtag")
-        log.write(firsts.join(seen, "hashtag", "left_anti"), batch_id)
-
-    _run(feed_stream(spark, source, max_files_per_trigger), handle, checkpoint_dir, "first_seen")
+    log = BatchLog(spark, out_dir + "/announced")
+    recs = L.tweet_records(feed_stream(spark, source, max_files_per_trigger))
+    rows = recs.select(F.explode(F.array_distinct(T.hashtags("text"))).alias("hashtag"), "line_id", "collection", "arrived_at")
+    _run_first_occurrences(rows, ["hashtag"], ["collection", "arrived_at"], log, Snapshots(spark, out_dir + "/marks"),
+                           checkpoint_dir, "first_seen")
     return log.read(FIRST_SCHEMA)
 
 
