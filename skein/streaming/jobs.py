@@ -18,7 +18,8 @@ folders.
 
 from __future__ import annotations
 
-from skein.plans import sql_parts as Q
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ from skein.plans.fixed_vectors import TWEET_MODEL
 from skein.session import fresh_dir, read_table
 from skein.sources import lines as L
 from skein.streaming.tables import BatchLog, Snapshots
+from skein.plans import sql_parts as Q
 
 LATE_AFTER_HOURS = 2
 
@@ -117,6 +119,7 @@ def stream_hashtag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 # ------------------------------------------------------------------ hourly windows
 
 WINDOW_SCHEMA = "hour timestamp, hashtag string, n long"
+WINDOW_UPDATES_SCHEMA = "hour timestamp, hashtag string, n long, batch long"
 LATE_SCHEMA = "late_lines long, max_arrival timestamp"
 CLOSED_SCHEMA = "hour timestamp, hashtag string, n long"
 
@@ -124,48 +127,70 @@ CLOSED_SCHEMA = "hour timestamp, hashtag string, n long"
 def run_hashtag_hourly_windows(spark, source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Hourly tag counts by creation time; lines arriving over 2 hours late are left out.
 
-    Writes ``windows`` (running counts), ``late`` (lines left out and the
-    latest arrival seen) and ``closed``: each hour is appended there once no
-    line within the allowance can still reach it (its end plus 2 hours is
-    before the latest arrival).
+    Counts per (hour, tag) are streaming aggregation state; each batch
+    appends the windows it changed to ``windows``.  A sentinel group (null
+    hour and tag) accumulates the late lines left out and the latest arrival,
+    written to ``late``.  Each hour is appended to ``closed`` once no line
+    within the allowance can still reach it: its end plus 2 hours lies
+    before the latest arrival (lines arrive in line_id order).
     """
-    windows = Snapshots(spark, out_dir + "/windows")
+    windows = BatchLog(spark, out_dir + "/windows")
     late = Snapshots(spark, out_dir + "/late")
     closed = BatchLog(spark, out_dir + "/closed")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        f = T.split_fields("value", T.TAB)
-        rows = batch.where(F.col("value").isNotNull()).select(
-            "arrived_at", F.size(f).alias("_n"), T.utc_time_z(T.field(f, 2)).alias("created_at"), T.hashtags(T.field(f, 1)).alias("tags")
-        ).where((F.col("_n") >= 4) & F.col("created_at").isNotNull())
-        is_late = F.col("arrived_at") > F.col("created_at") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
-        on_time = rows.where(~is_late).select(utc_hour("created_at", spark).alias("hour"), "tags")
-        counts = H.tag_counts(on_time, ["hour"])
-        late_lines = rows.where(is_late).count()
-        batch_max = batch.agg(F.max("arrived_at")).first()[0]
+    f = T.split_fields("value", T.TAB)
+    stream = feed_stream(spark, source, max_files_per_trigger)
+    rows = stream.where(F.col("value").isNotNull()).select(
+        "arrived_at", F.size(f).alias("_n"), T.utc_time_z(T.field(f, 2)).alias("created_at"),
+        T.hashtags(T.field(f, 1)).alias("tags"),
+    ).where((F.col("_n") >= 4) & F.col("created_at").isNotNull())
+    is_late = F.col("arrived_at") > F.col("created_at") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
+    tagged = rows.where(~is_late).select(
+        utc_hour("created_at", spark).alias("hour"), F.explode("tags").alias("hashtag"),
+        F.lit(0).alias("_late"), "arrived_at",
+    )
+    sentinel = rows.select(
+        F.lit(None).cast("timestamp").alias("hour"), F.lit(None).cast("string").alias("hashtag"),
+        F.when(is_late, 1).otherwise(0).alias("_late"), "arrived_at",
+    )
+    counts = tagged.unionByName(sentinel).groupBy("hour", "hashtag").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_late").cast("long").alias("_late"), F.max("arrived_at").alias("_max")
+    )
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        is_sentinel = F.col("hour").isNull() & F.col("hashtag").isNull()
         if not windows.has(batch_id):
-            prev = windows.latest(WINDOW_SCHEMA, before=batch_id)
-            merged = counts if prev is None else prev.unionByName(counts).groupBy("hour", "hashtag").agg(F.sum("n").alias("n"))
-            windows.write(merged, batch_id)
+            windows.write(changed.where(~is_sentinel).select("hour", "hashtag", "n", F.lit(batch_id).cast("long").alias("batch")), batch_id)
+        prev = late.latest(LATE_SCHEMA, before=batch_id)
+        prev_row = prev.first() if prev is not None else None
+        s_row = changed.where(is_sentinel).select("_late", "_max").first()
+        late_lines = s_row["_late"] if s_row is not None else (prev_row["late_lines"] if prev_row else 0)
+        horizon = s_row["_max"] if s_row is not None else (prev_row["max_arrival"] if prev_row else None)
         if not late.has(batch_id):
-            prev = late.latest(LATE_SCHEMA, before=batch_id)
-            cur = spark.createDataFrame([(late_lines, batch_max)], LATE_SCHEMA)
-            if prev is not None:
-                cur = prev.unionByName(cur).agg(
-                    F.coalesce(F.sum("late_lines"), F.lit(0)).cast("long").alias("late_lines"), F.max("max_arrival").alias("max_arrival")
-                )
-            late.write(cur, batch_id)
+            late.write(spark.createDataFrame([(late_lines, horizon)], LATE_SCHEMA), batch_id)
         if not closed.has(batch_id):
-            horizon = late.latest(LATE_SCHEMA, before=batch_id + 1).first()["max_arrival"]
-            done = closed.read(CLOSED_SCHEMA, before=batch_id).select("hour").distinct()
-            cur = windows.latest(WINDOW_SCHEMA, before=batch_id + 1)
-            ready = cur.where(
-                F.col("hour") + F.expr(f"INTERVAL {1 + LATE_AFTER_HOURS} HOURS") < F.lit(horizon)
-            ).join(done, "hour", "left_anti") if horizon is not None else cur.limit(0)
+            # hours h with h + 3h < horizon, not closed at the previous horizon;
+            # literal bounds on the grouping key reach the scan of the log
+            allowance = timedelta(hours=1 + LATE_AFTER_HOURS)
+            old = prev_row["max_arrival"] if prev_row else None
+            log = windows.read(WINDOW_UPDATES_SCHEMA, before=batch_id + 1)
+            if horizon is None:
+                ready = log.limit(0).select("hour", "hashtag", "n")
+            else:
+                log = log.where(F.col("hour") < F.lit(horizon - allowance))
+                if old is not None:
+                    log = log.where(F.col("hour") >= F.lit(old - allowance))
+                ready = latest_per_key(log, ["hour", "hashtag"], ["n"])
             closed.write(ready, batch_id)
+        changed.unpersist()
 
-    _run(feed_stream(spark, source, max_files_per_trigger), handle, checkpoint_dir, "hourly_windows")
-    return windows.current(WINDOW_SCHEMA)
+    q = (
+        counts.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", f"{checkpoint_dir}/hourly_windows").trigger(availableNow=True).start()
+    )
+    q.awaitTermination()
+    return latest_per_key(windows.read(WINDOW_UPDATES_SCHEMA), ["hour", "hashtag"], ["n"])
 
 
 def stream_hashtag_hourly_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
