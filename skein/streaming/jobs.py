@@ -5,11 +5,11 @@ stream and keeps its progress in ``checkpoint_dir``: stopping and rerunning
 with the same folders resumes after the last committed batch, neither losing
 nor repeating a line.  Lines are expected to land in ``line_id`` order.
 
-Keyed running results (tag counts, latest page per URL, user bags, first
-occurrences) are streaming aggregations whose state Spark keeps; their
-changed rows are appended per batch.  The hourly windows with a lateness
-rule and fixed-centre scoring use ``foreachBatch`` with the same DataFrame
-code as the batch jobs.  Ingest uses Spark's file sink.
+Keyed running results (tag counts, hourly window counts, latest page per
+URL, user bags, first occurrences) are streaming aggregations whose state
+Spark keeps; their changed rows are appended per batch through
+``foreachBatch``.  Fixed-centre scoring reuses the batch DataFrame code per
+micro-batch.  Ingest uses Spark's file sink.
 
 ``run_*`` functions take (source, out_dir, checkpoint_dir) and return the
 final output table; ``*_job`` functions replay a whole feed table into new
