@@ -2,12 +2,14 @@
 
 Training is ``pyspark.ml.clustering.KMeans`` (k-means|| start).  Around it:
 
-* the fitted model is saved, and its centres are read back as a table
-  ``(cluster, center)``, so later jobs can score new rows without retraining;
+* the centres are exposed as a table ``(cluster, center)``: taken from the
+  model when k x dimension is small, otherwise read back from the saved
+  model files, so later jobs can score new rows without retraining;
 * cluster sizes and the within-cluster sum of squared distances of the
-  final centres are computed as distributed aggregates.  The cost uses
-  ``sum ||x||^2 - 2 c.sum(x) + n ||c||^2`` per cluster, so points never meet
-  a dense copy of the centres and sparse 2^20-wide rows stay sparse.
+  final centres are computed from per-cluster aggregates
+  (``sum ||x||^2 - 2 c.sum(x) + n ||c||^2``): ``Summarizer`` statistics for
+  small models, sparse (index, value) aggregates otherwise, so sparse
+  2^20-wide rows never meet a dense copy of the centres.
 """
 
 from __future__ import annotations
