@@ -76,5 +76,12 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Keep ``df`` for a few passes (memory, spilling to disk; lost blocks are recomputed)."""
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def one_row(spark: SparkSession, **values) -> DataFrame:
     return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])

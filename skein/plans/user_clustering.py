@@ -18,7 +18,7 @@ from skein.functions import vectors as V
 from skein.operators import hashtags as H
 from skein.operators import kmeans as KM
 from skein.operators import tfidf as TF
-from skein.plans.common import ClusteringRun, one_row, publish, stable
+from skein.plans.common import ClusteringRun, one_row, publish, reused, stable
 from skein.session import fresh_dir
 from skein.plans.tfidf_reports import user_bucket_counts
 from skein.sources import lines as L
@@ -32,7 +32,7 @@ PRESET_MIN_DOC_FREQ = 5000
 
 def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int = TF.NUM_FEATURES,
                          max_buckets: int = TF.COMPACT_MAX_BUCKETS) -> tuple[DataFrame, int, list[int] | None]:
-    """Per user: n_tags, kfeatures (TF-IDF), ktf (raw counts) on the weighted buckets, rest2.
+    """Per user (checkpointed): n_tags, kfeatures (TF-IDF), ktf (raw counts) on the weighted buckets, rest2.
 
     ``rest2`` is the squared norm of the user's counts in unweighted buckets,
     which the raw-count cost needs but clustering does not.  When at most
@@ -42,8 +42,8 @@ def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int
     at full width).
     """
     spark = posts.sparkSession
-    posts = stable(posts.select("user", "tags"))
-    rows = stable(user_bucket_counts(posts, num_features))
+    posts = reused(posts.select("user", "tags"))
+    rows = reused(user_bucket_counts(posts, num_features))
     users = posts.groupBy("user").agg(F.sum(F.size("tags")).cast("long").alias("n_tags"))
     n_users = users.count()
     weights = TF.idf_table(TF.document_frequency(rows), n_users, min_doc_freq).where(F.col("idf") > 0.0)
@@ -67,7 +67,7 @@ def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int
     )
     all2 = rows.groupBy("user").agg(F.sum(F.col("tf") * F.col("tf")).alias("_all2"))
     build = V.sparse_vector_udf(width)
-    out = (
+    out = stable(
         users.join(per_user, "user", "left")
         .join(all2, "user", "left")
         .select(
@@ -78,6 +78,8 @@ def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int
             (F.coalesce("_all2", F.lit(0)) - F.coalesce("_kept2", F.lit(0))).cast("double").alias("rest2"),
         )
     )
+    rows.unpersist()
+    posts.unpersist()
     return out, width, buckets
 
 
@@ -85,7 +87,6 @@ def cluster_users(posts: DataFrame, k: int = USER_K, min_doc_freq: int = USER_MI
                   max_iter: int = USER_MAX_ITER, seed: int = 42) -> ClusteringRun:
     spark = posts.sparkSession
     feats, width, buckets = user_feature_vectors(posts, min_doc_freq)
-    feats = stable(feats)
     model = KM.fit(feats, k, max_iter, seed, "kfeatures")
     centres = KM.centres_table(spark, model)
     assigned = KM.assign(model, feats, "kfeatures")
