@@ -27,7 +27,7 @@ from skein.session import read_table
 LENGTH = 4096
 CLASSES = 256
 END = 2
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 2 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, with_ids: bool = False) -> DataFrame:

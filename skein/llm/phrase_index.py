@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from skein.llm.common import saved, stored, utf8, with_row_key
 from skein.session import read_table
 
-SEGMENT_WORDS = 2 << 20
-SLICE = 4 << 20
+SEGMENT_WORDS = 1 << 20
+SLICE = 1 << 20
 QUERY_WORDS = 1 << 20
 
 # Words are runs of digits, lower-cased ASCII letters and all other characters beyond ASCII.

@@ -8,7 +8,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-KEPT = 500_000
+KEPT = 300_000
 # How byte-level vocabularies write bytes: printable ones as themselves, the others as characters from 256 on.
 PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 OTHERS = sorted({*range(256)} - PRINTABLE)
