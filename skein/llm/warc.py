@@ -160,7 +160,8 @@ def read_records(index: DataFrame, kind: str = "string", payload: bool = False)
     kinds = {"payload_bytes": pa.int64(), "payload": pa.binary()}
     arrow = pa.schema([(c, kinds.get(c, pa.string())) for c in columns])
     near = index.select("archive", "offset", "length").withColumn("part", F.floor(F.col("offset") / (8 * REQUEST)))
-    near = near.repartition("archive", "part").sortWithinPartitions("archive", "offset")
+    parts = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = near.repartition(parts, "archive", "part").sortWithinPartitions("archive", "offset")
     out = near.mapInArrow(run, RECORD.format(kind="string") + ", payload binary" * payload)
     return out.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
 
