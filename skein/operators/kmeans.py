@@ -22,8 +22,20 @@ from pyspark.sql import functions as F
 from skein.functions import vectors as V
 
 
-def fit(df: DataFrame, k: int, max_iter: int, seed: int = 42, features_col: str = "features", init_steps: int = 2, tol: float = 1e-4) -> KMeansModel:
-    """Train k-means; the input is cached by the estimator while it iterates."""
+# Partitions of the training rows.  The start centres depend on it, so it is a parameter and not the number of cores.
+TRAINING_PARTITIONS = 16
+
+
+def fit(df: DataFrame, k: int, max_iter: int, seed: int = 42, features_col: str = "features", init_steps: int = 2,
+        tol: float = 1e-4, order: str | None = None, partitions: int = TRAINING_PARTITIONS) -> KMeansModel:
+    """Train k-means; the input is cached by the estimator while it iterates.
+
+    With ``order``, a unique column, the rows are dealt to ``partitions`` by it
+    and sorted, so the same rows give the same centres on any cluster.  Raise
+    ``partitions`` for feeds whose feature rows don't fit that many tasks.
+    """
+    if order is not None:
+        df = df.select(order, features_col).repartition(partitions, order).sortWithinPartitions(order)
     km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol=features_col, initSteps=init_steps, tol=tol, predictionCol="_pred")
     return km.fit(df)
 

@@ -1,10 +1,10 @@
-"""Keyed tables maintained by merging one input batch at a time.
+"""Keyed tables kept current while batches of lines arrive.
 
-The per-user hashtag bag table is merged post batch by post batch; the page
-table (keyed by URL) and the tweet table (keyed by collection and key) are
-merged arrival day by arrival day.  Every merged batch leaves a committed
-table version named after it, so a rerun skips batches already merged and
-resumes after the last one.
+The table's folder holds each batch reduced to one row per key, with the
+number of lines that the batch had then.  A run reduces only batches that are
+new or have gained lines, in one job, and the table is the combination of the
+latest state of every batch.  So late lines, batches out of order and stopped
+runs all end in the same table as one computation over all lines.
 """
 
 from __future__ import annotations
@@ -13,95 +13,76 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions.time import utc_date
-from skein.plans import feeds as FD
-from skein.plans.common import stable
+from skein.plans import sql_parts as Q
 from skein.session import fresh_dir
 from skein.sources import lines as L
-from skein.streaming.tables import Snapshots
-from skein.plans import sql_parts as Q
+from skein.streaming.tables import BatchLog
 
-BAGS_SCHEMA = "user string, tags array<string>, n_lines long, first_batch string, last_batch string"
 
+def merge_batches(records: DataFrame, table_dir: str, keys: list[str], winner: list[str]) -> DataFrame:
+    """keys, best, n, first_batch and last_batch over all lines of ``records`` (with a column ``batch``).
 
-def merge_bags(prev: DataFrame | None, batch_posts: DataFrame, batch: str) -> DataFrame:
-    """Insert new users and extend known users' bags with one batch's posts (one aggregation)."""
-    cur = batch_posts.select(
-        "user", "tags", F.lit(1).cast("long").alias("n_lines"), F.lit(batch).alias("first_batch"), F.lit(batch).alias("last_batch")
+    ``best`` is the largest struct of the ``winner`` columns and ``n`` the
+    number of rows of a key.
+    """
+    log = BatchLog(records.sparkSession, table_dir)
+    best = F.max(F.struct(*winner)).alias("best")
+    sizes = records.groupBy("batch").agg(F.count(F.lit(1)).alias("lines"))
+    reduce = lambda rows: rows.groupBy("batch", *keys).agg(best, F.count(F.lit(1)).alias("n")).join(sizes, "batch")
+    schema = reduce(records).schema
+    latest = lambda: log.read(schema).groupBy("batch").agg(F.max("lines").alias("lines"))
+    todo = [r["batch"] for r in sizes.join(latest(), ["batch", "lines"], "left_anti").collect()]
+    if todo:
+        log.write(reduce(records.where(F.col("batch").isin(todo))), len(log.committed()))
+    return log.read(schema).join(latest(), ["batch", "lines"]).groupBy(*keys).agg(
+        F.max("best").alias("best"), F.sum("n").alias("n"), F.min("batch").alias("first_batch"), F.max("batch").alias("last_batch")
     )
-    both = cur if prev is None else prev.unionByName(cur)
-    return both.groupBy("user").agg(
-        F.sort_array(F.flatten(F.collect_list("tags"))).alias("tags"),
-        F.sum("n_lines").alias("n_lines"),
+
+
+def merge_user_bags(posts: DataFrame, table_dir: str) -> DataFrame:
+    """Each user's tags, line count, first and last batch; tags are counted per user and listed only at the end."""
+    tags = F.concat(F.array(F.lit(None).cast("string")), "tags")
+    counts = merge_batches(posts.select("batch", "user", F.explode(tags).alias("tag")), table_dir, ["user", "tag"], ["tag"])
+    listed = F.flatten(F.collect_list(F.when(F.col("tag").isNotNull(), F.array_repeat("tag", F.col("n").cast("int")))))
+    return counts.groupBy("user").agg(
+        F.sort_array(listed).alias("tags"),
+        F.sum(F.when(F.col("tag").isNull(), F.col("n"))).alias("n_lines"),
         F.min("first_batch").alias("first_batch"),
         F.max("last_batch").alias("last_batch"),
     )
 
 
 def upsert_user_bags(spark: SparkSession, tables_dir: str, table_dir: str) -> DataFrame:
-    """Merge every post batch, in ascending batch name, into the bag table at ``table_dir``."""
-    raw = L.read_lines(spark, tables_dir, L.POSTS)
-    table = Snapshots(spark, table_dir)
-    names = sorted(r[0] for r in raw.select("batch").distinct().collect())
-    todo = [n for n in names if not table.has(n)]
-    if todo:
-        # parse the feed once; each merge then reads only its batch's (user, tags) rows
-        posts = stable(L.post_records(raw).select("batch", "user", "tags"))
-        for name in todo:
-            prev = table.latest(BAGS_SCHEMA, before=name)
-            table.write(merge_bags(prev, posts.where(F.col("batch") == name), name), name)
-    return table.current(BAGS_SCHEMA)
+    """Bring the bag table at ``table_dir`` up to date with all post batches."""
+    return merge_user_bags(L.post_records(L.read_lines(spark, tables_dir, L.POSTS)), table_dir)
 
 
 def upsert_user_bags_by_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_user_bags(spark, tables_dir, fresh_dir(spark, "user-bags"))
 
 
-# Reference SQL (DuckDB): the merged table equals one computation over all lines.
-
-USER_BAGS_BY_BATCH_SQL = f"""
-SELECT "user", list_sort(flatten(list(tags))) AS tags, count(*) AS n_lines,
-       min(batch) AS first_batch, max(batch) AS last_batch
-FROM {Q.post_records()} GROUP BY "user"
-"""
-
-
-PAGES_SCHEMA = "url string, line_id long, fetched_at timestamp, text string, n_fetches long"
-TWEETS_SCHEMA = "collection string, key string, text string, line_id long, n_versions long"
-
-
-def merge_batches(records: DataFrame, batch_col: str, table_dir: str, merge, schema: str) -> DataFrame:
-    """Merge ``records`` into the keyed table at ``table_dir`` one batch at a time.
-
-    Batches are taken in ascending ``batch_col`` order; each merge commits a
-    new table version named after its batch, so a rerun skips merged
-    batches and resumes after the last one.  ``merge(previous, batch)``
-    returns the new table.
-    """
-    spark = records.sparkSession
-    table = Snapshots(spark, table_dir)
-    names = sorted(r[0] for r in records.select(batch_col).distinct().collect())
-    todo = [n for n in names if not table.has(n)]
-    if todo:
-        recs = stable(records)
-        for name in todo:
-            prev = table.latest(schema, before=name)
-            table.write(merge(prev, recs.where(F.col(batch_col) == name).drop(batch_col)), name)
-    return table.current(schema)
-
-
 def arrival_day(spark: SparkSession):
     return F.date_format(utc_date("arrived_at", spark), "yyyy-MM-dd")
 
 
 def latest_page_per_url_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current page per URL, merged day by day into a page table keyed by URL."""
-    raw = L.read_lines(spark, tables_dir, L.PAGES)
-    recs = L.page_records(raw).select("url", "line_id", "fetched_at", "text", arrival_day(spark).alias("day"))
-    return merge_batches(recs, "day", fresh_dir(spark, "page-table"), FD.merge_latest_pages, PAGES_SCHEMA)
+    """Current page per URL: the latest fetch wins, then the larger line_id; merged by arrival day."""
+    pages = L.page_records(L.read_lines(spark, tables_dir, L.PAGES)).withColumn("batch", arrival_day(spark))
+    found = merge_batches(pages, fresh_dir(spark, "page-table"), ["url"], ["fetched_at", "line_id", "text"])
+    return found.select("url", "best.line_id", "best.fetched_at", "best.text", F.col("n").alias("n_fetches"))
 
 
 def upsert_tweet_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current tweet per (collection, key), merged day by day, last writer by line_id."""
-    raw = L.read_lines(spark, tables_dir, L.TWEETS)
-    recs = L.tweet_records(raw).select("collection", "key", "text", "line_id", arrival_day(spark).alias("day"))
-    return merge_batches(recs, "day", fresh_dir(spark, "tweet-table"), FD.merge_tweet_table, TWEETS_SCHEMA)
+    """Current tweet per (collection, key): the last line_id wins; merged by arrival day."""
+    tweets = L.tweet_records(L.read_lines(spark, tables_dir, L.TWEETS)).withColumn("batch", arrival_day(spark))
+    found = merge_batches(tweets, fresh_dir(spark, "tweet-table"), ["collection", "key"], ["line_id", "text"])
+    return found.select("collection", "key", "best.text", "best.line_id", F.col("n").alias("n_versions"))
+
+
+# Reference SQL (DuckDB): the merged table equals one computation over all lines.
+
+USER_BAGS_BY_BATCH_SQL = f"""
+SELECT "user", list_sort(flatten(list(tags))) AS tags, count(*) AS n_lines,
+       min(batch) AS first_batch, max(batch) AS last_batch
+FROM {Q.post_records()} GROUP BY "user"
+"""

@@ -32,7 +32,8 @@ def parse_tweets(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 def parse_tweet_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = parse_tweets(spark, tables_dir)
-    return spark.read.parquet(paths["rows"]).select(*TWEET_COLUMNS)
+    kinds = L.tweet_records(L.read_lines(spark, tables_dir, L.TWEETS)).select(*TWEET_COLUMNS).schema
+    return spark.read.schema(kinds).parquet(paths["rows"]).select(*TWEET_COLUMNS)
 
 
 def parse_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
@@ -47,7 +48,8 @@ def parse_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def parse_page_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = parse_pages(spark, tables_dir)
-    return spark.read.parquet(paths["rows"]).select(*PAGE_COLUMNS)
+    kinds = L.page_records(L.read_lines(spark, tables_dir, L.PAGES)).select(*PAGE_COLUMNS).schema
+    return spark.read.schema(kinds).parquet(paths["rows"]).select(*PAGE_COLUMNS)
 
 
 def parse_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
@@ -61,7 +63,8 @@ def parse_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 
 def parse_post_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = parse_posts(spark, tables_dir)
-    return spark.read.parquet(paths["rows"]).select(*POST_COLUMNS)
+    kinds = L.post_records(L.read_lines(spark, tables_dir, L.POSTS)).select(*POST_COLUMNS).schema
+    return spark.read.schema(kinds).parquet(paths["rows"]).select(*POST_COLUMNS)
 
 
 def malformed_line_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -111,20 +114,6 @@ def merge_latest_pages(table: DataFrame | None, batch_records: DataFrame) -> Dat
 
 
 
-def merge_tweet_table(table: DataFrame | None, batch_records: DataFrame) -> DataFrame:
-    """Upsert tweet records into a table keyed by (collection, key), last writer by line_id.
-
-    Table rows and the batch's raw records are reduced together; replaying
-    a merged batch is prevented by the batch-keyed table versions.
-    """
-    recs = batch_records.select("collection", "key", "text", "line_id", F.lit(1).cast("long").alias("n_versions"))
-    both = recs if table is None else table.select("collection", "key", "text", "line_id", "n_versions").unionByName(recs)
-    return both.groupBy("collection", "key").agg(
-        F.max(F.struct("line_id", "text")).alias("_w"), F.sum("n_versions").alias("n_versions")
-    ).select("collection", "key", "_w.text", "_w.line_id", "n_versions")
-
-
-
 # Reference SQL (DuckDB) of what the jobs above return, used by the tests.
 
 PARSED_TWEETS_SQL = f"""

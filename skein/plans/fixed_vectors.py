@@ -145,7 +145,7 @@ def cluster_top_tokens_fixed_job(spark: SparkSession, tables_dir: str) -> DataFr
 def fit_centres(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42) -> DataFrame:
     """Train k-means on ``vector`` arrays; one row per centre with size and cost."""
     pts = stable(points.select("line_id", array_to_vector("vector").alias("features")))
-    model = KM.fit(pts, k, max_iter, seed)
+    model = KM.fit(pts, k, max_iter, seed, order="line_id")
     centres = KM.centres_table(points.sparkSession, model)
     assigned = KM.assign(model, pts)
     costs = KM.costs_of(assigned, centres, k * 100)

@@ -87,7 +87,7 @@ def cluster_users(posts: DataFrame, k: int = USER_K, min_doc_freq: int = USER_MI
                   max_iter: int = USER_MAX_ITER, seed: int = 42) -> ClusteringRun:
     spark = posts.sparkSession
     feats, width, buckets = user_feature_vectors(posts, min_doc_freq)
-    model = KM.fit(feats, k, max_iter, seed, "kfeatures")
+    model = KM.fit(feats, k, max_iter, seed, "kfeatures", order="user")
     centres = KM.centres_table(spark, model)
     assigned = KM.assign(model, feats, "kfeatures")
     cost = KM.total_cost(KM.costs_of(assigned, centres, k * width, "kfeatures")).first()["wssse"]

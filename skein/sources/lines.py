@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions import text as T
-from skein.session import read_table, spread
+from skein.session import read_table
 
 TWEETS = "tweet_lines"
 POSTS = "post_lines"
@@ -32,15 +32,12 @@ POST_MIN_FIELDS = 4
 
 
 def read_lines(spark: SparkSession, tables_dir: str, name: str, group: str | None = None) -> DataFrame:
-    """Read a feed table, optionally only one collection (pushed to the scan).
-
-    A small result is spread over the session's parallelism (see ``spread``).
-    """
+    """Read a feed table, optionally only one collection (pushed to the scan)."""
     df = read_table(spark, tables_dir, name)
     if group is not None:
         gcol = "batch" if name == POSTS else "collection"
         df = df.where(F.col(gcol) == group)
-    return spread(df)
+    return df
 
 
 def present(lines: DataFrame) -> DataFrame:

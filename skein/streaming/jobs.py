@@ -68,11 +68,18 @@ COUNTS_SCHEMA = "collection string, hashtag string, n long"
 COUNT_UPDATES_SCHEMA = "collection string, hashtag string, n long, batch long"
 
 
+def read_through(batch: DataFrame) -> None:
+    """Compute a replayed batch without keeping it: Spark commits its state only for partitions that were read."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def _run_updates(stream: DataFrame, log: BatchLog, checkpoint_dir: str, name: str) -> None:
     """Run a streaming aggregation in update mode, appending each batch's changed rows to ``log``."""
 
     def handle(updated: DataFrame, batch_id: int) -> None:
-        if not log.has(batch_id):
+        if log.has(batch_id):
+            read_through(updated)
+        else:
             log.write(updated.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
     q = (
@@ -159,6 +166,7 @@ def run_hashtag_hourly_windows(spark, source, out_dir, checkpoint_dir, max_files
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed = changed.persist()
+        read_through(changed)
         is_sentinel = F.col("hour").isNull() & F.col("hashtag").isNull()
         if not windows.has(batch_id):
             windows.write(changed.where(~is_sentinel).select("hour", "hashtag", "n", F.lit(batch_id).cast("long").alias("batch")), batch_id)
@@ -283,11 +291,10 @@ def _run_first_occurrences(rows: DataFrame, keys: list[str], carry: list[str], l
         is_sentinel = is_sentinel & F.col(k).isNull()
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        if log.has(batch_id):
-            return
         prev = marks.latest("hi long", before=batch_id)
         hi_prev = prev.first()["hi"] if prev is not None else None
         changed = changed.persist()
+        read_through(changed)
         hi = changed.where(is_sentinel).select("_hi").first()
         new = changed.where(~is_sentinel)
         if hi_prev is not None:
@@ -351,7 +358,8 @@ def run_ingest_tweets(spark, source, out_dir, checkpoint_dir, max_files_per_trig
     )
     rows.awaitTermination()
     quarantine.awaitTermination()
-    return spark.read.parquet(out_dir + "/rows").select(*INGEST_COLUMNS)
+    kinds = L.tweet_records(stream).select(*INGEST_COLUMNS).schema
+    return spark.read.schema(kinds).parquet(out_dir + "/rows").select(*INGEST_COLUMNS)
 
 
 def stream_ingest_tweets_job(spark: SparkSession, tables_dir: str) -> DataFrame:

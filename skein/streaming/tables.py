@@ -41,20 +41,21 @@ class _BatchKeyed:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @staticmethod
+    def _key(batch_id: int | str) -> str:
+        return f"{batch_id:012d}" if isinstance(batch_id, int) else batch_id
+
     def _batch_path(self, batch_id: int | str) -> str:
-        key = f"{batch_id:012d}" if isinstance(batch_id, int) else str(batch_id)
-        return f"{self.root}/{_BATCH}{key}"
+        return f"{self.root}/{_BATCH}{self._key(batch_id)}"
 
-    def committed(self) -> list[tuple[int | str, str]]:
-        """(batch id, attempt path) of every committed batch, in batch order."""
+    def committed(self) -> list[tuple[str, str]]:
+        """(batch name, attempt path) of every committed batch, in order of the names; numbers are padded with zeros."""
         out = []
         for name in list_dirs(self.spark, self.root):
             if name.startswith(_BATCH):
-                raw = name[len(_BATCH):]
-                bid = int(raw) if raw.isdigit() else raw
                 att = _committed_attempt(self.spark, f"{self.root}/{name}")
                 if att:
-                    out.append((bid, att))
+                    out.append((name[len(_BATCH):], att))
         return sorted(out)
 
     def has(self, batch_id: int | str) -> bool:
@@ -75,7 +76,7 @@ class BatchLog(_BatchKeyed):
     """Append-only table: the union of every committed batch."""
 
     def read(self, schema: str, before: int | str | None = None) -> DataFrame:
-        paths = [p for b, p in self.committed() if before is None or b < before]
+        paths = [p for b, p in self.committed() if before is None or b < self._key(before)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -85,7 +86,7 @@ class Snapshots(_BatchKeyed):
     """A keyed table kept as one full version per merged batch."""
 
     def latest(self, schema: str, before: int | str | None = None) -> DataFrame | None:
-        versions = [p for b, p in self.committed() if before is None or b < before]
+        versions = [p for b, p in self.committed() if before is None or b < self._key(before)]
         if not versions:
             return None
         return self.spark.read.schema(schema).parquet(versions[-1])

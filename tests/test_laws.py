@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from compare import data_dir, spark_rows
 from skein.plans import batch_merges as BM
+from skein.plans import feeds as FD
 from skein.plans import fixed_vectors as FV
+from skein.plans import tfidf_clustering as TC
 from skein.session import read_table
 from skein.sources import lines as L
 from skein.streaming import jobs as SJ
@@ -35,6 +37,29 @@ def test_batch_merges_resume_without_repeating(spark, scratch):
     assert len(Snapshots(spark, scratch + "/bags").committed()) == versions
 
 
+def test_late_lines_and_batches_out_of_order_are_merged(spark, scratch):
+    rows = [("20260602", "a", ["#x"]), ("20260602", "b", []), ("20260601", "a", ["#y", "#x"]), ("20260602", "a", ["#z"]), ("20260603", "c", ["#x"])]
+    posts = lambda n: spark.createDataFrame(rows[:n], "batch string, user string, tags array<string>")
+    for n in (2, 3, 4, 4, 5):
+        got = {tuple(r[:1]) + (tuple(r[1]), *r[2:]) for r in BM.merge_user_bags(posts(n), scratch + "/bags").collect()}
+    assert got == {
+        ("a", ("#x", "#x", "#y", "#z"), 3, "20260601", "20260602"), ("b", (), 1, "20260602", "20260602"), ("c", ("#x",), 1, "20260603", "20260603")
+    }
+
+
+def test_number_like_collections_stay_text(spark, scratch):
+    lines = read_table(spark, data_dir(DATA), L.TWEETS).withColumn("collection", F.lit("007"))
+    lines.write.parquet(f"{scratch}/{L.TWEETS}.parquet")
+    got = FD.parse_tweet_lines_job(spark, scratch)
+    assert got.schema["collection"].dataType.simpleString() == "string" and got.first()["collection"] == "007"
+
+
+def test_clusters_do_not_depend_on_how_the_input_is_split(spark):
+    docs = L.tweet_docs(L.read_lines(spark, data_dir("sf0.01"), L.TWEETS, "harborfire")).select("line_id", "tokens")
+    runs = [TC.cluster_tfidf(docs.repartition(n)).assignments.select("line_id", "cluster") for n in (2, 7)]
+    assert spark_rows(runs[0]) == spark_rows(runs[1])
+
+
 def test_stream_assignment_equals_batch_and_survives_restart(spark, scratch):
     tables = data_dir("sf0.001")
     df = read_table(spark, tables, L.TWEETS)

@@ -101,3 +101,35 @@ def test_closed_hourly_windows_never_change(spark, scratch):
         assert final_n[(r.hour, r.hashtag)] == r.n
         assert (r.hour, r.hashtag) not in seen
         seen.add((r.hour, r.hashtag))
+
+
+@pytest.mark.parametrize("run, sql, where", [
+    (SJ.run_first_seen_hashtags, SJ.FIRST_SEEN_SQL, "marks"),
+    (SJ.run_first_seen_hashtags, SJ.FIRST_SEEN_SQL, None),
+    (SJ.run_hashtag_counts, HR.COLLECTION_HASHTAG_COUNTS_SQL, None),
+])
+def test_stop_between_a_write_and_the_commit(spark, scratch, monkeypatch, run, sql, where):
+    """A run that fails before the second table's write, or after all writes, goes on at the first restart."""
+    from skein.streaming.tables import _BatchKeyed
+
+    first, second = land(spark, "tweet_lines", scratch + "/all", 2)
+    spark.read.parquet(first).write.parquet(scratch + "/landing/f0")
+    write = _BatchKeyed.write
+
+    def stopped(self, df, batch_id, partition_by=None):
+        if where and self.root.endswith(where):
+            raise RuntimeError("stopped")
+        done = write(self, df, batch_id, partition_by)
+        if where is None and (self.root.endswith("marks") or "counts" in run.__name__):
+            raise RuntimeError("stopped")
+        return done
+
+    monkeypatch.setattr(_BatchKeyed, "write", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        run(spark, scratch + "/landing/*", scratch + "/out", scratch + "/ck", 1)
+    monkeypatch.undo()
+    run(spark, scratch + "/landing/*", scratch + "/out", scratch + "/ck", 1)
+    spark.read.parquet(second).write.parquet(scratch + "/landing/f1")
+    out = run(spark, scratch + "/landing/*", scratch + "/out", scratch + "/ck", 1)
+    got, want = spark_rows(out, 5), duck_rows(duck(data_dir(DATA)), sql, out.columns, 5)
+    assert got == want, diff(got, want)
