@@ -75,7 +75,9 @@ def fold_hashtag(tag: str | Column) -> Column:
     (leading '#' included), lower-cases the rest and puts one '#' in front.
     A tag with nothing left folds to '#'.
     """
-    core = F.lower(F.regexp_replace(col(tag), r"[^\p{L}\p{Nd}_]", ""))
+    core = F.regexp_replace(col(tag), r"[^\p{L}\p{Nd}_]", "")
+    # Their full lower case depends on the place in the word or has two characters.
+    core = F.lower(F.translate(core, "İΣ", "iσ"))
     return F.concat(F.lit("#"), core)
 
 

@@ -88,6 +88,11 @@ def test_post_user_and_tags(spark):
     assert sorted(r.line_id for r in L.post_quarantine(df).collect()) == [6, 7, 8]
 
 
+def test_fold_hashtag_uses_simple_lower_case(spark):
+    df = spark.createDataFrame([("#ΟΔΟΣ",), ("#οδοσ",), ("#İzmir",)], "t string")
+    assert [r[0] for r in df.select(T.fold_hashtag("t")).collect()] == ["#οδοσ", "#οδοσ", "#izmir"]
+
+
 def test_fold_hashtag(spark):
     df = spark.createDataFrame([("#CityPulse",), ("#citypulse",), ("#CityPulse!",), ("##",), ("#Été_1",)], "t string")
     got = [r[0] for r in df.select(T.fold_hashtag("t")).collect()]
