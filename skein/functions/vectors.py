@@ -7,8 +7,10 @@ expressions instead of Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from skein.functions.text import col
 
@@ -48,21 +50,37 @@ def to_doubles(arr: str | Column) -> Column:
 
 
 
-
 def zeros(n: int) -> Column:
     return F.array_repeat(F.lit(0.0), n)
 
 
-def sparse_vector_udf(size: int):
-    """UDF building a sparse ML vector from sorted (index, value) structs.
+def sorted_entries(pos: str, value: Column) -> Column:
+    """Aggregate (position, value) rows into one array in order of position."""
+    return F.sort_array(F.collect_list(F.struct(F.col(pos).cast("int").alias("i"), value.cast("double").alias("v"))))
+
+
+def unit_entries(entries: str | Column) -> Column:
+    """Scale the values of :func:`sorted_entries` to unit length."""
+    norm = F.sqrt(sq_norm_values(col(entries).getField("v")))
+    return F.transform(col(entries), lambda e: F.struct(e.getField("i").alias("i"), (e.getField("v") / norm).alias("v")))
 
-    Spark SQL has no expression that constructs an ML vector, so this small
-    helper runs once per assembled row (one per user, not per input line).
-    """
-    from pyspark.ml.linalg import SparseVector, VectorUDT
 
-    def build(entries):
-        entries = entries or []
-        return SparseVector(size, [int(e[0]) for e in entries], [float(e[1]) for e in entries])
+def stored_vector(entries: str | Column, size: int) -> Column:
+    """The struct that a sparse ML vector is stored as (null entries: the zero vector)."""
+    return F.struct(
+        F.lit(0).cast("tinyint").alias("type"),
+        F.lit(size).alias("size"),
+        F.coalesce(col(entries).getField("i"), F.array().cast("array<int>")).alias("indices"),
+        F.coalesce(col(entries).getField("v"), F.array().cast("array<double>")).alias("values"),
+    )
+
 
-    return F.udf(build, VectorUDT())
+def write_vectors(df: DataFrame, vectors: list[str], path: str, by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` to a new folder and read its :func:`stored_vector` columns back as ML vectors.
+
+    Spark SQL has no expression that makes an ML vector; reading one from
+    Parquet needs no Python.
+    """
+    df.write.partitionBy(*(by or [])).parquet(path)
+    kinds = StructType([StructField(f.name, VectorUDT() if f.name in vectors else f.dataType) for f in df.schema])
+    return df.sparkSession.read.schema(kinds).parquet(path)

@@ -2,24 +2,22 @@
 
 Training is ``pyspark.ml.clustering.KMeans`` (k-means|| start).  Around it:
 
-* the centres are exposed as a table ``(cluster, center)``: taken from the
-  model when k x dimension is small, otherwise read back from the saved
-  model files, so later jobs can score new rows without retraining;
+* the centres are exposed as a table ``(cluster, center)``, read from the
+  saved model, so later jobs can score new rows without retraining;
 * cluster sizes and the within-cluster sum of squared distances of the
   final centres are computed from per-cluster aggregates
-  (``sum ||x||^2 - 2 c.sum(x) + n ||c||^2``): ``Summarizer`` statistics for
-  small models, sparse (index, value) aggregates otherwise, so sparse
-  2^20-wide rows never meet a dense copy of the centres.
+  (``sum ||x||^2 - 2 c.sum(x) + n ||c||^2``): (index, value) aggregates for
+  sparse features, ``Summarizer`` statistics for dense word vectors.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions import vectors as V
+from skein.session import fresh_dir
 
 
 # Partitions of the training rows.  The start centres depend on it, so it is a parameter and not the number of cores.
@@ -54,32 +52,9 @@ def save(model: KMeansModel, path: str) -> str:
     return path
 
 
-# Largest k * dimension for which centres are read straight from the model.
-SMALL_MODEL_VALUES = 1 << 21
-
-
 def centres_table(spark: SparkSession, model: KMeansModel, path: str | None = None) -> DataFrame:
-    """The model's centres as a table (cluster, center).
-
-    With ``path`` the model is saved there (a new folder) and the centres are
-    read back from the saved files.  Without it, a small model's centres are
-    taken from the model directly; a large one is saved to a new work folder.
-    """
-    from pyspark.ml.linalg import DenseVector
-
-    if path is None:
-        n_values = model.getK() * model.numFeatures if hasattr(model, "numFeatures") else None
-        if n_values is not None and n_values <= SMALL_MODEL_VALUES:
-            from pyspark.sql.types import IntegerType, StructField, StructType
-
-            rows = [(i, DenseVector(c)) for i, c in enumerate(model.clusterCenters())]
-            schema = StructType([StructField("cluster", IntegerType()), StructField("center", VectorUDT())])
-            return spark.createDataFrame(rows, schema)
-        from skein.session import fresh_dir
-
-        path = fresh_dir(spark, "kmeans-model")
-    save(model, path)
-    return load_centres(spark, path)
+    """Save the model to ``path`` (or a new work folder) and return its centres as a table (cluster, center)."""
+    return load_centres(spark, save(model, path or fresh_dir(spark, "kmeans-model")))
 
 
 def load_centres(spark: SparkSession, path: str) -> DataFrame:
@@ -133,13 +108,9 @@ def cluster_costs(assigned: DataFrame, centres: DataFrame, features_col: str = "
     return out
 
 
-# Largest k * dimension for which per-cluster statistics are gathered as dense vectors.
-SMALL_STATS_VALUES = 1 << 22
-
-
 def summary_costs(assigned: DataFrame, centres: DataFrame, features_col: str = "features",
                   cluster_col: str = "cluster") -> DataFrame:
-    """Per-cluster n and cost from Summarizer statistics.
+    """Per-cluster n and cost of dense vectors, from Summarizer statistics.
 
     For each cluster the count, the sum of members and the per-dimension L2
     norm over members are aggregated (compiled, combined on the map side);
@@ -164,21 +135,11 @@ def summary_costs(assigned: DataFrame, centres: DataFrame, features_col: str = "
     return spark.createDataFrame(rows, f"{cluster_col} int, n long, cost double")
 
 
-def costs_of(assigned: DataFrame, centres: DataFrame, k_times_dim: int, features_col: str = "features",
-             cluster_col: str = "cluster") -> DataFrame:
-    """Per-cluster n and cost: Summarizer statistics for small models, sparse aggregates otherwise."""
-    if k_times_dim <= SMALL_STATS_VALUES:
-        return summary_costs(assigned, centres, features_col, cluster_col)
-    return cluster_costs(assigned, centres, features_col, cluster_col)
-
-
 def total_cost(costs: DataFrame, by: list[str] | None = None, name: str = "wssse") -> DataFrame:
     by = by or []
     return costs.groupBy(*by).agg(F.coalesce(F.sum("cost"), F.lit(0.0)).alias(name))
 
 
-
-
 def preview(df: DataFrame, n: int, order: list[str]) -> DataFrame:
     """At most ``n`` rows in a repeatable order (a top-n, not a sample)."""
     return df.orderBy(*order).limit(n)

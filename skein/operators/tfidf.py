@@ -14,19 +14,14 @@ from unwrapping the vectors, so both agree by construction.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, SQLTransformer, VectorSlicer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions import vectors as V
 
 NUM_FEATURES = 1 << 20
 
-# Largest bucket count whose weight table is broadcast to every task
-# (one row per bucket, about 16 bytes each).
-BROADCAST_MAX_BUCKETS = 1 << 22
-
 
 def hashing_tf(df: DataFrame, tokens_col: str = "tokens", out: str = "tf", num_features: int = NUM_FEATURES) -> DataFrame:
     """Add a sparse term-count vector column."""
@@ -67,17 +62,9 @@ def idf_table(doc_freq: DataFrame, n_docs: Column | float, min_doc_freq: int) ->
     return doc_freq.withColumn("idf", idf_formula(F.col("df"), n_docs, min_doc_freq))
 
 
-def with_weights(rows: DataFrame, weights: DataFrame, num_features: int = NUM_FEATURES, keys: list[str] | None = None) -> DataFrame:
-    """Attach idf to sparse rows.
-
-    The weight table has at most one row per bucket, so its size is bounded by
-    the bucket count and it is broadcast when that bound is small.
-    """
-    keys = keys or ["bucket"]
-    w = weights.select(*keys, "idf")
-    if num_features <= BROADCAST_MAX_BUCKETS and keys == ["bucket"]:
-        w = F.broadcast(w)
-    return rows.join(w, keys, "left").withColumn("idf", F.coalesce("idf", F.lit(0.0)))
+def with_weights(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Attach idf to sparse rows (0 for buckets that ``weights`` lacks)."""
+    return rows.join(weights.select("bucket", "idf"), "bucket", "left").withColumn("idf", F.coalesce("idf", F.lit(0.0)))
 
 
 def tfidf_pipeline(tokens_col: str = "tokens", min_doc_freq: int = 10, num_features: int = NUM_FEATURES, normalize: bool = True) -> Pipeline:
@@ -97,57 +84,62 @@ def fit_tfidf(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 1
     return model, model.transform(docs)
 
 
-# Largest number of weighted buckets for which k-means runs on a compact
-# re-indexing of them (see fit_cluster_features).
-COMPACT_MAX_BUCKETS = 1 << 14
+def bucket_weights(doc_freq: DataFrame, n_docs: Column | float, min_doc_freq: int, path: str, group: list[str] | None = None) -> DataFrame:
+    """Write the buckets of positive weight to the new folder ``path``: group..., bucket, pos, idf.
+
+    ``pos`` numbers a group's buckets from 0.  A bucket without weight carries
+    no distance, so vectors and centres need only these positions.
+    """
+    group = group or []
+    place = Window.partitionBy(*group).orderBy("bucket")
+    idf_table(doc_freq, n_docs, min_doc_freq).where(F.col("idf") > 0.0).select(
+        *group, "bucket", (F.row_number().over(place) - 1).alias("pos"), "idf"
+    ).write.parquet(path)
+    return doc_freq.sparkSession.read.parquet(path)
 
 
-def fit_cluster_features(docs: DataFrame, tokens_col: str = "tokens", min_doc_freq: int = 10,
+def vector_width(weights: DataFrame) -> int:
+    """Numbers in a vector over the weighted buckets (one when no bucket has a weight)."""
+    return weights.select(F.coalesce(F.max("pos"), F.lit(0))).first()[0] + 1
+
+
+def fit_cluster_features(docs: DataFrame, path: str, tokens_col: str = "tokens", min_doc_freq: int = 10,
                          num_features: int = NUM_FEATURES, normalize: bool = True,
-                         max_buckets: int = COMPACT_MAX_BUCKETS) -> tuple[PipelineModel, DataFrame, int, list[int] | None]:
-    """Fit TF-IDF features for k-means.
-
-    Returns (pipeline tokens -> ``kfeatures``, rows, width, buckets), where
-    ``buckets`` maps compact positions back to bucket numbers (None when the
-    full width is kept).
-
-    Document frequencies are counted as a distributed aggregate.  When at
-    most ``max_buckets`` buckets get a positive weight, the pipeline keeps
-    only those (HashingTF -> VectorSlicer -> ElementwiseProduct by their
-    weights -> Normalizer): every distance equals the full-width one, the
-    weight list sent to tasks is small, and k-means centres shrink to the
-    weighted buckets.  Otherwise it is the full-width HashingTF -> IDF ->
-    Normalizer.
+                         group: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit the weights on ``docs`` and return (rows with ``kfeatures``, weights), both written below ``path``.
+
+    With ``group``, each group of documents gets weights of its own in the
+    same few passes, and the rows are stored by group.
     """
-    n_docs = docs.count()
-    hashed = hashing_tf(docs.select(tokens_col), tokens_col, "_tf", num_features)
-    dfreq = (
-        hashed.select(F.explode(F.unwrap_udt("_tf").indices).alias("bucket"))
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("df"))
-    )
-    weighted = idf_table(dfreq, n_docs, min_doc_freq).where(F.col("idf") > 0.0)
-    top = weighted.limit(max_buckets + 1).collect()
-    stages = [HashingTF(inputCol=tokens_col, outputCol="_ktf", numFeatures=num_features)]
-    if len(top) <= max_buckets:
-        kept = sorted((int(r["bucket"]), float(r["idf"])) for r in top) or [(0, 0.0)]
-        stages += [
-            VectorSlicer(inputCol="_ktf", outputCol="_ksl", indices=[b for b, _ in kept]),
-            ElementwiseProduct(inputCol="_ksl", outputCol="_kw", scalingVec=Vectors.dense([w for _, w in kept])),
-        ]
-        width, temp, buckets = len(kept), ["_ktf", "_ksl", "_kw"], [b for b, _ in kept]
-    else:
-        buckets = None
-        stages += [IDF(inputCol="_ktf", outputCol="_kw", minDocFreq=min_doc_freq).fit(hashed.withColumnRenamed("_tf", "_ktf"))]
-        width, temp = num_features, ["_ktf", "_kw"]
-    if normalize:
-        stages.append(Normalizer(inputCol="_kw", outputCol="kfeatures", p=2.0))
-    else:
-        stages.append(SQLTransformer(statement="SELECT *, `_kw` AS `kfeatures` FROM __THIS__"))
-    drop = ", ".join(f"`{c}`" for c in temp)
-    stages.append(SQLTransformer(statement=f"SELECT * EXCEPT ({drop}) FROM __THIS__"))
-    model = PipelineModel(stages=stages)
-    return model, model.transform(docs), width, buckets
+    group = group or []
+    docs = _numbered(docs, path + "/docs")
+    sizes = docs.groupBy(*group).agg(F.count(F.lit(1)).alias("n_docs"))
+    doc_freq = document_frequency(tf_rows(docs, ["_row", *group], tokens_col, num_features), group)
+    doc_freq = doc_freq.join(sizes, group) if group else doc_freq.withColumn("n_docs", F.lit(sizes.first()[0]))
+    weights = bucket_weights(doc_freq, F.col("n_docs"), min_doc_freq, path + "/weights", group)
+    return _cluster_features(docs, weights, path + "/features", tokens_col, num_features, normalize, group), weights
+
+
+def cluster_features(docs: DataFrame, weights: DataFrame, path: str, tokens_col: str = "tokens",
+                     num_features: int = NUM_FEATURES, normalize: bool = True) -> DataFrame:
+    """Add ``kfeatures`` by weights that were fitted before."""
+    return _cluster_features(_numbered(docs, path + "/docs"), weights, path + "/features", tokens_col, num_features, normalize, [])
+
+
+def _numbered(docs: DataFrame, path: str) -> DataFrame:
+    """Store the documents with a row number, which keeps repeated rows apart."""
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered.write.parquet(path)
+    return docs.sparkSession.read.schema(numbered.schema).parquet(path)
+
+
+def _cluster_features(docs: DataFrame, weights: DataFrame, path: str, tokens_col: str, num_features: int,
+                      normalize: bool, group: list[str]) -> DataFrame:
+    weighted = tf_rows(docs, ["_row", *group], tokens_col, num_features).join(weights, [*group, "bucket"])
+    entries = weighted.groupBy("_row").agg(V.sorted_entries("pos", F.col("tf") * F.col("idf")).alias("_entries"))
+    values = V.unit_entries("_entries") if normalize else F.col("_entries")
+    rows = docs.join(entries, "_row", "left").withColumn("kfeatures", V.stored_vector(values, vector_width(weights)))
+    return V.write_vectors(rows.drop("_row", "_entries"), ["kfeatures"], path, group)
 
 
 def vector_rows(df: DataFrame, id_cols: list[str], vector_col: str, value_name: str = "value") -> DataFrame:
@@ -155,5 +147,3 @@ def vector_rows(df: DataFrame, id_cols: list[str], vector_col: str, value_name:
     return df.select(*id_cols, F.explode(V.entries(vector_col)).alias("_e")).select(
         *id_cols, F.col("_e.i").alias("bucket"), F.col("_e.v").alias(value_name)
     )
-
-

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skein.functions import vectors as V
 from skein.session import work_dir
 
 # Collections a job reads when none is named.
@@ -24,8 +25,8 @@ class ClusteringRun:
     centres: (cluster, center) as ML vectors.
     quarantine: malformed input lines, when the job reads raw lines.
     model_path: where the fitted model is saved.
-    buckets: for hashed features trained on their weighted buckets only, the
-      bucket number of each centre position (None when positions are buckets).
+    buckets: for hashed features, the weighted buckets and their positions in
+      the centres (bucket, pos, idf).
     """
 
     assignments: DataFrame
@@ -34,7 +35,7 @@ class ClusteringRun:
     centres: DataFrame
     quarantine: DataFrame | None = None
     model_path: str | None = None
-    buckets: list[int] | None = None
+    buckets: DataFrame | None = None
     extras: dict = field(default_factory=dict)
 
 
@@ -45,6 +46,7 @@ def publish(run: ClusteringRun, out_dir: str, parts=("sizes", "cost", "centres",
         if df is None:
             continue
         if name == "centres":
+            centre_norms(run).write.mode("errorifexists").parquet(f"{out_dir}/centre_norms")
             df = centre_entries(run)
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     return out_dir
@@ -58,12 +60,15 @@ def centre_entries(run: ClusteringRun) -> DataFrame:
     """
     from pyspark.ml.functions import vector_to_array
 
-    spark = run.centres.sparkSession
     rows = run.centres.select("cluster", F.posexplode(vector_to_array("center")).alias("pos", "value")).where("value != 0")
     if run.buckets is None:
         return rows
-    mapping = spark.createDataFrame(list(enumerate(run.buckets)), "pos int, bucket int")
-    return rows.join(F.broadcast(mapping), "pos").select("cluster", F.col("bucket").alias("pos"), "value")
+    return rows.join(run.buckets, "pos").select("cluster", F.col("bucket").alias("pos"), "value")
+
+
+def centre_norms(run: ClusteringRun) -> DataFrame:
+    """cluster, squared_norm: one row per centre, also for a centre at the origin, which has no entries."""
+    return run.centres.select("cluster", V.sq_norm("center").alias("squared_norm"))
 
 
 def stable(df: DataFrame) -> DataFrame:

@@ -148,7 +148,7 @@ def fit_centres(points: DataFrame, k: int, max_iter: int = 10, seed: int = 42) -
     model = KM.fit(pts, k, max_iter, seed, order="line_id")
     centres = KM.centres_table(points.sparkSession, model)
     assigned = KM.assign(model, pts)
-    costs = KM.costs_of(assigned, centres, k * 100)
+    costs = KM.summary_costs(assigned, centres)
     return centres.join(costs, "cluster", "left").select(
         "cluster",
         vector_to_array("center").alias("center"),

@@ -18,7 +18,7 @@ from skein.functions import vectors as V
 from skein.operators import hashtags as H
 from skein.operators import kmeans as KM
 from skein.operators import tfidf as TF
-from skein.plans.common import ClusteringRun, one_row, publish, reused, stable
+from skein.plans.common import ClusteringRun, one_row, publish, reused
 from skein.session import fresh_dir
 from skein.plans.tfidf_reports import user_bucket_counts
 from skein.sources import lines as L
@@ -30,74 +30,56 @@ PRESET_K = 4
 PRESET_MIN_DOC_FREQ = 5000
 
 
-def user_feature_vectors(posts: DataFrame, min_doc_freq: int, num_features: int = TF.NUM_FEATURES,
-                         max_buckets: int = TF.COMPACT_MAX_BUCKETS) -> tuple[DataFrame, int, list[int] | None]:
-    """Per user (checkpointed): n_tags, kfeatures (TF-IDF), ktf (raw counts) on the weighted buckets, rest2.
+def user_feature_vectors(posts: DataFrame, min_doc_freq: int, path: str,
+                         num_features: int = TF.NUM_FEATURES) -> tuple[DataFrame, DataFrame]:
+    """Per user: n_tags, kfeatures (TF-IDF), ktf (raw counts) on the weighted buckets, rest2; and the weights.
 
     ``rest2`` is the squared norm of the user's counts in unweighted buckets,
-    which the raw-count cost needs but clustering does not.  When at most
-    ``max_buckets`` buckets carry a weight, vectors are re-indexed onto those
-    buckets (width m); otherwise they keep all buckets.  Returns (rows, width,
-    buckets), ``buckets`` mapping compact positions to bucket numbers (None
-    at full width).
+    which the raw-count cost needs but clustering does not.  Both tables are
+    written below the new folder ``path``.
     """
-    spark = posts.sparkSession
     posts = reused(posts.select("user", "tags"))
     rows = reused(user_bucket_counts(posts, num_features))
     users = posts.groupBy("user").agg(F.sum(F.size("tags")).cast("long").alias("n_tags"))
-    n_users = users.count()
-    weights = TF.idf_table(TF.document_frequency(rows), n_users, min_doc_freq).where(F.col("idf") > 0.0)
-    top = weights.limit(max_buckets + 1).collect()
-    if len(top) <= max_buckets:
-        kept = sorted((int(r["bucket"]), float(r["idf"])) for r in top)
-        mapping = spark.createDataFrame([(b, j, w) for j, (b, w) in enumerate(kept)], "bucket int, j int, idf double")
-        width = max(len(kept), 1)
-        buckets = [b for b, _ in kept] or [0]
-    else:
-        buckets = None
-        mapping = weights.select("bucket", F.col("bucket").alias("j"), "idf")
-        width = num_features
-    if width <= TF.BROADCAST_MAX_BUCKETS:
-        mapping = F.broadcast(mapping)
-    weighted = rows.join(mapping, "bucket")
-    per_user = weighted.groupBy("user").agg(
-        F.sort_array(F.collect_list(F.struct("j", (F.col("tf") * F.col("idf")).alias("v")))).alias("_w"),
-        F.sort_array(F.collect_list(F.struct("j", F.col("tf").cast("double").alias("v")))).alias("_r"),
-        F.sum(F.col("tf") * F.col("tf")).alias("_kept2"),
+    weights = TF.bucket_weights(TF.document_frequency(rows), users.count(), min_doc_freq, path + "/weights")
+    per_user = rows.join(weights, "bucket", "left").groupBy("user").agg(
+        V.sorted_entries("pos", F.col("tf") * F.col("idf")).alias("_all_weighted"),
+        V.sorted_entries("pos", F.col("tf")).alias("_all_counts"),
+        F.sum(F.when(F.col("pos").isNull(), F.col("tf") * F.col("tf")).otherwise(0)).cast("double").alias("rest2"),
     )
-    all2 = rows.groupBy("user").agg(F.sum(F.col("tf") * F.col("tf")).alias("_all2"))
-    build = V.sparse_vector_udf(width)
-    out = stable(
-        users.join(per_user, "user", "left")
-        .join(all2, "user", "left")
-        .select(
+    width = TF.vector_width(weights)
+    kept = {name: F.filter(name, lambda e: e.getField("i").isNotNull()) for name in ("_all_weighted", "_all_counts")}
+    out = V.write_vectors(
+        users.join(per_user, "user", "left").select(
             "user",
             "n_tags",
-            build("_w").alias("kfeatures"),
-            build("_r").alias("ktf"),
-            (F.coalesce("_all2", F.lit(0)) - F.coalesce("_kept2", F.lit(0))).cast("double").alias("rest2"),
-        )
+            V.stored_vector(kept["_all_weighted"], width).alias("kfeatures"),
+            V.stored_vector(kept["_all_counts"], width).alias("ktf"),
+            F.coalesce("rest2", F.lit(0.0)).alias("rest2"),
+        ),
+        ["kfeatures", "ktf"],
+        path + "/features",
     )
     rows.unpersist()
     posts.unpersist()
-    return out, width, buckets
+    return out, weights
 
 
 def cluster_users(posts: DataFrame, k: int = USER_K, min_doc_freq: int = USER_MIN_DOC_FREQ,
                   max_iter: int = USER_MAX_ITER, seed: int = 42) -> ClusteringRun:
     spark = posts.sparkSession
-    feats, width, buckets = user_feature_vectors(posts, min_doc_freq)
+    feats, weights = user_feature_vectors(posts, min_doc_freq, fresh_dir(spark, "user-features"))
     model = KM.fit(feats, k, max_iter, seed, "kfeatures", order="user")
     centres = KM.centres_table(spark, model)
     assigned = KM.assign(model, feats, "kfeatures")
-    cost = KM.total_cost(KM.costs_of(assigned, centres, k * width, "kfeatures")).first()["wssse"]
+    cost = KM.total_cost(KM.cluster_costs(assigned, centres, "kfeatures")).first()["wssse"]
     raw = KM.assign(model, feats, "ktf", "raw_cluster")
-    raw_kept = KM.total_cost(KM.costs_of(raw, centres, k * width, "ktf", "raw_cluster")).first()["wssse"]
+    raw_kept = KM.total_cost(KM.cluster_costs(raw, centres, "ktf", "raw_cluster")).first()["wssse"]
     rest = feats.select(F.coalesce(F.sum("rest2"), F.lit(0.0))).first()[0]
     costs = one_row(spark, wssse=float(cost), wssse_raw_tf=float(raw_kept + rest))
     return ClusteringRun(
-        assignments=assigned, sizes=KM.sizes(assigned), cost=costs, centres=centres, buckets=buckets,
-        extras={"kmeans": model, "width": width},
+        assignments=assigned, sizes=KM.sizes(assigned), cost=costs, centres=centres, buckets=weights,
+        extras={"kmeans": model},
     )
 
 

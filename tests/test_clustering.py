@@ -10,7 +10,7 @@ from skein.operators import word2vec as W
 from skein.plans import tfidf_clustering as TC
 from skein.plans import user_clustering as UC
 from skein.plans import word2vec_clustering as WC
-from skein.plans.common import DEFAULT_TWEET_COLLECTION
+from skein.plans.common import DEFAULT_TWEET_COLLECTION, centre_norms
 from skein.sources import lines as L
 from skein.sources import sinks as S
 
@@ -52,7 +52,8 @@ def test_published_centres_are_in_bucket_space(spark, scratch):
     run = TC.cluster_tfidf(docs, min_doc_freq=2)
     long = {(r.cluster, r.pos): r.value for r in centre_entries(run).collect()}
     cents = {r.cluster: r.c for r in run.centres.select("cluster", vector_to_array("center").alias("c")).collect()}
-    want = {(c, run.buckets[i]): v for c, vec in cents.items() for i, v in enumerate(vec) if v != 0}
+    bucket = {r.pos: r.bucket for r in run.buckets.collect()}
+    want = {(c, bucket[i]): v for c, vec in cents.items() for i, v in enumerate(vec) if v != 0}
     assert long == want
     tf = {r.bucket for r in TC.TF.tf_rows(docs, ["line_id"]).collect()}
     assert {b for _, b in long} <= tf
@@ -77,20 +78,19 @@ def test_k_sweep_and_best_seed(spark):
     assert w <= min(r.wssse for r in costs.collect()) + 1e-12
 
 
-def test_frozen_model_scores_later_rows_only(spark):
+def test_frozen_model_scores_later_rows_only(spark, scratch):
     raw = L.read_lines(spark, data_dir(DATA), L.TWEETS, DEFAULT_TWEET_COLLECTION)
     docs = L.tweet_docs(raw).select("line_id", "key", "tokens", "arrived_at")
     scored, path = TC.train_then_score(docs)
     later = docs.where(F.col("arrived_at") >= F.lit(TC.TRAIN_CUTOFF))
     assert {r.line_id for r in scored.collect()} == {r.line_id for r in later.collect()}
-    from pyspark.ml import PipelineModel
     from pyspark.ml.clustering import KMeansModel
 
-    weights = PipelineModel.load(path + "/weights")
+    weights = spark.read.parquet(path + "/weights")
     km = KMeansModel.load(path + "/centres")
     from skein.operators import kmeans as KM
 
-    fewer = KM.assign(km, weights.transform(later.limit(10)), "kfeatures")
+    fewer = KM.assign(km, TC.TF.cluster_features(later.limit(10), weights, scratch + "/later"), "kfeatures")
     a = {(r.line_id, r.cluster) for r in fewer.collect()}
     b = {(r.line_id, r.cluster) for r in scored.collect()}
     assert a <= b
@@ -154,3 +154,4 @@ def test_preset_with_few_users_gives_one_centre(spark):
     posts = L.post_records(L.read_lines(spark, data_dir(DATA), L.POSTS))
     run = UC.cluster_users(posts, k=4, min_doc_freq=5000)
     assert {r.cluster for r in run.assignments.select("cluster").distinct().collect()} == {0}
+    assert [tuple(r) for r in centre_norms(run).collect()] == [(0, 0.0)], "a centre at the origin is reported too"

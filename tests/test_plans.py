@@ -32,9 +32,9 @@ def test_parsers_and_reports_have_no_python(spark):
         assert "EvalPython" not in p, p
 
 
-def test_text_features_have_no_python(spark):
+def test_text_features_have_no_python(spark, scratch):
     raw = L.read_lines(spark, data_dir("sf0.001"), L.TWEETS, DEFAULT_TWEET_COLLECTION)
-    _, feats, _, _ = TF.fit_cluster_features(L.tweet_docs(raw).select("line_id", "tokens"))
+    feats, _ = TF.fit_cluster_features(L.tweet_docs(raw).select("line_id", "tokens"), scratch + "/features")
     assert "EvalPython" not in plan(feats)
 
 

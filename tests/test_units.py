@@ -116,15 +116,16 @@ def test_tfidf_and_l2_example(spark):
     assert not [k for k in unit if k[0] == 4]
 
 
-def test_compact_features_keep_distances(spark):
+def test_compact_features_keep_distances(spark, scratch):
     from pyspark.ml.functions import vector_to_array
 
     docs = spark.createDataFrame(
         [(i, ["a", "b", "c"][: 1 + i % 3] + ["z%d" % (i % 4)]) for i in range(12)], "line_id long, tokens array<string>"
     )
     _, full = TF.fit_tfidf(docs, "tokens", 2)
-    _, compact, width, buckets = TF.fit_cluster_features(docs, "tokens", 2)
-    assert width < TF.NUM_FEATURES and len(buckets) == width and buckets == sorted(buckets)
+    compact, weights = TF.fit_cluster_features(docs, scratch + "/features", min_doc_freq=2)
+    buckets = [r.bucket for r in weights.orderBy("pos").collect()]
+    assert len(buckets) == TF.vector_width(weights) < TF.NUM_FEATURES and buckets == sorted(buckets)
     a = {r.line_id: np.array(r.x) for r in full.select("line_id", vector_to_array("features").alias("x")).collect()}
     b = {r.line_id: np.array(r.x) for r in compact.select("line_id", vector_to_array("kfeatures").alias("x")).collect()}
     for i in a:
