@@ -15,6 +15,9 @@ summed with ``Summarizer``, which combines partial sums on the map side.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Normalizer
@@ -27,8 +30,8 @@ from skein.functions import vectors as V
 
 # Word tables up to this many numbers (words x dimension) are broadcast.
 BROADCAST_MAX_VALUES = 10_000_000
-# Centre tables up to this many numbers are inlined into the plan.
-INLINE_MAX_VALUES = 1_000_000
+# Words per block when words are compared with each other.
+BLOCK_WORDS = 4096
 
 
 def table_shape(words: DataFrame, col: str = "vector") -> tuple[int, int]:
@@ -44,16 +47,6 @@ def vector_dim(words: DataFrame, col: str = "vector") -> int:
     return table_shape(words, col)[1]
 
 
-def sized(words: DataFrame, shape: tuple[int, int], max_values: int = BROADCAST_MAX_VALUES) -> DataFrame:
-    """Broadcast the word table when words x dim is within ``max_values``.
-
-    Beyond that the join is shuffled on the word, and adaptive execution
-    splits the partitions of very frequent words.
-    """
-    n, dim = shape
-    return F.broadcast(words) if n * dim <= max_values else words
-
-
 def token_rows(docs: DataFrame, id_cols: list[str]) -> DataFrame:
     """One row per token occurrence: id_cols, pos, token."""
     return docs.select(*id_cols, F.posexplode("tokens").alias("pos", "token"))
@@ -61,9 +54,8 @@ def token_rows(docs: DataFrame, id_cols: list[str]) -> DataFrame:
 
 def token_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> DataFrame:
     """id_cols, pos, token, known, vector (doubles; zeros for unknown words)."""
-    shape = table_shape(words)
-    dim = shape[1]
-    w = sized(words.select(F.col("word").alias("token"), V.to_doubles("vector").alias("_v")), shape)
+    dim = vector_dim(words)
+    w = words.select(F.col("word").alias("token"), V.to_doubles("vector").alias("_v"))
     return (
         token_rows(docs, id_cols)
         .join(w, "token", "left")
@@ -115,60 +107,76 @@ def _pool_udf(bc, unit: bool):
     return pool
 
 
-def summed_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str], unit: bool = False) -> DataFrame:
-    """Per document with at least one token: its columns (tokens included), n_tokens, n_known and
-    ``sum`` ARRAY<DOUBLE> (or ``vector``, the unit-length sum, when ``unit``).
+def pooler(words: DataFrame, unit: bool = False, max_values: int = BROADCAST_MAX_VALUES) -> Callable[[DataFrame], DataFrame]:
+    """Read the word table once and return a function that pools documents with it.
 
-    Unknown words add zeros, so a document whose tokens are all unknown gets a
-    zero sum.  Documents without tokens give no row.
+    Per document with at least one token it gives its columns (tokens
+    included), n_tokens, n_known and ``sum`` ARRAY<DOUBLE> (or ``vector``, the
+    unit-length sum, when ``unit``).  Unknown words add zeros, so a document
+    whose tokens are all unknown gets a zero sum.  Documents without tokens
+    give no row.  Word tables of more than ``max_values`` numbers are joined
+    instead of broadcast, with the same result.
     """
     shape = table_shape(words)
-    carried = [c for c in docs.columns if c != "tokens"]
-    bc = word_matrix(words, shape)
-    kept = docs.where(F.size("tokens") > 0)
-    if bc is not None:
-        out = kept.select(*carried, "tokens", _pool_udf(bc, unit)("tokens").alias("_p"))
-        name = "vector" if unit else "sum"
-        return out.select(*carried, "tokens", F.col("_p.n_tokens").alias("n_tokens"), F.col("_p.n_known").alias("n_known"),
-                          F.col("_p.vector").alias(name))
-    dim = shape[1]
-    w = words.select(F.col("word").alias("token"), array_to_vector(V.to_doubles("vector")).alias("_v"))
-    zero = array_to_vector(V.zeros(dim))
-    agg = (
-        token_rows(kept.select(*carried, "tokens"), carried)
-        .join(w, "token", "left")
-        .groupBy(*carried)
-        .agg(
-            Summarizer.sum(F.when(F.col("_v").isNull(), zero).otherwise(F.col("_v"))).alias("_sum"),
-            F.count("_v").cast("int").alias("n_known"),
-            F.count(F.lit(1)).cast("int").alias("n_tokens"),
+    bc = word_matrix(words, shape, max_values)
+    name = "vector" if unit else "sum"
+
+    def in_place(docs: DataFrame) -> DataFrame:
+        out = docs.where(F.size("tokens") > 0).withColumn("_p", _pool_udf(bc, unit)("tokens"))
+        return out.select(*docs.columns, "_p.n_tokens", "_p.n_known", F.col("_p.vector").alias(name))
+
+    def joined(docs: DataFrame) -> DataFrame:
+        kept = docs.where(F.size("tokens") > 0).withColumn("_row", F.monotonically_increasing_id())
+        vectors = words.select(F.col("word").alias("token"), array_to_vector(V.to_doubles("vector")).alias("_v"))
+        sums = token_rows(kept, ["_row"]).join(vectors, "token").groupBy("_row").agg(
+            Summarizer.sum(F.col("_v")).alias("_sum"), F.count(F.lit(1)).cast("int").alias("_known")
+        )
+        if unit:
+            sums = Normalizer(inputCol="_sum", outputCol="_unit", p=2.0).transform(sums).drop("_sum").withColumnRenamed("_unit", "_sum")
+        return kept.join(sums.withColumn("_sum", vector_to_array("_sum")), "_row", "left").select(
+            *docs.columns,
+            F.size("tokens").alias("n_tokens"),
+            F.coalesce("_known", F.lit(0)).alias("n_known"),
+            F.coalesce("_sum", V.zeros(shape[1])).alias(name),
         )
-    )
-    agg = agg.join(kept.select(*carried, "tokens"), carried)
-    if unit:
-        agg = Normalizer(inputCol="_sum", outputCol="_unit", p=2.0).transform(agg).withColumn("vector", vector_to_array("_unit"))
-        return agg.drop("_sum", "_unit")
-    return agg.withColumn("sum", vector_to_array("_sum")).drop("_sum")
 
+    return joined if bc is None else in_place
 
-def pooled_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> DataFrame:
-    """Unit-length pooled document vectors (zero stays zero) in column ``vector``."""
-    return summed_vectors(docs, words, id_cols, unit=True)
+
+def summed_vectors(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """Sums of the documents' word vectors in column ``sum``, see :func:`pooler`."""
+    return pooler(words)(docs)
 
 
+def pooled_vectors(docs: DataFrame, words: DataFrame) -> DataFrame:
+    """Unit-length pooled document vectors (zero stays zero) in column ``vector``."""
+    return pooler(words, unit=True)(docs)
 
 
-def centre_matrix(centres: DataFrame, max_values: int = INLINE_MAX_VALUES):
-    """(cluster numbers, float64 matrix) of a checked-small centre table, sorted by cluster."""
-    rows = centres.select("cluster", V.to_doubles("center").alias("center")).limit(max_values + 1).collect()
+def centre_matrix(centres: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(cluster numbers, float64 matrix), sorted by cluster; the table has one row per cluster of a model."""
+    rows = sorted(centres.select("cluster", V.to_doubles("center").alias("center")).collect(), key=lambda r: r["cluster"])
     if not rows:
         raise ValueError("no centres")
-    if sum(len(r["center"]) for r in rows) > max_values:
-        raise ValueError("centre table too large to broadcast")
-    rows = sorted(rows, key=lambda r: r["cluster"])
     return np.array([r["cluster"] for r in rows], dtype=np.int32), np.array([r["center"] for r in rows], dtype=np.float64)
 
 
+def nearest_centres(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Position and squared distance of each row's nearest centre; ties go to the first.
+
+    Matrix products find the candidates; their distances are then computed
+    exactly, so that rounding decides no tie.
+    """
+    norms, best, dist2 = (centres * centres).sum(axis=1), [], []
+    for row in x:
+        rough = norms - 2.0 * (centres @ row)
+        near = np.flatnonzero(rough <= rough.min() + 1e-9 * (1.0 + row @ row + norms.max()))
+        exact = ((centres[near] - row) ** 2).sum(axis=1)
+        best.append(near[exact.argmin()])
+        dist2.append(exact.min())
+    return np.array(best, dtype=np.int64), np.array(dist2)
+
+
 def nearest_udf(spark, centres: DataFrame):
     """Pandas UDF: (cluster, dist2) of the nearest fixed centre; ties go to the lowest cluster."""
     bc = spark.sparkContext.broadcast(centre_matrix(centres))
@@ -176,72 +184,58 @@ def nearest_udf(spark, centres: DataFrame):
     @F.pandas_udf("struct<cluster: int, dist2: double>")
     def nearest(vectors: pd.Series) -> pd.DataFrame:
         ids, cent = bc.value
-        if len(vectors) == 0:
-            return pd.DataFrame({"cluster": pd.Series([], dtype="int32"), "dist2": pd.Series([], dtype="float64")})
-        x = np.stack([np.asarray(v, dtype=np.float64) for v in vectors])
-        d2 = ((x[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2)
-        best = d2.argmin(axis=1)
-        return pd.DataFrame({"cluster": ids[best], "dist2": d2[np.arange(len(x)), best]})
+        best, dist2 = nearest_centres(np.array([*vectors], dtype=np.float64), cent)
+        return pd.DataFrame({"cluster": ids[best], "dist2": dist2})
 
     return nearest
 
 
 def assign_fixed(vectors: DataFrame, centres: DataFrame, vector_col: str = "vector") -> DataFrame:
-    """Add cluster and dist2 for every row, against a fixed (size-checked, broadcast) centre table."""
+    """Add cluster and dist2 for every row, against a fixed centre table."""
     nearest = nearest_udf(vectors.sparkSession, centres)
     return vectors.withColumn("_best", nearest(vector_col)).select("*", "_best.cluster", "_best.dist2").drop("_best")
 
 
-def most_similar(words: DataFrame, k: int = 5, block_rows: int = 2048, max_values: int = BROADCAST_MAX_VALUES) -> DataFrame:
-    """For every word, its k nearest other words by cosine similarity.
+def unit_rows(vectors: pd.Series) -> np.ndarray:
+    """The vectors as rows of unit length (zero stays zero)."""
+    rows = np.array([*vectors], dtype=np.float64)
+    norms = np.linalg.norm(rows, axis=1, keepdims=True)
+    return np.divide(rows, norms, out=np.zeros_like(rows), where=norms > 0)
 
-    The word table is partitioned into blocks of query words; each task
-    scores its block against the whole (size-checked, broadcast) word matrix
-    with NumPy and keeps the k best per word, so no pair table is formed.
-    Ties are ordered by the other word in code-point order.
-    """
-    spark = words.sparkSession
-    dim = vector_dim(words)
-    rows = words.select("word", V.to_doubles("vector").alias("vector")).limit(max_values // max(dim, 1) + 1).collect()
-    if len(rows) * dim > max_values:
-        raise ValueError("word table too large to score in one broadcast")
-    vocab = [r["word"] for r in rows]
-    mat = np.array([r["vector"] for r in rows], dtype=np.float64)
-    norms = np.linalg.norm(mat, axis=1)
-    unit = np.divide(mat, norms[:, None], out=np.zeros_like(mat), where=norms[:, None] > 0)
-    order = np.array(sorted(range(len(vocab)), key=lambda i: vocab[i].encode("utf-8")))
-    rank_of = np.empty(len(vocab), dtype=np.int64)
-    rank_of[order] = np.arange(len(vocab))
-    bc = spark.sparkContext.broadcast((vocab, unit, rank_of))
-    n_parts = max(1, (len(vocab) + block_rows - 1) // block_rows)
-
-    def score(batches):
-        vocab_, unit_, rank_ = bc.value
-        index = {w: i for i, w in enumerate(vocab_)}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            qi = np.array([index[w] for w in pdf["word"]])
-            sims = unit_[qi] @ unit_.T
-            sims[np.arange(len(qi)), qi] = -np.inf
-            out_w, out_r, out_o, out_c = [], [], [], []
-            kk = min(k, len(vocab_) - 1)
-            for row, i in enumerate(qi):
-                s = sims[row]
-                if kk <= 0:
-                    continue
-                thresh = np.partition(s, -kk)[-kk]
-                cand = np.flatnonzero(s >= thresh)
-                cand = cand[np.lexsort((rank_[cand], -s[cand]))][:kk]
-                for r, j in enumerate(cand, start=1):
-                    out_w.append(vocab_[i]); out_r.append(r); out_o.append(vocab_[j]); out_c.append(float(s[j]))
-            yield pd.DataFrame({"word": out_w, "rank": out_r, "other": out_o, "cosine": out_c})
 
-    return (
-        words.select("word")
-        .repartition(n_parts, "word")
-        .mapInPandas(score, "word string, rank int, other string, cosine double")
+def most_similar(words: DataFrame, k: int = 5, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """For every word, its k nearest other words by cosine similarity: word, rank, other, cosine.
+
+    Words are dealt to blocks of about ``block_words``.  Each task compares
+    two blocks and keeps the k best per word; the best of all blocks are then
+    ranked.  No task or broadcast holds the whole vocabulary.  Ties are
+    ordered by the other word in code-point order.
+    """
+    rows = words.select("word", V.to_doubles("vector").alias("vector"))
+    blocks = max(1, math.ceil(rows.count() / block_words))
+    own = F.pmod(F.xxhash64("word"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    def best(asked: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(asked) and len(others):
+            others = others.sort_values("word")
+            names, x, y = others["word"].to_numpy(), unit_rows(asked["vector"]), unit_rows(others["vector"])
+            for word, row, rough in zip(asked["word"], x, x @ y.T):
+                rough[names == word] = -np.inf
+                least = np.partition(rough, -min(k, len(names)))[-min(k, len(names))]
+                near = np.flatnonzero((rough >= least - 1e-12) & np.isfinite(rough))
+                cosine = (y[near] * row).sum(axis=1)
+                found += [(word, names[near[i]], cosine[i]) for i in np.lexsort((near, -cosine))[:k]]
+        return pd.DataFrame(found, columns=["word", "other", "cosine"])
+
+    pairs = (
+        rows.select("*", own.alias("a"), every.alias("b")).groupBy("a", "b")
+        .cogroup(rows.select("*", every.alias("a"), own.alias("b")).groupBy("a", "b"))
+        .applyInPandas(best, "word string, other string, cosine double")
     )
+    order = Window.partitionBy("word").orderBy(F.desc("cosine"), F.asc("other"))
+    return pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("word", "rank", "other", "cosine")
 
 
 def top_tokens_per_cluster(assigned_docs: DataFrame, k: int = 10) -> DataFrame:

@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def token_document_counts(docs: DataFrame, group: list[str]) -> DataFrame:
     """Per (group..., token): occurrences n and documents n_docs.
 
-    Counted in two aggregations (per document, then per token) rather than
-    with a distinct count, so a frequent token is combined on the map side.
+    Each document adds its tokens once for ``n`` and its distinct tokens once
+    for ``n_docs``, so one aggregation, combined on the map side, gives both.
     """
-    per_doc = (
-        docs.select(*group, "line_id", F.explode("tokens").alias("token"))
-        .groupBy(*group, "line_id", "token")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
-    return per_doc.groupBy(*group, "token").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_docs"))
+    def marked(tokens: Column, use: int, docs: int) -> Column:
+        return F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(use).alias("use"), F.lit(docs).alias("doc")))
+
+    both = F.concat(marked(F.col("tokens"), 1, 0), marked(F.array_distinct("tokens"), 0, 1))
+    return docs.select(*group, F.inline(both)).groupBy(*group, "token").agg(F.sum("use").alias("n"), F.sum("doc").alias("n_docs"))
 
 
 def key_duplicates(records: DataFrame) -> DataFrame:

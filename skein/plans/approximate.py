@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions import text as T
@@ -21,6 +21,10 @@ from skein.plans.common import DEFAULT_TWEET_COLLECTION
 from skein.sources import lines as L
 
 DISTINCT_RSD = 0.01
+# Log2 of the registers of one hashtag's user sketch, which starts small and grows only for widely used tags.
+USERS_LOG_SIZE = 14
+# Tags that the sketch of top hashtags tracks; a count is off by less than 0.03 % of all uses.
+TOP_TRACKED = 10000
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10000
 CMS_DEPTH = 5
@@ -36,22 +40,22 @@ def approx_distinct_hashtags_job(spark: SparkSession, tables_dir: str) -> DataFr
 def approx_users_per_hashtag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     posts = L.post_records(L.read_lines(spark, tables_dir, L.POSTS))
     return H.tag_rows(posts, ["user"]).groupBy("hashtag").agg(
-        F.approx_count_distinct("user", DISTINCT_RSD).alias("n_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user", USERS_LOG_SIZE)).alias("n_users")
     )
 
 
-def top_hashtags(tags: DataFrame, k: int = 20) -> DataFrame:
-    """The k most used tags with their counts, ranked 1..k (ties by tag).
+def top_hashtags(tags: DataFrame, k: int = 20, tracked: int = TOP_TRACKED) -> DataFrame:
+    """The k most used tags with estimated counts, ranked 1..k (ties by tag).
 
-    Counting is a hash aggregation with map-side combining, so each task
-    holds one counter per distinct tag it sees and spills beyond memory; the
-    final top-k keeps only k rows per task.
+    One pass with a frequent-items sketch: each task remembers at most about
+    ``tracked`` tags, whatever the number of tags.
     """
-    counts = H.tag_counts(tags, [])
-    top = counts.orderBy(F.desc("n"), F.asc("hashtag")).limit(k)
-    # ``top`` holds at most k rows, so ranking it in one partition is cheap.
-    return top.select(
-        "hashtag", "n", F.row_number().over(Window.orderBy(F.desc("n"), F.asc("hashtag"))).alias("rank")
+    sketch = tags.select(F.explode("tags").alias("tag")).agg(F.expr(f"approx_top_k(tag, {k}, {tracked})").alias("top"))
+    ranked = F.array_sort(
+        F.transform("top", lambda t: F.struct((-t.getField("count")).alias("less"), t.getField("item").alias("hashtag")))
+    )
+    return sketch.select(F.posexplode(ranked).alias("at", "t")).select(
+        "t.hashtag", (-F.col("t.less")).alias("n"), (F.col("at") + 1).alias("rank")
     )
 
 

@@ -45,25 +45,25 @@ def kept_pages(spark: SparkSession, tables_dir: str, collection: str | None) ->
 
 def token_vectors_fixed_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_TWEET_COLLECTION) -> DataFrame:
     docs = kept_tweets(spark, tables_dir, collection).select("line_id", "tokens")
-    return E.token_vectors(docs, word_table(spark, tables_dir), ["line_id"])
+    return E.token_vectors(docs, word_table(spark, tables_dir))
 
 
 def summed_tweet_vectors_fixed_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_TWEET_COLLECTION) -> DataFrame:
     """Summed token vectors divided by the vector dimension (not the token count)."""
     docs = kept_tweets(spark, tables_dir, collection).select("line_id", "key", "tokens")
-    s = E.summed_vectors(docs, word_table(spark, tables_dir), ["line_id"])
+    s = E.summed_vectors(docs, word_table(spark, tables_dir))
     dim = F.size("sum")
     return s.select("line_id", "key", "n_tokens", "n_known", F.transform("sum", lambda x: x / dim).alias("scaled"))
 
 
 def pooled_tweets(spark: SparkSession, tables_dir: str, collection: str | None) -> DataFrame:
     docs = kept_tweets(spark, tables_dir, collection)
-    return E.pooled_vectors(docs, word_table(spark, tables_dir), ["line_id"])
+    return E.pooled_vectors(docs, word_table(spark, tables_dir))
 
 
 def pooled_pages(spark: SparkSession, tables_dir: str, collection: str | None) -> DataFrame:
     docs = kept_pages(spark, tables_dir, collection)
-    return E.pooled_vectors(docs, word_table(spark, tables_dir), ["line_id"])
+    return E.pooled_vectors(docs, word_table(spark, tables_dir))
 
 
 def pooled_tweet_vectors_fixed_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_TWEET_COLLECTION) -> DataFrame:

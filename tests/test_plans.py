@@ -41,3 +41,8 @@ def test_text_features_have_no_python(spark, scratch):
 def test_top_k_is_limited_before_the_shuffle(spark):
     p = plan(HR.top_hashtags_per_user_job(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_token_counts_shuffle_once(spark):
+    p = plan(FD.token_document_counts_job(spark, data_dir("sf0.001")))
+    assert p.count("Exchange hashpartitioning") == 1

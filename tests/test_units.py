@@ -138,12 +138,43 @@ def test_pooling_example(spark):
     docs = spark.createDataFrame(
         [(1, ["a", "a", "a", "b", "b", "zz"]), (2, ["zz"])], "line_id long, tokens array<string>"
     )
-    sums = {r.line_id: (r.sum, r.n_known, r.n_tokens) for r in E.summed_vectors(docs, words, ["line_id"]).collect()}
+    sums = {r.line_id: (r.sum, r.n_known, r.n_tokens) for r in E.summed_vectors(docs, words).collect()}
     assert sums == {1: ([3.0, 4.0], 5, 6), 2: ([0.0, 0.0], 0, 1)}
-    unit = {r.line_id: r.vector for r in E.pooled_vectors(docs, words, ["line_id"]).collect()}
+    unit = {r.line_id: r.vector for r in E.pooled_vectors(docs, words).collect()}
     assert unit[1] == pytest.approx([0.6, 0.8]) and unit[2] == [0.0, 0.0]
 
 
+def test_joined_word_table_pools_like_the_broadcast_one(spark):
+    words = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 2.0])], "word string, vector array<float>")
+    docs = spark.createDataFrame(
+        [(1, None, ["a", "a", "b", "zz"]), (1, None, ["a", "a", "b", "zz"]), (2, "k", ["zz"]), (3, "k", [])],
+        "line_id long, key string, tokens array<string>",
+    )
+    for unit in (False, True):
+        small, large = (sorted(map(str, E.pooler(words, unit, limit)(docs).collect())) for limit in (100, 0))
+        assert small == large and len(small) == 3
+
+
+def test_nearest_among_a_thousand_centres(spark):
+    rng = np.random.default_rng(5)
+    x, centres = rng.normal(size=(300, 100)), rng.normal(size=(1000, 100))
+    centres[700] = centres[3]
+    x[0] = centres[3]
+    want = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    best, dist2 = E.nearest_centres(x, centres)
+    assert best.tolist() == want.argmin(axis=1).tolist() and best[0] == 3
+    assert dist2 == pytest.approx(want.min(axis=1))
+
+
+def test_similar_words_do_not_depend_on_the_blocks(spark):
+    rng = np.random.default_rng(6)
+    rows = [(f"w{i:02d}", rng.normal(size=4).tolist()) for i in range(40)] + [("zero", [0.0] * 4), ("twin", [1.0] * 4), ("twin2", [1.0] * 4)]
+    words = spark.createDataFrame(rows, "word string, vector array<double>")
+    one, many = (sorted(map(tuple, E.most_similar(words, 3, size).collect())) for size in (100, 8))
+    assert one == many and len(one) == 3 * len(rows)
+    assert ("twin", 1, "twin2") in {r[:3] for r in one}
+
+
 def test_fixed_assignment_ties_go_to_lowest_cluster(spark):
     centres = spark.createDataFrame([(1, [10.0, 1.0]), (0, [0.0, 1.0])], "cluster int, center array<double>")
     pts = spark.createDataFrame([(1, [5.0, 1.0]), (2, [9.0, 1.0])], "id long, vector array<double>")
