@@ -32,6 +32,8 @@ from skein.functions import vectors as V
 BROADCAST_MAX_VALUES = 10_000_000
 # Words per block when words are compared with each other.
 BLOCK_WORDS = 4096
+# Distances that one step of an assignment holds in memory.
+DISTANCE_CELLS = 1 << 20
 
 
 def table_shape(words: DataFrame, col: str = "vector") -> tuple[int, int]:
@@ -168,13 +170,17 @@ def nearest_centres(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.
     exactly, so that rounding decides no tie.
     """
     norms, best, dist2 = (centres * centres).sum(axis=1), [], []
-    for row in x:
-        rough = norms - 2.0 * (centres @ row)
-        near = np.flatnonzero(rough <= rough.min() + 1e-9 * (1.0 + row @ row + norms.max()))
-        exact = ((centres[near] - row) ** 2).sum(axis=1)
-        best.append(near[exact.argmin()])
-        dist2.append(exact.min())
-    return np.array(best, dtype=np.int64), np.array(dist2)
+    rows = max(1, DISTANCE_CELLS // len(centres))
+    for part in (x[at : at + rows] for at in range(0, len(x), rows)):
+        rough = norms - 2.0 * (part @ centres.T)
+        slack = 1e-9 * (1.0 + (part * part).sum(axis=1) + norms.max())
+        row, near = np.nonzero(rough <= (rough.min(axis=1) + slack)[:, None])
+        exact = ((centres[near] - part[row]) ** 2).sum(axis=1)
+        order = np.lexsort((near, exact, row))
+        first = order[np.unique(row[order], return_index=True)[1]]
+        best.append(near[first])
+        dist2.append(exact[first])
+    return np.concatenate([np.empty(0, np.int64), *best]), np.concatenate([np.empty(0), *dist2])
 
 
 def nearest_udf(spark, centres: DataFrame):

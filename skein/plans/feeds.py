@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.functions import text as T
 from skein.operators import tokens as TK
+from skein.operators.kmeans import preview
 from skein.session import fresh_dir
 from skein.sources import lines as L
 from skein.sources import sinks as S
@@ -36,6 +37,12 @@ def parse_tweet_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(kinds).parquet(paths["rows"]).select(*TWEET_COLUMNS)
 
 
+def preview_tweets_job(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` well-formed tweets by line_id: a look at the feed that gives the same rows each time."""
+    records = L.tweet_records(L.read_lines(spark, tables_dir, L.TWEETS))
+    return preview(records.select(*TWEET_COLUMNS), n, ["line_id"])
+
+
 def parse_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """Write crawl lines with 8+ fields (partitioned by collection) and short-line counts."""
     out_dir = out_dir or fresh_dir(spark, "pages")
@@ -120,6 +127,8 @@ PARSED_TWEETS_SQL = f"""
 SELECT line_id, collection, key, text, created_at, lang, n_fields FROM {Q.tweet_records()}
 """
 
+FIRST_TWEETS_SQL = PARSED_TWEETS_SQL + "ORDER BY line_id LIMIT 20"
+
 PARSED_PAGES_SQL = f"""
 SELECT line_id, collection, url, host, status, fetched_at, title, text, n_fields FROM {Q.page_records()}
 """

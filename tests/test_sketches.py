@@ -65,9 +65,10 @@ def test_token_count_quantiles(spark):
     by = {}
     for r in tw:
         by.setdefault(("tweets", r.collection), []).append(r.n)
+    for r in L.page_docs(L.read_lines(spark, tables, L.PAGES)).select("collection", F.size("tokens").alias("n")).collect():
+        by.setdefault(("pages", r.collection), []).append(r.n)
+    assert {(r.source, r.collection) for r in got} == set(by)
     for r in got:
-        if r.source != "tweets":
-            continue
         vals = sorted(by[(r.source, r.collection)])
         if r.q == 1.0:
             assert r.value == vals[-1]
