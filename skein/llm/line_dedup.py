@@ -4,8 +4,9 @@ Each distinct repeated line gets a rank, and ranks of runs of 1, 2, 4, ...
 lines come from sorting pairs of ranks (prefix doubling).  A run counts once it
 holds enough words, so doubling stops there.  Suffixes that agree on such a run
 form a longest-common-prefix interval; the first of them stays, and the lines
-that the later ones start are deleted.  Runs that follow each other closely
-overlap, so a long copied passage goes as a whole.
+that the later ones start are deleted.  The shortest such runs that begin at
+each line and those that end at each line are compared.  Together they cover
+every line of a longer copied passage, so it goes as a whole.
 """
 
 from __future__ import annotations
@@ -40,7 +41,9 @@ def candidate_suffixes(lines: DataFrame, min_words: int) -> DataFrame:
     """Suffixes that begin with ``min_words`` words of repeated lines.
 
     Adds ``rank`` of the line and ``run``, the number of lines that hold these
-    words; 0 where the stretch of repeated lines ends before.
+    words; 0 where the stretch of repeated lines ends before.  Runs of more
+    lines, up to ``most``, are the shortest that hold the words and end where
+    they do.
     """
     repeated = lines.join(ranked(lines, "h1", "h2"), ["h1", "h2"]).drop("h1", "h2").withColumnRenamed("next", "rank")
     in_text = W.partitionBy("_row").orderBy("ord")
@@ -51,7 +54,10 @@ def candidate_suffixes(lines: DataFrame, min_words: int) -> DataFrame:
     repeated = repeated.withColumn("start", F.col("all") - F.col("to_end"))
     more = F.count("*").over(stretch.orderBy("start").rangeBetween(1, min_words - 1))
     run = F.when(F.col("to_end") >= min_words, more + 1).otherwise(0).cast("int")
-    return repeated.select("_row", "doc_id", "ord", "pos", "rank", run.alias("run"))
+    repeated = repeated.withColumn("end", F.col("start") + F.col("words"))
+    short = F.count("*").over(stretch.orderBy("end").rangeBetween(1, min_words - 1))
+    most = F.when(F.col("to_end") >= min_words, F.greatest(more, short) + 1).otherwise(0).cast("int")
+    return repeated.select("_row", "doc_id", "ord", "pos", "rank", run.alias("run"), most.alias("most"))
 
 
 def later_copies(lines: DataFrame, min_words: int) -> DataFrame:
@@ -61,12 +67,14 @@ def later_copies(lines: DataFrame, min_words: int) -> DataFrame:
     an earlier line.
     """
     suffixes = saved(candidate_suffixes(lines, min_words))
-    longest = suffixes.agg(F.max("run")).first()[0] or 0
+    longest = suffixes.agg(F.max("most")).first()[0] or 0
     ends = lines.select("_row", F.col("ord").alias("last"), F.col("pos").alias("last_pos"))
     found, size = [], 1
     while size <= longest:
         tail = suffixes.select("_row", F.col("ord").alias("tail"), F.col("rank").alias("tail_rank"))
-        due = suffixes.where(F.col("run").between(size, 2 * size - 1)).withColumn("tail", F.col("ord") + F.col("run") - size)
+        low, high = F.greatest("run", F.lit(size)), F.least("most", F.lit(2 * size - 1))
+        due = suffixes.where((F.col("run") > 0) & (low <= high)).withColumn("run", F.explode(F.sequence(low, high))).drop("most")
+        due = due.withColumn("tail", F.col("ord") + F.col("run") - size)
         found.append(due.join(tail, ["_row", "tail"]).drop("tail"))
         if 2 * size > longest:
             break

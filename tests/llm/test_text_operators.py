@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -230,25 +231,41 @@ def test_later_copies_of_line_runs_go(documents):
     assert out[8, 0]["text"] == rows[7][1]
 
 
-def test_line_runs_match_brute_force(spark, tables):
-    docs = read_table(spark, tables, "documents").where("text is not null").dropDuplicates(["doc_id"]).where("doc_id is not null")
-    rows = sorted((r["doc_id"], r["text"]) for r in docs.collect())
-    seen, want = set(), {}
-    for i, text in rows:
-        lines = [(k, x.strip(" ")) for k, x in enumerate(text.split("\n")) if x.strip(" ")]
+def test_copied_passages_go_to_their_last_line(documents):
+    words = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    passage = "\n".join([words("a", 50), words("b", 30), words("c", 39), "d", "e f"])
+    rows = [(1, passage), (2, passage), (3, f"own start\n{passage}\nown end"), (4, f"{words('c', 39)}\nd\nother"), (5, f"{words('b', 30)}\nd")]
+    out = {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(documents(rows)).collect()}
+    assert out == {1: passage, 2: "", 3: "own start\nown end", 4: "other", 5: rows[4][1]}
+
+
+def plain_line_dedup(rows, min_words):
+    """Texts by id without later copies: every match with an earlier place is extended as far as it goes."""
+    texts, places, want = {}, defaultdict(list), {}
+    for i, text in sorted(rows):
+        lines = texts[i] = [(k, x.strip(" ")) for k, x in enumerate(text.split("\n")) if x.strip(" ")]
         gone = set()
-        for a in range(len(lines)):
-            run, words = [], 0
-            for k, x in lines[a:]:
-                run.append(x)
-                words += len(x.split(" "))
-                if words >= line_dedup.MIN_WORDS:
-                    if tuple(run) in seen:
-                        gone.update(range(lines[a][0], k + 1))
-                    seen.add(tuple(run))
-                    break
+        for a, (_, line) in enumerate(lines):
+            for other, b in places[line]:
+                n = words = 0
+                while a + n < len(lines) and b + n < len(texts[other]) and lines[a + n][1] == texts[other][b + n][1]:
+                    words += len(lines[a + n][1].split(" "))
+                    n += 1
+                if words >= min_words:
+                    gone.update(range(lines[a][0], lines[a + n - 1][0] + 1))
+            places[line].append((i, a))
         want[i] = "\n".join(x for k, x in enumerate(text.split("\n")) if k not in gone)
-    assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(docs).collect()} == want
+    return want
+
+
+def test_line_runs_match_brute_force(spark, tables, documents):
+    docs = read_table(spark, tables, "documents").where("text is not null").dropDuplicates(["doc_id"]).where("doc_id is not null")
+    rng = random.Random(3)
+    lines = [" ".join(f"w{n}x{k}" for k in range(rng.choice([1, 2, 5, 12, 30, 39, 45]))) for n in range(12)]
+    mixed = documents([(i, "\n".join(lines[(at + k) % 12] for at in rng.choices(range(12), k=3) for k in range(rng.randint(1, 8)))) for i in range(60)])
+    for table in (docs, mixed):
+        want = plain_line_dedup([(r["doc_id"], r["text"]) for r in table.collect()], line_dedup.MIN_WORDS)
+        assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(table).collect()} == want
 
 
 def test_shards_keep_the_limit_and_all_rows(spark, documents, tmp_path):
