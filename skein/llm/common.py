@@ -29,14 +29,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def with_row_key(docs: DataFrame, name: str = "_row") -> DataFrame:
     """Number the rows, so that repeated or missing ``doc_id`` values stay apart.
 
-    A scan of files gives a row the same number each time it is read.  Where
-    the plan shuffles, the order isn't repeatable, so the rows are stored first.
+    The numbers hold for one pass over the rows: another pass may split the
+    input elsewhere, as the size of splits depends on the cores at that moment.
+    Use :func:`stored_with_row_key` where rows are read again or joined by number.
     """
-    if "Exchange" in docs._jdf.queryExecution().executedPlan().toString():
-        docs = stored(docs, "numbered-input")
     return docs.withColumn(name, F.monotonically_increasing_id())
 
 
+def stored_with_row_key(docs: DataFrame) -> DataFrame:
+    """Number the rows in ``_row`` and store them with their numbers, which are then the same in every pass."""
+    return stored(with_row_key(docs), "numbered-rows")
+
+
 def crc_remainder(doc_id: str, parts: int) -> Column:
     """crc32 of the id as text, modulo ``parts``: the fold a row belongs to (null ids: fold of the empty text)."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % parts

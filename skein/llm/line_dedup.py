@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from skein.llm.common import saved, stored, with_row_key
+from skein.llm.common import saved, stored, stored_with_row_key
 from skein.session import read_table
 
 MIN_WORDS = 40
@@ -106,7 +106,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     to date.
     """
     names = [c for c in docs.columns if c != "lines_removed"]
-    docs = with_row_key(docs.select(*[F.col(f"`{c}`") for c in names]))
+    docs = stored_with_row_key(docs.select(*[F.col(f"`{c}`") for c in names]))
     cuts = later_copies(stored(line_table(docs.select("_row", "doc_id", "text")), "lines"), min_words)
     before = W.partitionBy("_row").orderBy("start", "stop").rowsBetween(W.unboundedPreceding, -1)
     cuts = cuts.withColumn("free", F.coalesce(F.max("stop").over(before), F.lit(0)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from skein.llm.common import saved, stored, utf8, with_row_key
+from skein.llm.common import saved, stored, stored_with_row_key, utf8
 from skein.session import read_table
 
 SEGMENT_WORDS = 1 << 20
@@ -218,7 +218,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` in which no window of a benchmark item occurs."""
-    docs = with_row_key(docs)
+    docs = stored_with_row_key(docs)
     found = contamination(docs.select(F.col("_row").alias("doc_id"), "text"), benchmark, window)
     dirty = stored(found.where("contaminated").select(F.col("doc_id").alias("_row")), "contaminated")
     return docs.join(dirty, "_row", "left_anti").drop("_row")

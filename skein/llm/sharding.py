@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from skein.llm.common import saved, with_row_key
+from skein.llm.common import saved, stored_with_row_key, with_row_key
 from skein.session import read_table
 
 LIMIT = 64 << 20
@@ -57,7 +57,7 @@ def shard_directory(docs: DataFrame, max_bytes: int = LIMIT) -> DataFrame:
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = LIMIT) -> DataFrame:
     """Write ``docs`` under a new folder, one sub-folder ``shard=...`` per shard; return the directory."""
-    docs = with_row_key(docs)
+    docs = stored_with_row_key(docs)
     places = saved(shard_directory(docs.select("_row", "doc_id", "text"), max_bytes))
     out = docs.join(places.select("_row", F.concat(F.lit("b"), "shard").alias("shard")), "_row").drop("_row")
     out.repartition("shard").write.partitionBy("shard").parquet(path)

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.common import saved, stored, utf8, with_columns, with_row_key
+from skein.llm.common import saved, stored, stored_with_row_key, utf8, with_columns
 from skein.llm.components import connected_components
 from skein.session import read_table
 
@@ -146,7 +146,7 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str, shingle: int = 4
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """Keep one document of each near-duplicate group: the smallest doc_id (null ids last), of repeated ids the first row."""
-    docs = with_row_key(docs)
+    docs = stored_with_row_key(docs)
     found = near_duplicates(docs.select("doc_id", "_row", "text"), shingle, bits)
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     kept = saved(found.groupBy("group").agg(F.min(order).alias("x")).select("x._row"))

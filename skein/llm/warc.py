@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.common import stored, utf8, with_row_key
+from skein.llm.common import stored, stored_with_row_key, utf8
 from skein.session import fresh_dir, read_table
 
 ARCHIVE_BYTES = 1 << 30
@@ -66,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     run again writes a new archive; the index names the valid ones only.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = with_row_key(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")))
+    pages = stored_with_row_key(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")))
     pages = pages.withColumn("sha", F.sha1(F.col("html").cast("binary")))
     equal = pages.where(F.octet_length("html") >= min_bytes).groupBy("sha")
     equal = equal.agg(F.max(F.struct("page_id", "_row")).alias("first"), F.count("*").alias("n")).where("n > 1")

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
-from skein.llm import exact_dedup, line_dedup, phrase_index, private_data, sharding, simhash
+from skein.llm import exact_dedup, line_dedup, phrase_index, private_data, sharding, simhash, warc
 from skein.session import read_table
 
 KINDS = {
@@ -268,6 +268,37 @@ def test_line_runs_match_brute_force(spark, tables, documents):
         assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeated_lines(table).collect()} == want
 
 
+def test_rows_keep_their_numbers_when_the_input_is_split_anew(spark, documents, scratch, monkeypatch):
+    own = {i: " ".join(f"w{i}x{k}" for k in range(30)) for i in range(4, 8)}
+    rows = {i: PASSAGE for i in range(4)} | own
+    documents(rows.items()).write.option("maxRecordsPerFile", 1).parquet(f"{scratch}/documents.parquet")
+    docs = read_table(spark, scratch, "documents")
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    splits = lambda n: spark.conf.set("spark.sql.files.minPartitionNum", n)
+
+    def split_anew(job):
+        splits(1000)
+        out = job(docs)
+        splits(1)
+        return {r["doc_id"]: r["text"] for r in out.collect()}
+
+    def stored(df, name, store=warc.stored):
+        out = store(df, name)
+        splits(1)
+        return out
+
+    try:
+        assert split_anew(line_dedup.without_repeated_lines) == rows | {1: "", 2: "", 3: ""}
+        assert split_anew(simhash.one_of_each_group) == own | {0: PASSAGE}
+        assert split_anew(lambda d: phrase_index.uncontaminated(d, items)) == own
+        splits(1000)
+        monkeypatch.setattr(warc, "stored", stored)
+        index = warc.write_archives(docs.selectExpr("doc_id page_id", "'u' url", "text html"), f"{scratch}/archives")
+        assert Counter(r["record_type"] for r in warc.read_records(index).collect()) == {"response": 5, "revisit": 3}
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
 def test_shards_keep_the_limit_and_all_rows(spark, documents, tmp_path):
     rows = [(1, "x" * 10)] * 300 + [(i, "y" * (i % 50)) for i in range(500)] + [(None, "z" * 20)] * 100 + [(1000, "w" * 3000), (1001, None)]
     docs = documents(rows)
