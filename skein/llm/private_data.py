@@ -4,7 +4,8 @@ Emails, IP addresses, payment cards and phone numbers that follow a format are
 found directly.  They are the seeds of a bootstrapped extraction: the words in
 front of seeds become lexical patterns, patterns and identifiers are scored on
 the graph of who occurs with whom in a few rounds, and patterns that mostly
-introduce known identifiers reveal others with no valid format.
+introduce known identifiers reveal others with no valid format.  These are
+seeds for further patterns in the next round.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from skein.llm.common import saved, with_row_key
@@ -121,27 +123,33 @@ def scan(docs: DataFrame, key: str = "_row") -> DataFrame:
 def trusted_patterns(found: DataFrame, rounds: int = 3, min_seeds: int = 3, min_trust: float = 0.7) -> DataFrame:
     """Score the graph of patterns and items; return (pattern, kind) of those to trust.
 
-    found: (pattern, item, kind), kind empty for unknown items.  A seed is
-    worth 1.  In each round a pattern's trust is the mean worth of its distinct
-    items, and an unknown item is worth the trust of its best pattern if that
-    has ``min_seeds`` distinct seeds.  Each pattern speaks for one kind, the
-    commonest among its seeds.
+    found: (pattern, item, kind), kind empty for unknown items.  A well-formed
+    identifier is a seed worth 1.  In each round a pattern's trust is the mean
+    worth of its distinct items, and patterns with ``min_seeds`` distinct seeds
+    and a trust of ``min_trust`` are trusted.  An unknown item that they
+    introduce is a seed for all other patterns in the next round, worth the
+    trust of the best one; no pattern gains by what only it introduces.  Each
+    pattern speaks for one kind, the commonest among its seeds.
     """
     edges = saved(found.groupBy("pattern", "item").agg(F.max("kind").alias("kind")))
-    by_kind = edges.where("kind != ''").groupBy("pattern", "kind").agg(F.count("*").alias("n"))
-    voice = by_kind.groupBy("pattern").agg(F.max_by("kind", F.struct("n", "kind")).alias("speaks"), F.sum("n").alias("seeds"))
-    voice = saved(voice.where(F.col("seeds") >= min_seeds))
-    edges = saved(edges.join(voice, "pattern"))
-    worth = edges.select("item").distinct().withColumn("worth", F.lit(0.0))
-    for _ in range(rounds):
-        trust = (
-            edges.join(worth, "item", "left")
-            .groupBy("pattern")
-            .agg(F.avg(F.when(F.col("kind") != "", 1.0).otherwise(F.coalesce("worth", F.lit(0.0)))).alias("trust"))
-        )
-        trust = saved(trust)
-        worth = edges.join(trust, "pattern").groupBy("item").agg(F.max("trust").alias("worth"))
-    return voice.join(trust.where(F.col("trust") >= min_trust), "pattern").select("pattern", F.col("speaks").alias("kind"))
+    sizes = saved(edges.groupBy("pattern").agg(F.count("*").alias("items")))
+    unknown = edges.where("kind = ''").drop("kind")
+    known = edges.where("kind != ''").groupBy("pattern", "kind").agg(F.count("*").alias("n"), F.count("*").cast("double").alias("worth"))
+    known = seeds = saved(known)
+    for left in reversed(range(rounds)):
+        voice = seeds.groupBy("pattern").agg(F.max_by("kind", F.struct("n", "kind")).alias("speaks"), F.sum("n").alias("n"), F.sum("worth").alias("worth"))
+        voice = voice.where(F.col("n") >= min_seeds).join(sizes, "pattern").withColumn("trust", F.col("worth") / F.col("items"))
+        good = saved(voice.where(F.col("trust") >= min_trust).select("pattern", "speaks", "trust"))
+        if not left:
+            break
+        by = unknown.join(good, "pattern").select("item", F.struct("trust", "pattern", "speaks").alias("by"))
+        by = by.withColumn("place", F.row_number().over(W.partitionBy("item").orderBy(F.desc("by")))).where("place <= 2")
+        by = by.groupBy("item").agg(F.max("by").alias("best"), F.min("by").alias("second"))
+        other = F.when(F.col("best.pattern") != F.col("pattern"), F.col("best")).when(F.col("second.pattern") != F.col("pattern"), F.col("second"))
+        more = unknown.join(by, "item").select("pattern", other.alias("by")).where("by is not null")
+        more = more.groupBy("pattern", F.col("by.speaks").alias("kind")).agg(F.count("*").alias("n"), F.sum("by.trust").alias("worth"))
+        seeds = known.unionByName(more).groupBy("pattern", "kind").agg(F.sum("n").alias("n"), F.sum("worth").alias("worth"))
+    return good.select("pattern", F.col("speaks").alias("kind"))
 
 
 def find_private_data(docs: DataFrame, **trust) -> DataFrame:

@@ -70,6 +70,21 @@ def test_patterns_learnt_from_known_identifiers_reveal_others(documents):
     assert found[0, 1] == [("email", 21, 40)]
 
 
+def test_patterns_are_trusted_by_other_evidence_only(spark):
+    # Made-up items: a third of the versions look like addresses, and two patterns share their unknown items.
+    rows = [("release version", f"ip{k}", "ip") for k in range(4)] + [("release version", f"v{k}", "") for k in range(7)]
+    rows += [(p, f"{p}{k}", "ip") for p in ("first build", "second build") for k in range(4)]
+    rows += [(p, f"b{k}", "") for p in ("first build", "second build") for k in range(7)]
+    # Found items are seeds of a pattern without well-formed ones, and what that finds of the next.
+    rows += [("write to", f"mail{k}", "email") for k in range(60)] + [("write to", f"name{k}", "") for k in range(4)]
+    rows += [("ask for", f"name{k}", "") for k in range(4)] + [("ask for", "nick0", "")]
+    rows += [("talk with", x, "") for x in ("name0", "name1", "name2", "nick0")] + [("sum of", "name0", ""), ("sum of", "12345", "")]
+    found = spark.createDataFrame(rows, "pattern string, item string, kind string")
+    good = lambda **how: {tuple(r) for r in private_data.trusted_patterns(found, **how).collect()}
+    assert good(rounds=1) == {("write to", "email")}
+    assert good() == {("write to", "email"), ("ask for", "email"), ("talk with", "email")}
+
+
 def test_private_data_report_covers_every_row(spark, tables):
     rows = private_data.private_data_report(spark, tables).collect()
     want = Counter()
