@@ -97,18 +97,23 @@ def build_index(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(run, INDEX.format(kind=kind)), "phrase-index")
 
 
-def phrase_starts(lists: list[np.ndarray], slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """First and last place of each match of the words with these places, in order, each up to ``slack`` places off."""
+def phrase_starts(lists: list[np.ndarray], first: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """First and last place of each match of the words with these places, in order, each up to ``slack`` places off.
+
+    A match lies within one document; ``first`` has the places where documents start.
+    """
     order = sorted(range(len(lists)), key=lambda k: len(lists[k]))
     start = lists[order[0]] - order[0]
     low, high = lists[order[0]], lists[order[0]]
+    doc = np.searchsorted(first, low, "right")
+    begin, end = first[doc - 1], np.append(first, np.iinfo(np.int64).max)[doc]
     for k in order[1:]:
         if not len(start):
             break
-        at = np.searchsorted(lists[k], start + k - slack)
+        at = np.searchsorted(lists[k], np.maximum(start + k - slack, begin))
         found = lists[k][np.minimum(at, len(lists[k]) - 1)]
-        hit = (at < len(lists[k])) & (found <= start + k + slack)
-        start, found = start[hit], found[hit]
+        hit = (at < len(lists[k])) & (found <= start + k + slack) & (found < end)
+        start, found, begin, end = start[hit], found[hit], begin[hit], end[hit]
         low, high = np.minimum(low[hit], found), np.maximum(high[hit], found)
     return low, high
 
@@ -161,14 +166,12 @@ def find_windows(index: DataFrame, items: DataFrame, window: int = 10, slack: in
                 for k, one in enumerate(lists):
                     missing = k if one is None else missing
                     if k + 1 - size > missing:
-                        low, high = phrase_starts(lists[k + 1 - size : k + 1], slack)
+                        low, high = phrase_starts(lists[k + 1 - size : k + 1], first, slack)
                         if len(low):
                             spans.append(np.stack([low, high + 1], 1))
                 if spans:
                     spans = np.unique(np.concatenate(spans), axis=0)
                     doc = np.searchsorted(first, spans[:, 0], "right") - 1
-                    inside = doc == np.searchsorted(first, spans[:, 1] - 1, "right") - 1
-                    spans, doc = spans[inside], doc[inside]
                     reach = np.maximum.accumulate(spans[:, 1]) if len(spans) else spans[:, 1]
                     new = np.flatnonzero(np.append(True, (spans[1:, 0] > reach[:-1]) | (doc[1:] != doc[:-1]))[: len(spans)])
                     stops = reach[np.append(new[1:], len(spans)) - 1] if len(new) else reach

@@ -144,6 +144,13 @@ def test_proximity_matches(spark, documents):
     assert len(near(0)) == 1 and len(near(1)) == 2
 
 
+def test_proximity_matches_at_the_start_of_a_document(spark, documents):
+    items = spark.createDataFrame([(1, "alpha beta")], "item_id long, text string")
+    index = phrase_index.build_index(documents([(1, "one alpha"), (2, "alpha beta")]).coalesce(1))
+    for slack in (0, 1):
+        assert [tuple(r) for r in phrase_index.find_windows(index, items, slack=slack).select("first", "start", "stop").collect()] == [(2, 2, 4)]
+
+
 def test_empty_tables(spark, documents):
     none = documents([])
     items = spark.createDataFrame([], "item_id long, text string")
