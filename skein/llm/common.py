@@ -26,6 +26,36 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+BROADCAST_ROWS = 100_000
+SALTS = 64
+
+
+def free_name(names: list[str], stem: str) -> str:
+    """``stem``, with underscores added until it differs from all ``names``, whatever their case."""
+    taken = {n.lower() for n in names}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
+def joined(rows: DataFrame, small: DataFrame, *on: str) -> DataFrame:
+    """``rows`` with the columns of ``small``, which has one row per value of ``on``; null values match.
+
+    A small table of up to ``BROADCAST_ROWS`` rows is broadcast.  A larger one is
+    copied to ``SALTS`` places, over which the rows of each value are spread.
+    """
+    same = " and ".join(f"a.`{c}` <=> b.`{c}`" for c in on)
+    few = small.count() <= BROADCAST_ROWS
+    if few:
+        small = F.broadcast(small)
+    else:
+        rows = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)))
+        small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+        same += " and a._salt = b._salt"
+    new = [F.col(f"b.`{c}`") for c in small.columns if c not in (*on, "_salt")]
+    return rows.alias("a").join(small.alias("b"), F.expr(same)).select("a.*", *new).drop("_salt")
+
+
 def with_row_key(docs: DataFrame, name: str = "_row") -> DataFrame:
     """Number the rows, so that repeated or missing ``doc_id`` values stay apart.
 
