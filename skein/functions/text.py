@@ -17,8 +17,8 @@ SPACE = " "
 
 # Time layouts of the feeds: tweets and crawl lines carry a trailing 'Z',
 # user posts carry none; both are read as UTC.
-UTC_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
-UTC_NAIVE_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+UTC_Z_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
+UTC_NAIVE_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -102,4 +102,4 @@ def utc_time_naive(s: str | Column) -> Column:
 def digits_to_int(s: str | Column) -> Column:
     """An all-digit string as INT; empty, signed, non-digit or too large gives null."""
     c = col(s)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast("int"))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions import vectors as V
+from skein.session import work_dir
 
 # Word tables up to this many numbers (words x dimension) are broadcast.
 BROADCAST_MAX_VALUES = 10_000_000
@@ -40,7 +41,7 @@ def table_shape(words: DataFrame, col: str = "vector") -> tuple[int, int]:
     """(rows, dimension) of a word-vector table, in one pass."""
     row = words.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(col)).alias("d")).first()
     if not row["n"] or not row["d"]:
-        raise ValueError("the word-vector table is empty")
+        raise ValueError("the table holds no vectors")
     return int(row["n"]), int(row["d"])
 
 
@@ -82,29 +83,34 @@ def word_matrix(words: DataFrame, shape: tuple[int, int], max_values: int = BROA
     return words.sparkSession.sparkContext.broadcast((vocab, mat))
 
 
-def _pool_udf(bc, unit: bool):
-    """Pandas UDF pooling a batch of token lists: struct(vector, n_known, n_tokens).
+def pool_tokens(tokens: pd.Series, vocab: dict[str, int], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the known words' vectors of each token list, and how many of its tokens are known.
 
-    ``vector`` is the sum of known word vectors, or that sum at unit length.
-    The whole Arrow batch is pooled with one scatter-add over its token
-    occurrences.
+    The whole batch is pooled with one scatter-add over its token occurrences.
     """
+    ids = [[vocab[t] for t in toks if t in vocab] for toks in tokens]
+    known = np.fromiter((len(x) for x in ids), dtype=np.int64, count=len(ids))
+    sums = np.zeros((len(ids), vectors.shape[1]))
+    if known.sum():
+        flat = np.fromiter((i for x in ids for i in x), dtype=np.int64, count=int(known.sum()))
+        np.add.at(sums, np.repeat(np.arange(len(ids)), known), vectors[flat])
+    return sums, known
+
+
+def unit_length(rows: np.ndarray) -> np.ndarray:
+    """The rows scaled to unit length (zero stays zero)."""
+    norms = np.sqrt((rows * rows).sum(axis=1))[:, None]
+    return np.divide(rows, norms, out=np.zeros_like(rows), where=norms > 0)
+
+
+def _pool_udf(bc, unit: bool):
+    """Pandas UDF pooling a batch of token lists: struct(vector, n_known, n_tokens)."""
 
     @F.pandas_udf("struct<vector: array<double>, n_known: int, n_tokens: int>")
     def pool(tokens: pd.Series) -> pd.DataFrame:
-        vocab, mat = bc.value
-        n, d = len(tokens), mat.shape[1]
-        ids = [[vocab[t] for t in toks if t in vocab] for toks in tokens]
-        known = np.fromiter((len(x) for x in ids), dtype=np.int64, count=n)
-        sums = np.zeros((n, d))
-        if known.sum():
-            flat = np.fromiter((i for x in ids for i in x), dtype=np.int64, count=int(known.sum()))
-            np.add.at(sums, np.repeat(np.arange(n), known), mat[flat])
-        if unit:
-            norms = np.sqrt((sums * sums).sum(axis=1))
-            sums = np.divide(sums, norms[:, None], out=np.zeros_like(sums), where=norms[:, None] > 0)
-        total = np.fromiter((len(t) for t in tokens), dtype=np.int64, count=n)
-        return pd.DataFrame({"vector": list(sums), "n_known": known.astype(np.int32), "n_tokens": total.astype(np.int32)})
+        sums, known = pool_tokens(tokens, *bc.value)
+        total = np.fromiter((len(t) for t in tokens), dtype=np.int32, count=len(tokens))
+        return pd.DataFrame({"vector": list(unit_length(sums) if unit else sums), "n_known": known.astype(np.int32), "n_tokens": total})
 
     return pool
 
@@ -155,6 +161,28 @@ def pooled_vectors(docs: DataFrame, words: DataFrame) -> DataFrame:
     return pooler(words, unit=True)(docs)
 
 
+Read = Callable[[pd.Series], np.ndarray]
+
+
+def vector_array(vectors: pd.Series) -> np.ndarray:
+    return np.array([*vectors], dtype=np.float64)
+
+
+def vector_reader(words: DataFrame, max_values: int = BROADCAST_MAX_VALUES) -> Callable[[DataFrame], tuple[DataFrame, str, Read]]:
+    """Read the word table once and return a function that lets tasks read documents as unit vectors.
+
+    For documents with at least one token it gives (rows, column, read):
+    ``read`` turns a batch of ``column`` into one vector per row, so a Python
+    step works on vectors that never leave it.  A word table that is too large
+    to broadcast is joined first (see :func:`pooler`), with the same result.
+    """
+    bc = word_matrix(words, table_shape(words), max_values)
+    if bc is None:
+        pool = pooler(words, True, max_values)
+        return lambda docs: (pool(docs), "vector", vector_array)
+    return lambda docs: (docs.where(F.size("tokens") > 0), "tokens", lambda tokens: unit_length(pool_tokens(tokens, *bc.value)[0]))
+
+
 def centre_matrix(centres: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """(cluster numbers, float64 matrix), sorted by cluster; the table has one row per cluster of a model."""
     rows = sorted(centres.select("cluster", V.to_doubles("center").alias("center")).collect(), key=lambda r: r["cluster"])
@@ -183,30 +211,55 @@ def nearest_centres(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate([np.empty(0, np.int64), *best]), np.concatenate([np.empty(0), *dist2])
 
 
-def nearest_udf(spark, centres: DataFrame):
-    """Pandas UDF: (cluster, dist2) of the nearest fixed centre; ties go to the lowest cluster."""
-    bc = spark.sparkContext.broadcast(centre_matrix(centres))
+def centre_finder(centres: DataFrame, max_values: int = BROADCAST_MAX_VALUES) -> Callable[[DataFrame, str, Read], DataFrame]:
+    """Read the centre table once and return a function that adds cluster and dist2 of the nearest centre.
+
+    Ties go to the lowest cluster.  A table of more than ``max_values`` numbers
+    is compared block by block, and the rows are stored between the blocks.
+    """
+    spark = centres.sparkSession
+    n, dim = table_shape(centres, "center")
+    size = max(1, max_values // dim)
+
+    def nearest_in(at: int):
+        block = centres if size >= n else centres.orderBy("cluster").offset(at).limit(size)
+        return spark.sparkContext.broadcast(centre_matrix(block))
+
+    first = nearest_in(0)
 
-    @F.pandas_udf("struct<cluster: int, dist2: double>")
-    def nearest(vectors: pd.Series) -> pd.DataFrame:
-        ids, cent = bc.value
-        best, dist2 = nearest_centres(np.array([*vectors], dtype=np.float64), cent)
-        return pd.DataFrame({"cluster": ids[best], "dist2": dist2})
+    def add(rows: DataFrame, column: str, read: Read) -> DataFrame:
+        names = [c for c in rows.columns if c not in ("cluster", "dist2")]
+        for at in range(0, n, size):
+            bc = nearest_in(at) if at else first
 
-    return nearest
+            @F.pandas_udf("struct<dist2: double, cluster: int>")
+            def nearest(values: pd.Series) -> pd.DataFrame:
+                ids, cent = bc.value
+                best, dist2 = nearest_centres(read(values), cent)
+                return pd.DataFrame({"dist2": dist2, "cluster": ids[best]})
 
+            if at:
+                work_dir(spark)
+                rows = rows.checkpoint().withColumn("_next", nearest(column)).withColumn("_best", F.least("_best", "_next")).drop("_next")
+            else:
+                rows = rows.withColumn("_best", nearest(column))
+        return rows.select(*names, "_best.cluster", "_best.dist2")
 
-def assign_fixed(vectors: DataFrame, centres: DataFrame, vector_col: str = "vector") -> DataFrame:
+    return add
+
+
+def assign_fixed(vectors: DataFrame, centres: DataFrame, vector_col: str = "vector", max_values: int = BROADCAST_MAX_VALUES) -> DataFrame:
     """Add cluster and dist2 for every row, against a fixed centre table."""
-    nearest = nearest_udf(vectors.sparkSession, centres)
-    return vectors.withColumn("_best", nearest(vector_col)).select("*", "_best.cluster", "_best.dist2").drop("_best")
+    return centre_finder(centres, max_values)(vectors, vector_col, vector_array)
 
 
-def unit_rows(vectors: pd.Series) -> np.ndarray:
-    """The vectors as rows of unit length (zero stays zero)."""
-    rows = np.array([*vectors], dtype=np.float64)
-    norms = np.linalg.norm(rows, axis=1, keepdims=True)
-    return np.divide(rows, norms, out=np.zeros_like(rows), where=norms > 0)
+def assigner(words: DataFrame, centres: DataFrame, max_values: int = BROADCAST_MAX_VALUES) -> Callable[[DataFrame], DataFrame]:
+    """Read both tables once and return a function that adds cluster and dist2 to documents with a token.
+
+    Documents are pooled and assigned in one step, so vectors stay in the task.
+    """
+    points, nearest = vector_reader(words, max_values), centre_finder(centres, max_values)
+    return lambda docs: nearest(*points(docs)).select(*docs.columns, "cluster", "dist2")
 
 
 def most_similar(words: DataFrame, k: int = 5, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -226,7 +279,7 @@ def most_similar(words: DataFrame, k: int = 5, block_words: int = BLOCK_WORDS) -
         found = []
         if len(asked) and len(others):
             others = others.sort_values("word")
-            names, x, y = others["word"].to_numpy(), unit_rows(asked["vector"]), unit_rows(others["vector"])
+            names, x, y = others["word"].to_numpy(), unit_length(vector_array(asked["vector"])), unit_length(vector_array(others["vector"]))
             for word, row, rough in zip(asked["word"], x, x @ y.T):
                 rough[names == word] = -np.inf
                 least = np.partition(rough, -min(k, len(names)))[-min(k, len(names))]

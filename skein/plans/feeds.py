@@ -10,7 +10,7 @@ from skein.operators import tokens as TK
 from skein.operators.kmeans import preview
 from skein.session import fresh_dir
 from skein.sources import lines as L
-from skein.sources import sinks as S
+from skein.sources.versions import replace_tables
 from skein.plans import sql_parts as Q
 
 TWEET_COLUMNS = ["line_id", "collection", "key", "text", "created_at", "lang", "n_fields"]
@@ -19,16 +19,14 @@ POST_COLUMNS = ["line_id", "batch", "post_id", "text", "posted_at", "user", "n_f
 
 
 def parse_tweets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
-    """Write well-formed tweets (partitioned by collection) and quarantined lines.
+    """Write well-formed tweets (``rows``, partitioned by collection) and quarantined lines; return the paths.
 
-    Each run writes to a new folder, so a rerun after a stop produces a
-    complete new output instead of adding to a partial one.
+    A rerun into the same ``out_dir`` replaces the tables, also after a stop
+    (see ``sources.versions``).
     """
-    out_dir = out_dir or fresh_dir(spark, "tweets")
     raw = L.read_lines(spark, tables_dir, L.TWEETS)
-    S.write_table(L.tweet_records(raw).select(*TWEET_COLUMNS), out_dir + "/rows", ["collection"])
-    S.write_table(L.tweet_quarantine(raw), out_dir + "/quarantine")
-    return {"rows": out_dir + "/rows", "quarantine": out_dir + "/quarantine"}
+    tables = {"rows": L.tweet_records(raw).select(*TWEET_COLUMNS), "quarantine": L.tweet_quarantine(raw)}
+    return replace_tables(out_dir or fresh_dir(spark, "tweets"), tables, {"rows": ["collection"]})
 
 
 def parse_tweet_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,13 +42,11 @@ def preview_tweets_job(spark: SparkSession, tables_dir: str, n: int = 20) -> Dat
 
 
 def parse_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
-    """Write crawl lines with 8+ fields (partitioned by collection) and short-line counts."""
-    out_dir = out_dir or fresh_dir(spark, "pages")
+    """Write crawl lines with 8+ fields (``rows``, by collection) and counts of short lines; a rerun replaces them."""
     raw = L.read_lines(spark, tables_dir, L.PAGES)
-    S.write_table(L.page_records(raw).select(*PAGE_COLUMNS), out_dir + "/rows", ["collection"])
     short = L.page_short_lines(raw).groupBy("collection").agg(F.count(F.lit(1)).alias("short_lines"))
-    S.write_table(short, out_dir + "/short_lines")
-    return {"rows": out_dir + "/rows", "short_lines": out_dir + "/short_lines"}
+    tables = {"rows": L.page_records(raw).select(*PAGE_COLUMNS), "short_lines": short}
+    return replace_tables(out_dir or fresh_dir(spark, "pages"), tables, {"rows": ["collection"]})
 
 
 def parse_page_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,12 +56,10 @@ def parse_page_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> dict[str, str]:
-    """Write well-formed posts (partitioned by batch) and quarantined lines."""
-    out_dir = out_dir or fresh_dir(spark, "posts")
+    """Write well-formed posts (``rows``, by batch) and quarantined lines; a rerun replaces them."""
     raw = L.read_lines(spark, tables_dir, L.POSTS)
-    S.write_table(L.post_records(raw).select(*POST_COLUMNS), out_dir + "/rows", ["batch"])
-    S.write_table(L.post_quarantine(raw), out_dir + "/quarantine")
-    return {"rows": out_dir + "/rows", "quarantine": out_dir + "/quarantine"}
+    tables = {"rows": L.post_records(raw).select(*POST_COLUMNS), "quarantine": L.post_quarantine(raw)}
+    return replace_tables(out_dir or fresh_dir(spark, "posts"), tables, {"rows": ["batch"]})
 
 
 def parse_post_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,23 +98,6 @@ def token_document_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return TK.token_document_counts(L.tweet_docs(raw), ["collection"])
 
 
-
-def merge_latest_pages(table: DataFrame | None, batch_records: DataFrame) -> DataFrame:
-    """Upsert crawl records into a page table keyed by URL.
-
-    New URLs are inserted; a known URL keeps whichever version is newer and
-    adds up its fetch count.  The table rows and the batch's raw records are
-    reduced together in one aggregation, and the reduction is associative,
-    so batches can be merged in any order.
-    """
-    recs = batch_records.select("url", "line_id", "fetched_at", "text", F.lit(1).cast("long").alias("n_fetches"))
-    both = recs if table is None else table.select("url", "line_id", "fetched_at", "text", "n_fetches").unionByName(recs)
-    return both.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "line_id", "text")).alias("_w"), F.sum("n_fetches").alias("n_fetches")
-    ).select("url", "_w.line_id", "_w.fetched_at", "_w.text", "n_fetches")
-
-
-
 # Reference SQL (DuckDB) of what the jobs above return, used by the tests.
 
 PARSED_TWEETS_SQL = f"""

@@ -7,6 +7,8 @@ fixed, pooling, assignment, sizes and costs are exact and repeatable.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,21 +63,21 @@ def pooled_tweets(spark: SparkSession, tables_dir: str, collection: str | None)
     return E.pooled_vectors(docs, word_table(spark, tables_dir))
 
 
-def pooled_pages(spark: SparkSession, tables_dir: str, collection: str | None) -> DataFrame:
-    docs = kept_pages(spark, tables_dir, collection)
-    return E.pooled_vectors(docs, word_table(spark, tables_dir))
-
-
 def pooled_tweet_vectors_fixed_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_TWEET_COLLECTION) -> DataFrame:
     return pooled_tweets(spark, tables_dir, collection).select("line_id", "key", "vector")
 
 
+def model_assigner(spark: SparkSession, tables_dir: str, model: str) -> Callable[[DataFrame], DataFrame]:
+    """Assignment of documents to the fixed centres of ``model``: adds cluster and dist2."""
+    return E.assigner(word_table(spark, tables_dir), centre_table(spark, tables_dir, model))
+
+
 def assigned_tweets(spark: SparkSession, tables_dir: str, collection: str | None) -> DataFrame:
-    return E.assign_fixed(pooled_tweets(spark, tables_dir, collection), centre_table(spark, tables_dir, TWEET_MODEL))
+    return model_assigner(spark, tables_dir, TWEET_MODEL)(kept_tweets(spark, tables_dir, collection))
 
 
 def assigned_pages(spark: SparkSession, tables_dir: str, collection: str | None) -> DataFrame:
-    return E.assign_fixed(pooled_pages(spark, tables_dir, collection), centre_table(spark, tables_dir, PAGE_MODEL))
+    return model_assigner(spark, tables_dir, PAGE_MODEL)(kept_pages(spark, tables_dir, collection))
 
 
 def assign_tweets_fixed_centres_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_TWEET_COLLECTION) -> DataFrame:
@@ -113,12 +115,11 @@ def write_fixed_assignments(spark: SparkSession, tables_dir: str, collection: st
 
 
 def write_assignments_fixed_job(spark: SparkSession, tables_dir: str, collection: str = DEFAULT_TWEET_COLLECTION) -> DataFrame:
-    """line_id, line: the written lines, checked against the folder they were written to.
+    """line_id, line: the lines as read back from the folder that they were written to.
 
-    The folder is read back and every distinct line must occur there exactly
-    as often as among the assigned rows; identical lines (a repeated key in
-    the same cluster) are interchangeable, so the rows are then returned with
-    their line_id.  Counting per distinct line is combined on the map side,
+    Every distinct line must occur there exactly as often as among the assigned
+    rows; identical lines (a repeated key in the same cluster) are
+    interchangeable, so each takes the line_id of one of its rows.  Counting per distinct line is combined on the map side,
     so a very common line never gathers in one task.
     """
     assigned, path = write_fixed_assignments(spark, tables_dir, collection)
@@ -130,7 +131,7 @@ def write_assignments_fixed_job(spark: SparkSession, tables_dir: str, collection
     ).limit(1).count()
     if mismatch:
         raise RuntimeError(f"assignment lines in {path} differ from the assigned rows")
-    return mine
+    return mine.join(back, "line").select("line_id", "line")
 
 
 def similar_words_fixed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -168,13 +169,13 @@ def kmeans_fit_tweet_vectors_job(spark: SparkSession, tables_dir: str, collectio
 # Reference SQL (DuckDB) of what the jobs above return, used by the tests.
 
 
-def _kept(source: str, key: str, where: str) -> str:
+def kept_sql(source: str, key: str, where: str) -> str:
     recs = Q.tweet_records() if source == "tweets" else Q.page_records()
     return f"""(SELECT line_id, collection, {key} AS key, {Q.tokens('text')} AS tokens FROM {recs}
        WHERE len({Q.tokens('text')}) > 0 AND ({where}))"""
 
 
-def _sums(kept: str) -> str:
+def sums_sql(kept: str) -> str:
     """line_id, collection, key, n_tokens, n_known, s (summed vector) per kept line."""
     return f"""(WITH k AS {kept},
        o AS (SELECT line_id, unnest(tokens) AS token FROM k),
@@ -190,13 +191,13 @@ def _sums(kept: str) -> str:
      FROM k LEFT JOIN v USING (line_id) LEFT JOIN nk USING (line_id))"""
 
 
-def _unit(sums: str) -> str:
+def unit_sql(sums: str) -> str:
     return f"""(SELECT *, CASE WHEN nrm > 0 THEN list_transform(s, lambda x: x / nrm)
                  ELSE list_transform(s, lambda x: 0.0 * x) END AS vector
      FROM (SELECT *, sqrt(list_sum(list_transform(s, lambda x: x * x))) AS nrm FROM {sums}))"""
 
 
-def _assign(units: str, model: str) -> str:
+def assign_sql(units: str, model: str) -> str:
     return f"""(WITH u AS {units},
        c AS (SELECT cluster, center FROM centers WHERE model = '{model}'),
        d AS (SELECT u.line_id, u.collection, u.key, c.cluster,
@@ -206,9 +207,9 @@ def _assign(units: str, model: str) -> str:
      FROM d GROUP BY line_id, collection, key)"""
 
 
-_T1 = _kept("tweets", "key", f"collection = '{_TC}'")
-_TALL = _kept("tweets", "key", "TRUE")
-_PALL = _kept("pages", "url", "TRUE")
+_T1 = kept_sql("tweets", "key", f"collection = '{_TC}'")
+_TALL = kept_sql("tweets", "key", "TRUE")
+_PALL = kept_sql("pages", "url", "TRUE")
 
 TOKEN_VECTORS_SQL = f"""
 WITH k AS {_T1},
@@ -220,31 +221,31 @@ FROM o LEFT JOIN word_vectors w ON w.word = o.token
 """
 
 SCALED_SUMS_SQL = f"""
-SELECT line_id, key, n_tokens, n_known, list_transform(s, lambda x: x / len(s)) AS scaled FROM {_sums(_T1)}
+SELECT line_id, key, n_tokens, n_known, list_transform(s, lambda x: x / len(s)) AS scaled FROM {sums_sql(_T1)}
 """
 
-UNIT_POOLED_SQL = f"SELECT line_id, key, vector FROM {_unit(_sums(_T1))}"
+UNIT_POOLED_SQL = f"SELECT line_id, key, vector FROM {unit_sql(sums_sql(_T1))}"
 
-TWEET_ASSIGNMENTS_SQL = f"SELECT line_id, key, cluster, dist2 FROM {_assign(_unit(_sums(_T1)), TWEET_MODEL)}"
+TWEET_ASSIGNMENTS_SQL = f"SELECT line_id, key, cluster, dist2 FROM {assign_sql(unit_sql(sums_sql(_T1)), TWEET_MODEL)}"
 
 PAGE_ASSIGNMENTS_SQL = (
     f"SELECT line_id, key AS url, cluster, dist2 FROM "
-    f"{_assign(_unit(_sums(_kept('pages', 'url', f'collection = {chr(39)}{_PC}{chr(39)}'))), PAGE_MODEL)}"
+    f"{assign_sql(unit_sql(sums_sql(kept_sql('pages', 'url', f'collection = {chr(39)}{_PC}{chr(39)}'))), PAGE_MODEL)}"
 )
 
-_ALL_ASSIGNED = f"""(SELECT '{TWEET_MODEL}' AS model, * FROM {_assign(_unit(_sums(_TALL)), TWEET_MODEL)}
-  UNION ALL SELECT '{PAGE_MODEL}', * FROM {_assign(_unit(_sums(_PALL)), PAGE_MODEL)})"""
+ALL_ASSIGNED_SQL = f"""(SELECT '{TWEET_MODEL}' AS model, * FROM {assign_sql(unit_sql(sums_sql(_TALL)), TWEET_MODEL)}
+  UNION ALL SELECT '{PAGE_MODEL}', * FROM {assign_sql(unit_sql(sums_sql(_PALL)), PAGE_MODEL)})"""
 
-FIXED_SIZES_SQL = f"SELECT model, collection, cluster, count(*) AS n FROM {_ALL_ASSIGNED} GROUP BY ALL"
+FIXED_SIZES_SQL = f"SELECT model, collection, cluster, count(*) AS n FROM {ALL_ASSIGNED_SQL} GROUP BY ALL"
 
 FIXED_COSTS_SQL = f"""
-SELECT model, collection, count(*) AS n, sum(dist2) AS wssse, max(dist2) AS worst FROM {_ALL_ASSIGNED} GROUP BY ALL
+SELECT model, collection, count(*) AS n, sum(dist2) AS wssse, max(dist2) AS worst FROM {ALL_ASSIGNED_SQL} GROUP BY ALL
 """
 
-ALL_TWEET_ASSIGNMENTS_SQL = f"SELECT line_id, collection, key, cluster, dist2 FROM {_assign(_unit(_sums(_TALL)), TWEET_MODEL)}"
+ALL_TWEET_ASSIGNMENTS_SQL = f"SELECT line_id, collection, key, cluster, dist2 FROM {assign_sql(unit_sql(sums_sql(_TALL)), TWEET_MODEL)}"
 
 ASSIGNMENT_LINES_SQL = f"""
-SELECT line_id, '(' || key || ',' || cluster::VARCHAR || ')' AS line FROM {_assign(_unit(_sums(_T1)), TWEET_MODEL)}
+SELECT line_id, '(' || key || ',' || cluster::VARCHAR || ')' AS line FROM {assign_sql(unit_sql(sums_sql(_T1)), TWEET_MODEL)}
 """
 
 SIMILAR_WORDS_SQL = """
@@ -259,7 +260,7 @@ SELECT word, rank::INTEGER AS rank, other, cosine FROM r WHERE rank <= 5
 """
 
 CLUSTER_TOP_TOKENS_SQL = f"""
-WITH a AS {_assign(_unit(_sums(_TALL)), TWEET_MODEL)},
+WITH a AS {assign_sql(unit_sql(sums_sql(_TALL)), TWEET_MODEL)},
 k AS {_TALL},
 o AS (SELECT a.cluster, unnest(k.tokens) AS token FROM a JOIN k USING (line_id)),
 c AS (SELECT cluster, token, count(*) AS n, CASE WHEN starts_with(token, '#') THEN 'hashtag' ELSE 'word' END AS kind

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skein.functions import text as T
 from skein.operators import hashtags as H
+from skein.plans.common import stable
 from skein.session import fresh_dir
 from skein.sources import lines as L
 from skein.sources import sinks as S
@@ -37,7 +38,7 @@ def hashtag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hashtag_count_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> tuple[DataFrame, str]:
     """Publish the tag-frequency table as 'hashtag<TAB>n' text, highest first."""
     out_dir = out_dir or fresh_dir(spark, "hashtag-counts")
-    counts = hashtag_counts(spark, tables_dir)
+    counts = stable(hashtag_counts(spark, tables_dir))
     S.write_tag_counts(counts, out_dir)
     return H.ordered_counts(counts), out_dir
 

@@ -17,7 +17,9 @@ columns and row groups they need.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.functions import text as T
@@ -89,7 +91,7 @@ def page_records(lines: DataFrame) -> DataFrame:
     """Crawl lines with at least eight tab-separated fields.
 
     Columns: line_id, collection, arrived_at, url, host, status, fetched_at,
-    title, text, n_fields.  Later fields are ignored.
+    title, text, links (null when absent), n_fields.  Later fields are ignored.
     """
     f = T.split_fields("value", T.TAB)
     return (
@@ -106,6 +108,7 @@ def page_records(lines: DataFrame) -> DataFrame:
             T.utc_time_z(T.field("_f", 5)).alias("fetched_at"),
             T.field("_f", 6).alias("title"),
             T.field("_f", 7).alias("text"),
+            T.field("_f", 8).alias("links"),
             F.size("_f").alias("n_fields"),
         )
     )
@@ -256,6 +259,20 @@ def collection_path(base_dir: str, kind: str, collection: str) -> str:
     raise ValueError(f"unknown kind {kind!r}")
 
 
+def scan_collections(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """All collection files of a kind (see :func:`collection_path`) as feed rows, in one scan.
+
+    A collection's name is taken from its path, and stays text: '007' keeps its zeros.
+    """
+    before, after = (re.escape(x) for x in collection_path("", kind, "*").split("*"))
+    folder = collection_path(base_dir, kind, "").rsplit("/", 1)[0]
+    rows = spark.read.option("recursiveFileLookup", True).text(folder)
+    # In the encoded path a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, f"^.*{before}([^/]+?){after}(/[^/]*)?$", 1)
+    return _feed_rows(rows, name, "collection")
+
+
 def scan_lines(spark: SparkSession, path: str, group: str, group_col: str = "collection") -> DataFrame:
     """Raw text files as feed rows: line_id, <group_col>, arrived_at, value.
 
@@ -263,10 +280,13 @@ def scan_lines(spark: SparkSession, path: str, group: str, group_col: str = "col
     tables).  ``line_id`` is unique within the scan and increases with the
     position in the input; ``arrived_at`` is the file's modification time.
     """
-    raw = spark.read.format("text").load(path)
+    return _feed_rows(spark.read.text(path), F.lit(group), group_col)
+
+
+def _feed_rows(raw: DataFrame, group: Column, group_col: str) -> DataFrame:
     return raw.select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.lit(group).alias(group_col),
+        group.alias(group_col),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         "value",
     )

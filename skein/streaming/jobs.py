@@ -214,14 +214,13 @@ ASSIGN_SCHEMA = "line_id long, collection string, key string, cluster int, dist2
 def run_assign_tweets_fixed(spark, source, words: DataFrame, centres: DataFrame, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Append the nearest fixed centre of every arriving tweet with a token."""
     log = BatchLog(spark, out_dir)
-    nearest, pool = E.nearest_udf(spark, centres), E.pooler(words, unit=True)
+    assign = E.assigner(words, centres)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.has(batch_id):
             return
         docs = L.tweet_docs(batch).where(F.size("tokens") > 0).select("line_id", "collection", "key", "tokens")
-        pooled = pool(docs).withColumn("_b", nearest("vector"))
-        log.write(pooled.select("line_id", "collection", "key", "_b.cluster", "_b.dist2"), batch_id)
+        log.write(assign(docs).select("line_id", "collection", "key", "cluster", "dist2"), batch_id)
 
     _run(feed_stream(spark, source, max_files_per_trigger), handle, checkpoint_dir, "assign_fixed")
     return log.read(ASSIGN_SCHEMA)

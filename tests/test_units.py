@@ -214,25 +214,6 @@ def test_assignment_lines_round_trip_and_refuse_existing(spark, scratch):
         S.write_assignments(df, path)
 
 
-def test_merges_in_batches_equal_one_merge(spark):
-    # Crawl records made up for the test: the same URL fetched three times, one without a time.
-    recs = spark.createDataFrame(
-        [
-            ("u1", 1, dt.datetime(2026, 6, 2), "old"),
-            ("u1", 2, dt.datetime(2026, 6, 3), "new"),
-            ("u1", 3, None, "no time"),
-            ("u2", 4, dt.datetime(2026, 6, 1), "x"),
-            ("u2", 5, dt.datetime(2026, 6, 1), "y"),
-        ],
-        "url string, line_id long, fetched_at timestamp, text string",
-    )
-    whole = {tuple(r) for r in FD.merge_latest_pages(None, recs).collect()}
-    first = FD.merge_latest_pages(None, recs.where("line_id in (2, 5)"))
-    stepwise = {tuple(r) for r in FD.merge_latest_pages(first, recs.where("line_id in (1, 3, 4)")).collect()}
-    assert whole == stepwise
-    assert {r[0]: (r[1], r[3], r[4]) for r in whole} == {"u1": (2, "new", 3), "u2": (5, "y", 2)}
-
-
 def test_hashing_matches_known_buckets(spark):
     df = spark.createDataFrame([("a",), ("b",), ("c",), ("été",)], "token string")
     got = {r.token: r.bucket for r in TF.token_buckets(df).collect()}
