@@ -61,14 +61,17 @@ def with_row_key(docs: DataFrame, name: str = "_row") -> DataFrame:
 
     The numbers hold for one pass over the rows: another pass may split the
     input elsewhere, as the size of splits depends on the cores at that moment.
-    Use :func:`stored_with_row_key` where rows are read again or joined by number.
+    Use :func:`stored_rows` where rows are read again or joined by number.
     """
     return docs.withColumn(name, F.monotonically_increasing_id())
 
 
-def stored_with_row_key(docs: DataFrame) -> DataFrame:
-    """Number the rows in ``_row`` and store them with their numbers, which are then the same in every pass."""
-    return stored(with_row_key(docs), "numbered-rows")
+def stored_rows(table: DataFrame) -> DataFrame:
+    """(_row, doc): number the rows and store them with their numbers, which are then the same in every pass.
+
+    ``doc`` is the whole row, so no column name of the table clashes with one of an operator's own.
+    """
+    return stored(table.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("doc")), "numbered-rows")
 
 
 def crc_remainder(doc_id: str, parts: int) -> Column:

@@ -17,7 +17,7 @@ from skein.session import read_table
 
 BLOCK_BYTES = 2048
 # A block is common if it is more than one in so many of all blocks, so there are fewer common ones than that.
-COMMON = 500
+COMMON = 10_000
 BUCKET_BITS = 20
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from skein.llm.common import saved, stored, stored_with_row_key
+from skein.llm.common import saved, stored, stored_rows
 from skein.session import read_table
 
 MIN_WORDS = 40
@@ -105,24 +105,25 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     of which nothing is left are empty.  ``n_chars``, if there, is brought up
     to date.
     """
-    names = [c for c in docs.columns if c != "lines_removed"]
-    docs = stored_with_row_key(docs.select(*[F.col(f"`{c}`") for c in names]))
-    cuts = later_copies(stored(line_table(docs.select("_row", "doc_id", "text")), "lines"), min_words)
+    rows = stored_rows(docs.drop("lines_removed"))
+    cuts = later_copies(stored(line_table(rows.select("_row", "doc.doc_id", "doc.text")), "lines"), min_words)
     before = W.partitionBy("_row").orderBy("start", "stop").rowsBetween(W.unboundedPreceding, -1)
     cuts = cuts.withColumn("free", F.coalesce(F.max("stop").over(before), F.lit(0)))
     gap = F.when(F.col("start") > F.col("free"), F.struct("free", "start"))
     kept = cuts.groupBy("_row").agg(F.array_sort(F.collect_list(gap)).alias("gaps"), F.max("stop").alias("rest"))
     kept = stored(kept, "kept-lines")
-    lines = F.split("text", "\n")
+    lines = F.split("doc.text", "\n")
     parts = F.transform("gaps", lambda g: F.slice(lines, g["free"] + 1, g["start"] - g["free"]))
     left = F.concat(F.flatten(parts), F.slice(lines, F.col("rest") + 1, F.greatest(F.size(lines) - F.col("rest"), F.lit(0))))
     cut = F.col("rest").isNotNull()
-    out = docs.join(kept, "_row", "left").withColumn("_left", F.when(cut, left))
-    out = out.withColumn("lines_removed", F.when(cut, F.size(lines) - F.size("_left")).otherwise(0))
-    out = out.withColumn("text", F.when(cut, F.array_join("_left", "\n")).otherwise(F.col("text")))
-    if "n_chars" in names:
-        out = out.withColumn("n_chars", F.when(cut, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*[F.col(f"`{c}`") for c in names], "lines_removed")
+    out = rows.join(kept, "_row", "left").withColumn("left", F.when(cut, left))
+    removed = F.when(cut, F.size(lines) - F.size("left")).otherwise(0)
+    doc = F.col("doc").withField("text", F.when(cut, F.array_join("left", "\n")).otherwise(F.col("doc.text")))
+    out = out.select("doc", doc.alias("new"), removed.alias("lines_removed"))
+    if "n_chars" in docs.columns:
+        count = F.when(F.col("lines_removed") > 0, F.length("new.text").cast(docs.schema["n_chars"].dataType))
+        out = out.withColumn("new", F.col("new").withField("n_chars", count.otherwise(F.col("doc.n_chars"))))
+    return out.select("new.*", "lines_removed")
 
 
 def repeated_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:

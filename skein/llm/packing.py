@@ -21,7 +21,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from skein.llm.common import saved, utf8, with_row_key
-from skein.llm.tokens import WordEncoder
+from skein.llm.tokens import shared_encoder
 from skein.session import read_table
 
 LENGTH = 4096
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, with_ids
     names = ["_row", "doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = shared_encoder(tokenizer)
         for b in batches:
             texts = [*utf8(b.column("text"))]
             ends = np.cumsum([len(t) for t in texts]) // GROUP_BYTES

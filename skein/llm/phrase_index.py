@@ -10,20 +10,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from skein.llm.common import saved, stored, stored_with_row_key, utf8
+from skein.llm.common import saved, stored, stored_rows, utf8
 from skein.session import read_table
 
 SEGMENT_WORDS = 1 << 20
 SLICE = 1 << 20
 QUERY_WORDS = 1 << 20
+# Windows, and places of their rarest words, that are checked at a time.
+WINDOWS, CANDIDATES = 1 << 16, 1 << 21
 
 # Words are runs of digits, lower-cased ASCII letters and all other characters beyond ASCII.
 FOLD = bytes(i + 32 if 65 <= i <= 90 else i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
@@ -97,40 +101,100 @@ def build_index(docs: DataFrame) -> DataFrame:
     return stored(docs.select("doc_id", "text").mapInArrow(run, INDEX.format(kind=kind)), "phrase-index")
 
 
-def phrase_starts(lists: list[np.ndarray], first: np.ndarray, slack: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """First and last place of each match of the words with these places, in order, each up to ``slack`` places off.
+@dataclass
+class Phrases:
+    """Items as numbers of their words: those of item ``i`` are ``words[ends[i]:ends[i + 1]]``."""
 
-    A match lies within one document; ``first`` has the places where documents start.
+    words: np.ndarray
+    ends: np.ndarray
+    items: pa.Array
+
+
+def query_blocks(items: DataFrame) -> Iterator[tuple[Phrases, pa.Table]]:
+    """All items that have words, in blocks of a bounded number of words, and each block's words with their numbers.
+
+    Spark deals the items to blocks by hash, so only one block at a time is on
+    the driver.
+    """
+
+    def sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            split = [[w.decode() for part in word_slices(t) for w in part] for t in utf8(b.column("text"))]
+            yield pa.RecordBatch.from_arrays([b.column("item_id"), pa.array(split, pa.list_(pa.string()))], names=["item_id", "words"])
+
+    kind = items.schema["item_id"].dataType.simpleString()
+    split = items.select("item_id", "text").mapInArrow(sized, f"item_id {kind}, words array<string>").where("size(words) > 0")
+    split = saved(split)
+    blocks = -(-(split.agg(F.sum(F.size("words"))).first()[0] or 0) // QUERY_WORDS)
+    for block in range(blocks):
+        here = split.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block).toArrow()
+        lists = here.column("words").combine_chunks()
+        coded = lists.flatten().dictionary_encode()
+        if len(coded):
+            ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+            numbers = pa.array(np.arange(len(coded.dictionary), dtype=np.int32))
+            yield (
+                Phrases(coded.indices.to_numpy().astype(np.int32), ends, here.column("item_id").combine_chunks()),
+                pa.table({"word": coded.dictionary, "number": numbers}),
+            )
+
+
+def phrase_matches(phrases: Phrases, lists: list[np.ndarray], numbers: np.ndarray, first: np.ndarray, size: int, window: int, slack: int) -> np.ndarray:
+    """Rows (item, first place, last place) of all matches of the phrases' windows in a segment.
+
+    ``lists`` are the places of the words ``numbers``, ``first`` the places
+    where documents start, and ``size`` is the segment's number of words.  All
+    windows are searched together: from the places of each one's rarest word,
+    the lists of its other words, shifted by their offsets, are intersected
+    from rare to frequent.  Each word may be ``slack`` places off, the first
+    place in reach counts, and a match lies within one document.
     """
-    order = sorted(range(len(lists)), key=lambda k: len(lists[k]))
-    start = lists[order[0]] - order[0]
-    low, high = lists[order[0]], lists[order[0]]
-    doc = np.searchsorted(first, low, "right")
-    begin, end = first[doc - 1], np.append(first, np.iinfo(np.int64).max)[doc]
-    for k in order[1:]:
-        if not len(start):
-            break
-        at = np.searchsorted(lists[k], np.maximum(start + k - slack, begin))
-        found = lists[k][np.minimum(at, len(lists[k]) - 1)]
-        hit = (at < len(lists[k])) & (found <= start + k + slack) & (found < end)
-        start, found, begin, end = start[hit], found[hit], begin[hit], end[hit]
-        low, high = np.minimum(low[hit], found), np.maximum(high[hit], found)
-    return low, high
-
-
-def query_blocks(items: DataFrame) -> Iterator[list[tuple]]:
-    """(item_id, words) of all items, in blocks of a bounded number of words."""
-    block, size = [], 0
-    for item, text in items.select("item_id", F.coalesce("text", F.lit(""))).toLocalIterator():
-        words = [w.decode() for part in word_slices(memoryview(text.encode())) for w in part]
-        if words:
-            block.append((item, words))
-            size += len(words)
-        if size >= QUERY_WORDS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+    counts = np.zeros(max(int(phrases.words.max()), int(numbers.max(initial=0))) + 1, np.int64)
+    counts[numbers] = [len(x) for x in lists]
+    starts = np.cumsum(counts) - counts
+    order = np.argsort(numbers)
+    places = np.concatenate([*(lists[i] for i in order), np.zeros(0, np.int64)])
+    # The lists turned round: which word lies at each place.
+    lying = np.full(size + 1, -1, np.int32)
+    lying[places] = np.repeat(numbers[order], counts[numbers[order]])
+    doc_ends = np.append(first[1:], size)
+    lengths = np.diff(phrases.ends)
+    missing = np.append(0, np.cumsum(counts[phrases.words] == 0))
+    out = [np.zeros((0, 3), np.int64)]
+    for width in np.unique(np.minimum(lengths, window)).tolist():
+        full = lengths >= window if width == window else lengths == width
+        begins = np.repeat(full, np.maximum(lengths - width, 0) + 1)
+        item = np.repeat(np.arange(len(lengths)), np.maximum(lengths - width, 0) + 1)[begins]
+        new = np.append(True, item[1:] != item[:-1])
+        inside = np.arange(len(item)) - np.maximum.accumulate(np.where(new, np.arange(len(item)), 0))
+        at = phrases.ends[item] + inside
+        there = missing[at + width] == missing[at]
+        at, item = at[there], item[there]
+        for low in range(0, len(at), WINDOWS):
+            words = phrases.words[at[low : low + WINDOWS, None] + np.arange(width)]
+            by_count = np.argsort(counts[words], axis=1, kind="stable")
+            rarest = np.take_along_axis(words, by_count[:, :1], 1)[:, 0]
+            found = counts[rarest]
+            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(found) // CANDIDATES)) + 1).tolist(), len(found)]
+            for a, b in zip(cuts, cuts[1:]):
+                w = np.repeat(np.arange(a, b), found[a:b])
+                place = places[np.arange(len(w)) + np.repeat(starts[rarest[a:b]] - np.cumsum(found[a:b]) + found[a:b], found[a:b])]
+                doc = np.searchsorted(first, place, "right") - 1
+                begin, end = first[doc], doc_ends[doc]
+                start, least, most = place - by_count[w, 0], place, place
+                for k in range(1, width):
+                    offset = by_count[w, k]
+                    word, here = words[w, offset], np.full(len(w), -1)
+                    for off in range(slack, -slack - 1, -1):
+                        spot = start + offset + off
+                        hit = (spot >= begin) & (spot < end)
+                        hit[hit] = lying[spot[hit]] == word[hit]
+                        here[hit] = spot[hit]
+                    hit = here >= 0
+                    w, begin, end, start, here = w[hit], begin[hit], end[hit], start[hit], here[hit]
+                    least, most = np.minimum(least[hit], here), np.maximum(most[hit], here)
+                out.append(np.stack([item[low + w], least, most], 1))
+    return np.concatenate(out)
 
 
 def find_windows(index: DataFrame, items: DataFrame, window: int = 10, slack: int = 0) -> DataFrame:
@@ -145,44 +209,31 @@ def find_windows(index: DataFrame, items: DataFrame, window: int = 10, slack: in
     spark = index.sparkSession
     kind = items.schema["item_id"].dataType.simpleString()
     out = None
-    for block in query_blocks(items):
-        sent = spark.sparkContext.broadcast(block)
-        words = spark.createDataFrame([(w,) for w in {w for _, ws in block for w in ws}], "word string")
-        lists = index.join(F.broadcast(words), "word", "left_semi").select("segment", "word", "first", "n", "places")
-        docs = index.where("word is null and n > 0").select("segment", "word", "first", "n", "places")
+    for phrases, words in query_blocks(items):
+        sent = spark.sparkContext.broadcast(phrases)
+        lists = index.join(F.broadcast(spark.createDataFrame(words)), "word").select("segment", "number", "first", "n", "places")
+        docs = index.where("word is null and n > 0").select("segment", F.lit(None).cast("int").alias("number"), "first", "n", "places")
 
         def search(table: pa.Table) -> pa.Table:
-            is_word = table.column("word").is_valid().to_numpy()
-            found, rows = table.filter(pa.array(is_word)), table.filter(pa.array(~is_word))
-            first = np.sort(rows.column("first").to_numpy())
-            steps = zip(found.column("word").to_pylist(), found.column("places").to_pylist())
-            places = {w: np.cumsum(np.frombuffer(p, "<i4"), dtype=np.int64) for w, p in steps}
-            matches = []
-            for item, ws in sent.value:
-                lists = [places.get(w) for w in ws]
-                size = min(window, len(ws))
-                spans = []
-                missing = -1
-                for k, one in enumerate(lists):
-                    missing = k if one is None else missing
-                    if k + 1 - size > missing:
-                        low, high = phrase_starts(lists[k + 1 - size : k + 1], first, slack)
-                        if len(low):
-                            spans.append(np.stack([low, high + 1], 1))
-                if spans:
-                    spans = np.unique(np.concatenate(spans), axis=0)
-                    doc = np.searchsorted(first, spans[:, 0], "right") - 1
-                    reach = np.maximum.accumulate(spans[:, 1]) if len(spans) else spans[:, 1]
-                    new = np.flatnonzero(np.append(True, (spans[1:, 0] > reach[:-1]) | (doc[1:] != doc[:-1]))[: len(spans)])
-                    stops = reach[np.append(new[1:], len(spans)) - 1] if len(new) else reach
-                    matches += zip(first[doc[new]].tolist(), [item] * len(new), spans[new, 0].tolist(), stops.tolist())
-            segment = table.column("segment")[0].as_py()
-            columns = [*zip(*matches)] or [[]] * 4
-            kinds = pa.int64(), arrow_item, pa.int64(), pa.int64()
-            arrays = [pa.array([segment] * len(matches), pa.int64()), *(pa.array(c, t) for c, t in zip(columns, kinds))]
+            is_word = table.column("number").is_valid()
+            found, rows = table.filter(is_word), table.filter(pc.invert(is_word))
+            firsts, sizes = rows.column("first").to_numpy(), rows.column("n").to_numpy()
+            first = np.sort(firsts)
+            lists = [np.cumsum(np.frombuffer(p.as_buffer(), "<i4"), dtype=np.int64) for p in found.column("places")]
+            spans = phrase_matches(sent.value, lists, found.column("number").to_numpy(), first, int((firsts + sizes).max()), window, slack)
+            spans = spans[np.lexsort((spans[:, 2], spans[:, 1], spans[:, 0]))]
+            item, start, stop = spans[:, 0], spans[:, 1], spans[:, 2] + 1
+            doc = np.searchsorted(first, start, "right") - 1
+            # Items follow each other far apart, so the furthest stop so far is the item's own.
+            apart = item * (int(first[-1] + sizes.sum()) + 1)
+            reach = np.maximum.accumulate(stop + apart) - apart
+            new = np.ones(len(spans), bool)
+            new[1:] = (item[1:] != item[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] > reach[:-1])
+            last = np.append(new[1:], True)[: len(spans)]
+            segment = np.full(int(new.sum()), table.column("segment")[0].as_py())
+            arrays = [pa.array(segment), pa.array(first[doc[new]]), sent.value.items.take(pa.array(item[new])), pa.array(start[new]), pa.array(reach[last])]
             return pa.Table.from_arrays(arrays, names=["segment", "first", "item_id", "start", "stop"])
 
-        arrow_item = {"bigint": pa.int64(), "int": pa.int32()}.get(kind, pa.string())
         schema = f"segment long, first long, item_id {kind}, start long, stop long"
         found = saved(lists.union(docs).groupBy("segment").applyInArrow(search, schema))
         out = found if out is None else out.union(found)
@@ -221,10 +272,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 
 def uncontaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows of ``docs`` in which no window of a benchmark item occurs."""
-    docs = stored_with_row_key(docs)
-    found = contamination(docs.select(F.col("_row").alias("doc_id"), "text"), benchmark, window)
+    rows = stored_rows(docs)
+    found = contamination(rows.select(F.col("_row").alias("doc_id"), "doc.text"), benchmark, window)
     dirty = stored(found.where("contaminated").select(F.col("doc_id").alias("_row")), "contaminated")
-    return docs.join(dirty, "_row", "left_anti").drop("_row")
+    return rows.join(dirty, "_row", "left_anti").select("doc.*")
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.llm.common import crc_remainder, labelled_sample, prior_shift, utf8, with_columns
+from skein.llm.common import crc_remainder, free_name, labelled_sample, prior_shift, utf8, with_columns
 from skein.session import read_table
 
 CHUNK, STEP, BLOCK = 512, 448, 4
@@ -196,5 +196,5 @@ def quality_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.3)
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents whose quality score reaches ``threshold``, with their columns as they were."""
-    score = "_quality_score"
+    score = free_name(docs.columns, "_quality_score")
     return score_texts(docs, fitted(docs, labels), score=score).where(F.col(score) >= threshold).drop(score)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from skein.llm.common import saved, stored_with_row_key, with_row_key
+from skein.llm.common import free_name, saved, stored_rows, with_row_key
 from skein.session import read_table
 
 LIMIT = 64 << 20
@@ -56,11 +56,14 @@ def shard_directory(docs: DataFrame, max_bytes: int = LIMIT) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = LIMIT) -> DataFrame:
-    """Write ``docs`` under a new folder, one sub-folder ``shard=...`` per shard; return the directory."""
-    docs = stored_with_row_key(docs)
-    places = saved(shard_directory(docs.select("_row", "doc_id", "text"), max_bytes))
-    out = docs.join(places.select("_row", F.concat(F.lit("b"), "shard").alias("shard")), "_row").drop("_row")
-    out.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` under a new folder, one sub-folder ``shard=...`` per shard; return the directory.
+
+    If the table has a column ``shard``, underscores are added to the name of the sub-folders.
+    """
+    rows, name = stored_rows(docs), free_name(docs.columns, "shard")
+    places = saved(shard_directory(rows.select("_row", "doc.doc_id", "doc.text"), max_bytes))
+    out = rows.join(places.select("_row", "shard"), "_row").select("doc.*", F.concat(F.lit("b"), "shard").alias(name))
+    out.repartition(name).write.partitionBy(name).parquet(path)
     return places.select("shard", "depth", "shard_bytes", "shard_rows").distinct()
 
 

@@ -18,13 +18,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.common import saved, stored, stored_with_row_key, utf8, with_columns
+from skein.llm.common import saved, stored, stored_rows, utf8, with_columns
 from skein.llm.components import connected_components
 from skein.session import read_table
 
 SEED = 42
 LOWER = bytes(i + 32 if 65 <= i <= 90 else 32 if 9 <= i <= 13 else i for i in range(256))
 SLICE = 1 << 16
+# Halves of a fingerprint shared by more fingerprints than this, and by more than one in so many of all, are crowded.
+CROWD, CROWDED = 1000, 20_000
 
 
 def fingerprint(text: memoryview, shingle: int) -> int:
@@ -83,6 +85,17 @@ def group_links(prints: np.ndarray, bits: int) -> Iterator[tuple[np.ndarray, np.
                 left = left[~hit]
 
 
+def crowded_keys(halves: DataFrame) -> DataFrame:
+    """The keys that a crowded half is spread to, at most ``33 * 2 * CROWDED`` of them.
+
+    ``halves`` has a row per fingerprint and half: keys, its own and those of
+    its one-bit neighbours.
+    """
+    total = halves.count()
+    own = halves.groupBy(F.col("keys")[0].alias("own")).agg(F.count("*").alias("n"), F.first("keys").alias("keys"))
+    return saved(own.where(F.col("n") > max(CROWD, total // (2 * CROWDED))).select(F.explode("keys").alias("key")).distinct())
+
+
 def near_links(prints: DataFrame, bits: int) -> DataFrame:
     """(a, b) links between distinct fingerprints (column ``_print``) that join all pairs within ``bits`` (0 to 5).
 
@@ -90,6 +103,10 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     differences.  Each half is spread under itself and its one-bit
     neighbours, so two halves up to two bits apart share a key.  What shares a
     key lies together after one shuffle and sort.
+
+    Under a crowded key, the other half is cut into ``bits + 1`` sections, of
+    which two near fingerprints share at least one, and each section makes a
+    key of its own.  So a crowd is dealt to many tasks and compared in parts.
     """
     if not 0 <= bits <= 5:
         raise ValueError("a distance of 0 to 5 bits is supported")
@@ -97,7 +114,14 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     halves = F.shiftrightunsigned("_print", 32), F.col("_print").bitwiseAND(0xFFFFFFFF)
     first = F.transform(flips, lambda f: halves[0].bitwiseXOR(f))
     second = F.transform(flips, lambda f: halves[1].bitwiseXOR(f) + F.lit(1 << 32))
-    spread = prints.select(F.explode(F.concat(first, second)).alias("key"), "_print")
+    both = F.array(F.struct(first.alias("keys"), halves[1].alias("rest")), F.struct(second.alias("keys"), halves[0].alias("rest")))
+    spread = prints.select("_print", F.explode(both).alias("x")).select("_print", "x.*")
+    crowded = F.broadcast(crowded_keys(spread).withColumn("crowded", F.lit(True)))
+    spread = spread.select("_print", "rest", F.explode("keys").alias("key")).join(crowded, "key", "left")
+    edges = [32 * i // (bits + 1) for i in range(bits + 2)]
+    part = lambda i: F.shiftrightunsigned("rest", edges[i]).bitwiseAND((1 << edges[i + 1] - edges[i]) - 1)
+    parts = F.array(*[F.xxhash64("key", F.lit(i), part(i)) for i in range(bits + 1)])
+    spread = spread.select(F.explode(F.when(F.col("crowded"), parts).otherwise(F.array("key"))).alias("key"), "_print")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest_key, rest = np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -119,14 +143,16 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
     return spread.repartition("key").sortWithinPartitions("key", "_print").mapInArrow(run, "a long, b long").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int, bits: int) -> DataFrame:
-    """``docs`` without its text, with ``_print``, ``group`` and ``component``: the smallest doc_id reachable over near links.
+def near_duplicates(docs: DataFrame, shingle: int, bits: int, *keep: str) -> DataFrame:
+    """(doc_id, _print, group, component) of each row: ``component`` is the smallest doc_id reachable over near links.
+
+    Columns named in ``keep`` are carried along.
 
     Fingerprints up to ``bits`` apart are linked; equal ones always are.
     Null and empty texts have fingerprint 0 and are linked like any other.
     Null ids count as larger than all others.
     """
-    rows = saved(with_fingerprint(docs, shingle))
+    rows = saved(with_fingerprint(docs.select("doc_id", *keep, "text"), shingle))
     distinct = saved(rows.groupBy("_print").agg(F.min("doc_id").alias("first")))
     groups = connected_components(near_links(distinct.select("_print"), bits), "a", "b")
     label = distinct.join(groups.withColumnRenamed("node", "_print"), "_print", "left")
@@ -146,9 +172,9 @@ def near_duplicate_report(spark: SparkSession, tables_dir: str, shingle: int = 4
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """Keep one document of each near-duplicate group: the smallest doc_id (null ids last), of repeated ids the first row."""
-    docs = stored_with_row_key(docs)
-    found = near_duplicates(docs.select("doc_id", "_row", "text"), shingle, bits)
+    rows = stored_rows(docs)
+    found = near_duplicates(rows.select("_row", "doc.doc_id", "doc.text"), shingle, bits, "_row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
     kept = saved(found.groupBy("group").agg(F.min(order).alias("x")).select("x._row"))
     dropped = stored(found.select("_row").join(kept, "_row", "left_anti"), "near-duplicates")
-    return docs.join(dropped, "_row", "left_anti").drop("_row")
+    return rows.join(dropped, "_row", "left_anti").select("doc.*")

@@ -15,14 +15,14 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm.common import stored, stored_with_row_key, utf8
+from skein.llm.common import stored, stored_rows, utf8
 from skein.session import fresh_dir, read_table
 
 ARCHIVE_BYTES = 1 << 30
@@ -33,13 +33,13 @@ RECORD = "page_id {kind}, url string, record_type string, payload_bytes long, pa
 
 
 def opened(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a location such as file:/x, hdfs://..., s3://... or /x."""
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", path))
+    """The file system and path of a location such as file:/x, hdfs://..., s3a://... or /x."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "file:///", path)))
 
 
 def record(page: tuple[int, int | None], url: str | None, payload: bytes, digest: str, first: tuple | None, date: str) -> bytes:
     """One compressed record: a response, or a revisit of the record ``first`` that has the same payload."""
-    name = lambda p: f"<urn:page:{p[0]}:{'' if p[1] is None else p[1]}>"
+    name = lambda p: f"<urn:page:{p[0]}{'' if p[1] is None else ':' + quote(str(p[1]), safe='')}>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if first else http + payload
     head = [
@@ -66,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     run again writes a new archive; the index names the valid ones only.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    pages = stored_with_row_key(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")))
+    pages = stored_rows(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))).select("_row", "doc.*")
     pages = pages.withColumn("sha", F.sha1(F.col("html").cast("binary")))
     equal = pages.where(F.octet_length("html") >= min_bytes).groupBy("sha")
     equal = equal.agg(F.max(F.struct("page_id", "_row")).alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -115,7 +115,7 @@ def parsed(data: bytes) -> dict:
         found = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         if found != digest or size != len(payload):
             raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    page = lambda name: (fields[name].strip("<>").rpartition(":")[2] or None) if name in fields else None
+    page = lambda name: unquote(fields[name][1:-1].split(":")[3]) if fields.get(name, "").count(":") == 3 else None
     return {
         "page_id": page("WARC-Record-ID"), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
         "payload_bytes": size, "payload_digest": digest, "refers_to": page("WARC-Refers-To"), "payload": payload,

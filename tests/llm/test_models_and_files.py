@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import corpus_pipeline
 import numpy as np
 import pytest
-from skein.llm import packing, quality, toxicity, warc
+from skein.llm import packing, quality, tokens, toxicity, warc
 from skein.llm.tokens import WordEncoder
 from skein.session import read_table
 from tokenizers import Tokenizer
@@ -79,6 +79,15 @@ def test_word_ids_equal_the_tokenizer():
         assert [x.tolist() for x in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_word_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT", 20)
+    monkeypatch.setattr(tokens, "GROUP_BYTES", 50)
+    path = packing.default_tokenizer()
+    texts = [f"Often, word{i} often! x{i % 7} été{i} ÉTÉ, plain" + " tail" * (i % 30) for i in range(60)]
+    got = WordEncoder(path).encode([memoryview(t.encode()) for t in texts])
+    assert [x.tolist() for x in got] == [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_round_trip(spark, tables):
     from skein.llm.common import saved, with_row_key
 
@@ -139,6 +148,14 @@ def test_archives_round_trip(spark, tmp_path):
     assert set(large.values()) == {"response"}
 
 
+def test_text_ids_of_pages_come_back(spark, tmp_path):
+    ids = ["site:1", "site:2", "", None, "a>b ü", "%3A"]
+    pages = spark.createDataFrame([(i, "u", "same") for i in ids], "page_id string, url string, html string")
+    rows = warc.read_records(warc.write_archives(pages, str(tmp_path / "out"))).collect()
+    assert Counter(r["page_id"] for r in rows) == Counter(ids)
+    assert {r["refers_to"] for r in rows if r["record_type"] == "revisit"} == {"site:2"}
+
+
 def test_requests_join_neighbours():
     rows = [(0, 10), (10, 5), (15 + warc.GAP, 5), (10 * warc.GAP, 7), (10 * warc.GAP, 7)]
     assert [(a, b, len(m)) for a, b, m in warc.ranges(rows)] == [(0, 20 + warc.GAP, 3), (10 * warc.GAP, 10 * warc.GAP + 7, 2)]

@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
-from skein.llm import exact_dedup, line_dedup, phrase_index, private_data, sharding, simhash, warc
+from pyspark.sql import functions as F
+from skein.llm import exact_dedup, line_dedup, phrase_index, private_data, quality, sharding, simhash, warc
 from skein.session import read_table
 
 KINDS = {
@@ -151,6 +152,35 @@ def test_proximity_matches_at_the_start_of_a_document(spark, documents):
         assert [tuple(r) for r in phrase_index.find_windows(index, items, slack=slack).select("first", "start", "stop").collect()] == [(2, 2, 4)]
 
 
+@pytest.mark.parametrize("slack", [0, 2])
+def test_windows_match_a_word_by_word_search(spark, documents, monkeypatch, slack):
+    rng = random.Random(slack)
+    word = lambda: "abcdefgh"[min(7, int(rng.expovariate(0.6)))]
+    texts = [" ".join(word() for _ in range(rng.randint(0, 60))) for _ in range(25)]
+    items = [" ".join(word() for _ in range(rng.randint(1, 9))) for _ in range(12)]
+    want = set()
+    for (i, item), (d, text) in itertools.product(enumerate(items), enumerate(texts)):
+        q, w = item.split(), text.split()
+        size = min(4, len(q))
+        for k, p in itertools.product(range(len(q) - size + 1), range(len(w))):
+            counts = [sum(t.split().count(x) for t in texts) for x in q[k : k + size]]
+            rare = counts.index(min(counts))
+            if w[p] == q[k + rare]:
+                near = [[x for x in range(p - rare + j - slack, p - rare + j + slack + 1) if 0 <= x < len(w) and w[x] == q[k + j]] for j in range(size)]
+                near[rare] = [p]
+                if all(near):
+                    first = [x[0] for x in near]
+                    want.update((d, i, x) for x in range(min(first), max(first) + 1))
+    monkeypatch.setattr(phrase_index, "CANDIDATES", 50)
+    monkeypatch.setattr(phrase_index, "WINDOWS", 7)
+    index = phrase_index.build_index(documents(enumerate(texts)).coalesce(1))
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = phrase_index.find_windows(index, table, window=4, slack=slack)
+    docs = index.where("word is null and n > 0").select("segment", "first", "doc_id")
+    rows = found.join(docs, ["segment", "first"]).collect()
+    assert {(r["doc_id"], r["item_id"], x - r["first"]) for r in rows for x in range(r["start"], r["stop"])} == want
+
+
 def test_empty_tables(spark, documents):
     none = documents([])
     items = spark.createDataFrame([], "item_id long, text string")
@@ -209,9 +239,9 @@ def test_near_duplicates_match_all_pairs(spark, tables):
     assert Counter(map(tuple, got)) == Counter((i, f"{p:016x}", first.get(top(p))) for i, p in rows)
 
 
-def test_every_pair_in_reach_is_linked(spark):
-    import random
-
+@pytest.mark.parametrize("crowd", [1000, 2])
+def test_every_pair_in_reach_is_linked(spark, monkeypatch, crowd):
+    monkeypatch.setattr(simhash, "CROWD", crowd)
     rng = random.Random(5)
     base = [rng.getrandbits(64) for _ in range(40)]
     prints = {b ^ sum(1 << k for k in rng.sample(range(64), rng.randint(0, 5))) for b in base for _ in range(8)}
@@ -334,6 +364,26 @@ def test_shards_keep_the_limit_and_all_rows(spark, documents, tmp_path):
     assert len(os.listdir(tmp_path / "out")) >= len(shards)
 
 
+def test_columns_named_like_an_operators_own_come_back(spark, tmp_path):
+    names = ["_row", "_left", "left", "rest", "gaps", "shard", "group", "doc", "new", "first", "component", "contaminated", "_quality_score"]
+    own = {n: f"{n} of the table" for n in names}
+    texts = [PASSAGE, PASSAGE + "\nan end of its own", "other words of this text alone"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").withColumns({k: F.lit(v) for k, v in own.items()})
+    benchmark = spark.createDataFrame([(1, "words of this text alone")], "item_id long, text string")
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    sharding.write_shards(docs, str(tmp_path / "out"), max_bytes=100)
+    for out in (
+        line_dedup.without_repeated_lines(docs),
+        simhash.one_of_each_group(docs),
+        phrase_index.uncontaminated(docs, benchmark),
+        quality.good_documents(docs, labels, threshold=0),
+        spark.read.parquet(str(tmp_path / "out")),
+    ):
+        assert {*docs.columns} <= {*out.columns}
+        rows = [r.asDict() for r in out.select(*names).collect()]
+        assert len(rows) > 1 and all(r == own for r in rows)
+
+
 @pytest.mark.parametrize("kind", ["string", "int"])
 def test_other_id_types_and_columns(spark, kind):
     docs = spark.createDataFrame([("1", "a b c d e"), ("2", "a b c d e")], "doc_id string, text string").selectExpr(f"cast(doc_id as {kind}) doc_id", "text", "'x' score", "1 n", "2 first")
