@@ -66,10 +66,11 @@ def user_feature_vectors(posts: DataFrame, min_doc_freq: int, path: str,
 
 
 def cluster_users(posts: DataFrame, k: int = USER_K, min_doc_freq: int = USER_MIN_DOC_FREQ,
-                  max_iter: int = USER_MAX_ITER, seed: int = 42) -> ClusteringRun:
+                  max_iter: int = USER_MAX_ITER, seed: int = 42, partitions: int = KM.TRAINING_PARTITIONS) -> ClusteringRun:
+    """Cluster the users of ``posts`` (user, tags) by TF-IDF vectors of their hashtags; training runs in ``partitions`` tasks."""
     spark = posts.sparkSession
     feats, weights = user_feature_vectors(posts, min_doc_freq, fresh_dir(spark, "user-features"))
-    model = KM.fit(feats, k, max_iter, seed, "kfeatures", order="user")
+    model = KM.fit(feats, k, max_iter, seed, "kfeatures", order="user", partitions=partitions)
     centres = KM.centres_table(spark, model)
     assigned = KM.assign(model, feats, "kfeatures")
     cost = KM.total_cost(KM.cluster_costs(assigned, centres, "kfeatures")).first()["wssse"]
@@ -83,9 +84,9 @@ def cluster_users(posts: DataFrame, k: int = USER_K, min_doc_freq: int = USER_MI
     )
 
 
-def users_run(spark: SparkSession, tables_dir: str, k: int, min_doc_freq: int) -> ClusteringRun:
+def users_run(spark: SparkSession, tables_dir: str, k: int, min_doc_freq: int, partitions: int = KM.TRAINING_PARTITIONS) -> ClusteringRun:
     raw = L.read_lines(spark, tables_dir, L.POSTS)
-    run = cluster_users(L.post_records(raw), k, min_doc_freq)
+    run = cluster_users(L.post_records(raw), k, min_doc_freq, partitions=partitions)
     run.quarantine = L.post_quarantine(raw)
     return run
 

@@ -99,6 +99,12 @@ def latest_per_key(updates: DataFrame, keys: list[str], values: list[str]) -> Da
     )
 
 
+def current_table(log: BatchLog, schema: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The latest row per key of a log of changed rows, which is compacted if it has grown long."""
+    log.compact(schema, keys, values)
+    return latest_per_key(log.read(schema), keys, values)
+
+
 def run_hashtag_counts(spark, source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Running (collection, hashtag) occurrence counts.
 
@@ -115,7 +121,7 @@ def run_hashtag_counts(spark, source, out_dir, checkpoint_dir, max_files_per_tri
         .agg(F.count(F.lit(1)).alias("n"))
     )
     _run_updates(counts, log, checkpoint_dir, "hashtag_counts")
-    return latest_per_key(log.read(COUNT_UPDATES_SCHEMA), ["collection", "hashtag"], ["n"])
+    return current_table(log, COUNT_UPDATES_SCHEMA, ["collection", "hashtag"], ["n"])
 
 
 def stream_hashtag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,23 +131,38 @@ def stream_hashtag_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # ------------------------------------------------------------------ hourly windows
 
-WINDOW_SCHEMA = "hour timestamp, hashtag string, n long"
-WINDOW_UPDATES_SCHEMA = "hour timestamp, hashtag string, n long, batch long"
+WINDOW_UPDATES_SCHEMA = "seen struct<start: timestamp, end: timestamp>, hour timestamp, hashtag string, n long, batch long"
+ARRIVALS_SCHEMA = "seen struct<start: timestamp, end: timestamp>, late_lines long, max_arrival timestamp, batch long"
 LATE_SCHEMA = "late_lines long, max_arrival timestamp"
 CLOSED_SCHEMA = "hour timestamp, hashtag string, n long"
+# How far behind the latest arrival a line may lie in the feed and still meet its hour's state.
+DISORDER_HOURS = 24
+
+
+def hour_totals(updates: DataFrame) -> DataFrame:
+    """hour, hashtag, n from the log of changed counts."""
+    latest = latest_per_key(updates, ["seen", "hour", "hashtag"], ["n"])
+    return latest.groupBy("hour", "hashtag").agg(F.sum("n").alias("n"))
 
 
 def run_hashtag_hourly_windows(spark, source, out_dir, checkpoint_dir, max_files_per_trigger=None) -> DataFrame:
     """Hourly tag counts by creation time; lines arriving over 2 hours late are left out.
 
     Counts per (hour, tag) are streaming aggregation state; each batch
-    appends the windows it changed to ``windows``.  A sentinel group (null
-    hour and tag) accumulates the late lines left out and the latest arrival,
-    written to ``late``.  Each hour is appended to ``closed`` once no line
-    within the allowance can still reach it: its end plus 2 hours lies
-    before the latest arrival (lines arrive in line_id order).
+    appends the windows it changed to ``windows``.  A group without a tag for
+    each hour of arrival holds the late lines left out and the latest arrival;
+    their totals are written to ``late``.  Each hour is appended to ``closed``
+    once no line within the allowance can still reach it: its end plus 2 hours
+    lies before the latest arrival (lines arrive in line_id order).
+
+    State expires: counts are kept by the hour in which a tweet was ``seen``,
+    the earlier of creation and arrival, which follows the feed even where
+    creation times lie in the future.  A line in order is seen at most 2 hours
+    before the latest arrival, so Spark forgets hours that lie further back by
+    ``DISORDER_HOURS``.  Lines that come later than that are not counted.
     """
     windows = BatchLog(spark, out_dir + "/windows")
+    arrivals = BatchLog(spark, out_dir + "/arrivals")
     late = Snapshots(spark, out_dir + "/late")
     closed = BatchLog(spark, out_dir + "/closed")
 
@@ -153,44 +174,38 @@ def run_hashtag_hourly_windows(spark, source, out_dir, checkpoint_dir, max_files
     ).where((F.col("_n") >= 4) & F.col("created_at").isNotNull())
     is_late = F.col("arrived_at") > F.col("created_at") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
     tagged = rows.where(~is_late).select(
-        utc_hour("created_at", spark).alias("hour"), F.explode("tags").alias("hashtag"),
-        F.lit(0).alias("_late"), "arrived_at",
+        F.least("created_at", "arrived_at").alias("at"), utc_hour("created_at", spark).alias("hour"),
+        F.explode("tags").alias("hashtag"), F.lit(0).alias("_late"), "arrived_at",
     )
     sentinel = rows.select(
-        F.lit(None).cast("timestamp").alias("hour"), F.lit(None).cast("string").alias("hashtag"),
+        F.col("arrived_at").alias("at"), F.lit(None).cast("timestamp").alias("hour"), F.lit(None).cast("string").alias("hashtag"),
         F.when(is_late, 1).otherwise(0).alias("_late"), "arrived_at",
     )
-    counts = tagged.unionByName(sentinel).groupBy("hour", "hashtag").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_late").cast("long").alias("_late"), F.max("arrived_at").alias("_max")
+    counts = (
+        tagged.unionByName(sentinel)
+        .withWatermark("at", f"{LATE_AFTER_HOURS + DISORDER_HOURS} hours")
+        .groupBy(F.window("at", "1 hour").alias("seen"), "hour", "hashtag")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("_late").cast("long").alias("late_lines"), F.max("arrived_at").alias("max_arrival"))
     )
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
+        changed = changed.withColumn("batch", F.lit(batch_id).cast("long")).persist()
         read_through(changed)
-        is_sentinel = F.col("hour").isNull() & F.col("hashtag").isNull()
-        if not windows.has(batch_id):
-            windows.write(changed.where(~is_sentinel).select("hour", "hashtag", "n", F.lit(batch_id).cast("long").alias("batch")), batch_id)
-        prev = late.latest(LATE_SCHEMA, before=batch_id)
-        prev_row = prev.first() if prev is not None else None
-        s_row = changed.where(is_sentinel).select("_late", "_max").first()
-        late_lines = s_row["_late"] if s_row is not None else (prev_row["late_lines"] if prev_row else 0)
-        horizon = s_row["_max"] if s_row is not None else (prev_row["max_arrival"] if prev_row else None)
-        if not late.has(batch_id):
-            late.write(spark.createDataFrame([(late_lines, horizon)], LATE_SCHEMA), batch_id)
+        windows.write(changed.where("hashtag is not null").select("seen", "hour", "hashtag", "n", "batch"), batch_id)
+        arrivals.write(changed.where("hashtag is null").select("seen", "late_lines", "max_arrival", "batch"), batch_id)
+        arrived = latest_per_key(arrivals.read(ARRIVALS_SCHEMA, before=batch_id + 1), ["seen"], ["late_lines", "max_arrival"])
+        late.write(arrived.agg(F.coalesce(F.sum("late_lines"), F.lit(0)).alias("late_lines"), F.max("max_arrival").alias("max_arrival")), batch_id)
         if not closed.has(batch_id):
             # hours h with h + 3h < horizon, not closed at the previous horizon;
             # literal bounds on the grouping key reach the scan of the log
             allowance = timedelta(hours=1 + LATE_AFTER_HOURS)
-            old = prev_row["max_arrival"] if prev_row else None
+            now, before = late.latest(LATE_SCHEMA, before=batch_id + 1), late.latest(LATE_SCHEMA, before=batch_id)
+            horizon, old = now.first()["max_arrival"], before.first()["max_arrival"] if before is not None else None
             log = windows.read(WINDOW_UPDATES_SCHEMA, before=batch_id + 1)
-            if horizon is None:
-                ready = log.limit(0).select("hour", "hashtag", "n")
-            else:
-                log = log.where(F.col("hour") < F.lit(horizon - allowance))
-                if old is not None:
-                    log = log.where(F.col("hour") >= F.lit(old - allowance))
-                ready = latest_per_key(log, ["hour", "hashtag"], ["n"])
-            closed.write(ready, batch_id)
+            log = log.limit(0) if horizon is None else log.where(F.col("hour") < F.lit(horizon - allowance))
+            if old is not None:
+                log = log.where(F.col("hour") >= F.lit(old - allowance))
+            closed.write(hour_totals(log), batch_id)
         changed.unpersist()
 
     q = (
@@ -198,7 +213,9 @@ def run_hashtag_hourly_windows(spark, source, out_dir, checkpoint_dir, max_files
         .option("checkpointLocation", f"{checkpoint_dir}/hourly_windows").trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    return latest_per_key(windows.read(WINDOW_UPDATES_SCHEMA), ["hour", "hashtag"], ["n"])
+    windows.compact(WINDOW_UPDATES_SCHEMA, ["seen", "hour", "hashtag"], ["n"])
+    arrivals.compact(ARRIVALS_SCHEMA, ["seen"], ["late_lines", "max_arrival"])
+    return hour_totals(windows.read(WINDOW_UPDATES_SCHEMA))
 
 
 def stream_hashtag_hourly_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,7 +276,7 @@ def run_user_bag_upsert(spark, source, out_dir, checkpoint_dir, max_files_per_tr
     )
     _run_updates(bags, log, checkpoint_dir, "user_bags")
     quarantine.awaitTermination()
-    return latest_per_key(log.read(BAG_UPDATES_SCHEMA), ["user"], ["tags", "n_lines", "last_line_id"])
+    return current_table(log, BAG_UPDATES_SCHEMA, ["user"], ["tags", "n_lines", "last_line_id"])
 
 
 def stream_user_bag_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,7 +403,7 @@ def run_latest_page_upsert(spark, source, out_dir, checkpoint_dir, max_files_per
         F.max(F.struct("fetched_at", "line_id", "text")).alias("_w"), F.count(F.lit(1)).alias("n_fetches")
     ).select("url", "_w.line_id", "_w.fetched_at", "_w.text", "n_fetches")
     _run_updates(pages, log, checkpoint_dir, "latest_pages")
-    return latest_per_key(log.read(PAGE_UPDATES_SCHEMA), ["url"], ["line_id", "fetched_at", "text", "n_fetches"])
+    return current_table(log, PAGE_UPDATES_SCHEMA, ["url"], ["line_id", "fetched_at", "text", "n_fetches"])
 
 
 def stream_latest_page_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:

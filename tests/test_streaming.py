@@ -8,6 +8,7 @@ from skein.plans import feeds as FD
 from skein.plans import hashtag_reports as HR
 from skein.session import read_table
 from skein.streaming import jobs as SJ
+from skein.streaming import tables
 
 DATA = "odd"
 
@@ -103,6 +104,34 @@ def test_closed_hourly_windows_never_change(spark, scratch):
         seen.add((r.hour, r.hashtag))
 
 
+@pytest.mark.parametrize("run, table, sql, log, schema", [
+    (SJ.run_hashtag_counts, "tweet_lines", HR.COLLECTION_HASHTAG_COUNTS_SQL, "", SJ.COUNT_UPDATES_SCHEMA),
+    (SJ.run_hashtag_hourly_windows, "tweet_lines", SJ.HOURLY_WINDOWS_SQL, "/windows", SJ.WINDOW_UPDATES_SCHEMA),
+])
+def test_compacted_tables_read_a_snapshot_and_newer_batches(spark, scratch, monkeypatch, run, table, sql, log, schema):
+    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    restart_run(spark, scratch, table, lambda s, o, c: run(spark, s, o, c, 1), sql)
+    kept = tables.BatchLog(spark, scratch + "/out" + log)
+    snapshots = tables._BatchKeyed(spark, kept.root + "/snapshots")
+    last = snapshots.committed()[-1][0]
+    assert len(kept._parts()[1]) < len(kept.committed()) + 1 and kept.committed()[0][0] < last
+    # A snapshot without a success marker, as a stop leaves it, is not read.
+    rows = kept.read(schema).count()
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{snapshots.root}/batch=999999999999/attempt=x")
+    assert kept.read(schema).count() == rows
+
+
+def test_hourly_state_expires(spark, scratch):
+    paths = land(spark, "tweet_lines", scratch + "/all", 4)
+    for i, p in enumerate(paths):
+        spark.read.parquet(p).write.parquet(f"{scratch}/landing/f{i}")
+    out = SJ.run_hashtag_hourly_windows(spark, f"{scratch}/landing/*", scratch + "/out", scratch + "/ck", 1)
+    state = spark.read.format("statestore").load(scratch + "/ck/hourly_windows")
+    oldest, newest = state.agg(F.min("key.window.end"), F.max("key.window.end")).first()
+    first, last = out.agg(F.min("hour"), F.max("hour")).first()
+    assert (last - first).days > 7 and (newest - oldest).days < 7
+
+
 @pytest.mark.parametrize("run, sql, where", [
     (SJ.run_first_seen_hashtags, SJ.FIRST_SEEN_SQL, "marks"),
     (SJ.run_first_seen_hashtags, SJ.FIRST_SEEN_SQL, None),
