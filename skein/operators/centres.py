@@ -17,13 +17,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.embeddings import BROADCAST_MAX_VALUES, Read, nearest_centres
+from skein.operators.embeddings import BROADCAST_MAX_VALUES, Read, add_runs, list_rows, nearest_centres
 
 
 class Sums(NamedTuple):
@@ -40,20 +40,21 @@ def cluster_sums(rows: DataFrame, column: str, read: Read, centres: np.ndarray)
         raise ValueError(f"{centres.size} numbers in the centres; at most {BROADCAST_MAX_VALUES} can be sent to every task")
     bc = rows.sparkSession.sparkContext.broadcast(centres)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cent = bc.value
         n, total, cost = np.zeros(len(cent), np.int64), np.zeros_like(cent), np.zeros(len(cent))
         for batch in batches:
-            points = read(batch[column])
+            points = read(batch.column(0))
             best, dist2 = nearest_centres(points, cent)
             n += np.bincount(best, minlength=len(cent))
             cost += np.bincount(best, dist2, len(cent))
-            np.add.at(total, best, points)
+            order = np.argsort(best, kind="stable")
+            add_runs(total, best[order], points[order])
         used = np.flatnonzero(n)
         if len(used):
-            yield pd.DataFrame({"at": used, "n": n[used], "total": list(total[used]), "cost": cost[used]})
+            yield pa.RecordBatch.from_pydict({"at": used, "n": n[used], "total": list_rows(total[used]), "cost": cost[used]})
 
-    parts = rows.select(column).mapInPandas(run, "at long, n long, total array<double>, cost double")
+    parts = rows.select(column).mapInArrow(run, "at long, n long, total array<double>, cost double")
     sums = parts.groupBy("at").agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector("total")).alias("total"), F.sum("cost").alias("cost"))
     out = Sums(np.zeros(len(centres), np.int64), np.zeros_like(centres), np.zeros(len(centres)))
     for r in sums.collect():  # one row per centre
@@ -96,11 +97,11 @@ def silhouettes(rows: DataFrame, column: str, read: Read, centres: np.ndarray) -
     spread = np.maximum(0.0, cost[used] - n * ((means - centres[used]) ** 2).sum(axis=1))
     bc = rows.sparkSession.sparkContext.broadcast((centres[used], means, spread, n))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cent, mean, wide, size = bc.value
         count, score = np.zeros(len(size), np.int64), np.zeros(len(size))
         for batch in batches:
-            points = read(batch[column])
+            points = read(batch.column(0))
             own, _ = nearest_centres(points, cent)
             row = np.arange(len(own))
             # Mean squared distance of each point to each cluster's points, itself included.
@@ -113,7 +114,7 @@ def silhouettes(rows: DataFrame, column: str, read: Read, centres: np.ndarray) -
             one = np.divide(b - a, most, out=np.zeros(len(own)), where=fair)
             count += np.bincount(own, minlength=len(size))
             score += np.bincount(own, one, len(size))
-        yield pd.DataFrame({"at": used, "n": count, "score": score})
+        yield pa.RecordBatch.from_pydict({"at": used, "n": count, "score": score})
 
-    parts = rows.select(column).mapInPandas(run, "at long, n long, score double")
+    parts = rows.select(column).mapInArrow(run, "at long, n long, score double")
     return parts.groupBy("at").agg(F.sum("n").alias("n"), (F.sum("score") / F.sum("n")).alias("silhouette"))

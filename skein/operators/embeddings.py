@@ -20,6 +20,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -35,6 +37,8 @@ BROADCAST_MAX_VALUES = 10_000_000
 BLOCK_WORDS = 4096
 # Distances that one step of an assignment holds in memory.
 DISTANCE_CELLS = 1 << 20
+# Numbers of word vectors that one step of pooling holds in memory, however long the documents are.
+POOL_CELLS = 1 << 18
 
 
 def table_shape(words: DataFrame, col: str = "vector") -> tuple[int, int]:
@@ -73,28 +77,35 @@ def token_vectors(docs: DataFrame, words: DataFrame, id_cols: list[str]) -> Data
 
 
 def word_matrix(words: DataFrame, shape: tuple[int, int], max_values: int = BROADCAST_MAX_VALUES):
-    """Broadcast (vocabulary index, float64 matrix) of a checked-small word table, else None."""
+    """Broadcast (words, float64 matrix) of a checked-small word table, else None."""
     n, dim = shape
     if n * dim > max_values:
         return None
-    rows = words.select("word", V.to_doubles("vector").alias("v")).collect()
-    vocab = {r["word"]: i for i, r in enumerate(rows)}
+    rows = words.where("word is not null").select("word", V.to_doubles("vector").alias("v")).collect()
     mat = np.array([r["v"] if r["v"] is not None and len(r["v"]) == dim else [0.0] * dim for r in rows], dtype=np.float64)
-    return words.sparkSession.sparkContext.broadcast((vocab, mat))
+    return words.sparkSession.sparkContext.broadcast((pa.array([r["word"] for r in rows], pa.string()), mat.reshape(-1, dim)))
 
 
-def pool_tokens(tokens: pd.Series, vocab: dict[str, int], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def add_runs(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
+    """Add each of ``rows`` to the row of ``out`` that ``at``, in ascending order, names for it."""
+    first = np.flatnonzero(np.diff(at, prepend=-1))
+    if len(first):
+        out[at[first]] += np.add.reduceat(rows, first)
+
+
+def pool_tokens(tokens: pa.ListArray, vocab: pa.Array, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum of the known words' vectors of each token list, and how many of its tokens are known.
 
-    The whole batch is pooled with one scatter-add over its token occurrences.
+    Tokens stay in Arrow memory, and the vectors of only a few thousand are held at a time.
     """
-    ids = [[vocab[t] for t in toks if t in vocab] for toks in tokens]
-    known = np.fromiter((len(x) for x in ids), dtype=np.int64, count=len(ids))
-    sums = np.zeros((len(ids), vectors.shape[1]))
-    if known.sum():
-        flat = np.fromiter((i for x in ids for i in x), dtype=np.int64, count=int(known.sum()))
-        np.add.at(sums, np.repeat(np.arange(len(ids)), known), vectors[flat])
-    return sums, known
+    flat = tokens.flatten()
+    ids = pc.index_in(flat, value_set=vocab.cast(flat.type)).fill_null(-1).to_numpy(zero_copy_only=False)
+    row = np.repeat(np.arange(len(tokens)), pc.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False))
+    ids, row = ids[ids >= 0], row[ids >= 0]
+    sums, size = np.zeros((len(tokens), vectors.shape[1])), max(1, POOL_CELLS // vectors.shape[1])
+    for at in range(0, len(ids), size):
+        add_runs(sums, row[at : at + size], vectors[ids[at : at + size]])
+    return sums, np.bincount(row, minlength=len(tokens))
 
 
 def unit_length(rows: np.ndarray) -> np.ndarray:
@@ -103,14 +114,19 @@ def unit_length(rows: np.ndarray) -> np.ndarray:
     return np.divide(rows, norms, out=np.zeros_like(rows), where=norms > 0)
 
 
+def list_rows(rows: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as Arrow lists."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
 def _pool_udf(bc, unit: bool):
-    """Pandas UDF pooling a batch of token lists: struct(vector, n_known, n_tokens)."""
+    """Arrow UDF pooling a batch of token lists: struct(vector, n_known, n_tokens)."""
 
-    @F.pandas_udf("struct<vector: array<double>, n_known: int, n_tokens: int>")
-    def pool(tokens: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("struct<vector: array<double>, n_known: int, n_tokens: int>")
+    def pool(tokens: pa.Array) -> pa.Array:
         sums, known = pool_tokens(tokens, *bc.value)
-        total = np.fromiter((len(t) for t in tokens), dtype=np.int32, count=len(tokens))
-        return pd.DataFrame({"vector": list(unit_length(sums) if unit else sums), "n_known": known.astype(np.int32), "n_tokens": total})
+        columns = [list_rows(unit_length(sums) if unit else sums), pa.array(known.astype(np.int32)), pc.list_value_length(tokens)]
+        return pa.StructArray.from_arrays(columns, ["vector", "n_known", "n_tokens"])
 
     return pool
 
@@ -161,11 +177,13 @@ def pooled_vectors(docs: DataFrame, words: DataFrame) -> DataFrame:
     return pooler(words, unit=True)(docs)
 
 
-Read = Callable[[pd.Series], np.ndarray]
+Read = Callable[[pa.Array], np.ndarray]
 
 
-def vector_array(vectors: pd.Series) -> np.ndarray:
-    return np.array([*vectors], dtype=np.float64)
+def vector_array(vectors: pa.ListArray) -> np.ndarray:
+    """Lists of the same length as the rows of a float64 matrix."""
+    numbers = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    return numbers.reshape(len(vectors), len(numbers) // max(1, len(vectors)))
 
 
 def vector_reader(words: DataFrame, max_values: int = BROADCAST_MAX_VALUES) -> Callable[[DataFrame], tuple[DataFrame, str, Read]]:
@@ -232,11 +250,11 @@ def centre_finder(centres: DataFrame, max_values: int = BROADCAST_MAX_VALUES) ->
         for at in range(0, n, size):
             bc = nearest_in(at) if at else first
 
-            @F.pandas_udf("struct<dist2: double, cluster: int>")
-            def nearest(values: pd.Series) -> pd.DataFrame:
+            @F.arrow_udf("struct<dist2: double, cluster: int>")
+            def nearest(values: pa.Array) -> pa.Array:
                 ids, cent = bc.value
                 best, dist2 = nearest_centres(read(values), cent)
-                return pd.DataFrame({"dist2": dist2, "cluster": ids[best]})
+                return pa.StructArray.from_arrays([pa.array(dist2), pa.array(ids[best])], ["dist2", "cluster"])
 
             if at:
                 work_dir(spark)
@@ -279,7 +297,7 @@ def most_similar(words: DataFrame, k: int = 5, block_words: int = BLOCK_WORDS) -
         found = []
         if len(asked) and len(others):
             others = others.sort_values("word")
-            names, x, y = others["word"].to_numpy(), unit_length(vector_array(asked["vector"])), unit_length(vector_array(others["vector"]))
+            names, x, y = others["word"].to_numpy(), unit_length(np.stack(asked["vector"])), unit_length(np.stack(others["vector"]))
             for word, row, rough in zip(asked["word"], x, x @ y.T):
                 rough[names == word] = -np.inf
                 least = np.partition(rough, -min(k, len(names)))[-min(k, len(names))]

@@ -4,6 +4,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -166,6 +167,22 @@ def test_nearest_among_a_thousand_centres(spark):
     assert dist2 == pytest.approx(want.min(axis=1))
 
 
+def test_long_texts_are_pooled_in_little_memory():
+    import tracemalloc
+
+    words = pa.array([f"w{i}" for i in range(50)])
+    vectors = np.random.default_rng(1).normal(size=(50, 100))
+    ids = np.random.default_rng(2).integers(0, 60, 400_000)  # the last ten words are unknown
+    texts = pa.array([[], None] + [[f"w{i}" for i in part] for part in ids.reshape(4, -1)])
+    tracemalloc.start()
+    sums, known = E.pool_tokens(texts, words, vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want = [np.zeros(100)] * 2 + [np.bincount(part[part < 50], minlength=50) @ vectors for part in ids.reshape(4, -1)]
+    assert np.allclose(sums, want) and known.tolist() == [0, 0, *(ids.reshape(4, -1) < 50).sum(axis=1)]
+    assert peak < 32e6  # the vectors of all tokens take 320 MB
+
+
 def test_similar_words_do_not_depend_on_the_blocks(spark):
     rng = np.random.default_rng(6)
     rows = [(f"w{i:02d}", rng.normal(size=4).tolist()) for i in range(40)] + [("zero", [0.0] * 4), ("twin", [1.0] * 4), ("twin2", [1.0] * 4)]
