@@ -167,6 +167,12 @@ def test_nearest_among_a_thousand_centres(spark):
     assert dist2 == pytest.approx(want.min(axis=1))
 
 
+def test_large_inputs_train_in_more_tasks(spark):
+    rows = spark.range(1001)
+    assert KM.training_tasks(rows, 16) == 16
+    assert KM.training_tasks(rows, 16, rows_per_task=50) == 21
+
+
 def test_long_texts_are_pooled_in_little_memory():
     import tracemalloc
 
