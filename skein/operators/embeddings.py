@@ -39,6 +39,8 @@ BLOCK_WORDS = 4096
 DISTANCE_CELLS = 1 << 20
 # Numbers of word vectors that one step of pooling holds in memory, however long the documents are.
 POOL_CELLS = 1 << 18
+# Tokens that one step of pooling looks up, however many a batch of documents holds.
+POOL_TOKENS = 1 << 18
 
 
 def table_shape(words: DataFrame, col: str = "vector") -> tuple[int, int]:
@@ -93,19 +95,28 @@ def add_runs(out: np.ndarray, at: np.ndarray, rows: np.ndarray) -> None:
         out[at[first]] += np.add.reduceat(rows, first)
 
 
+def add_vectors(out: np.ndarray, at: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+    """Add row ``ids[i]`` of ``vectors`` to row ``at[i]`` of ``out`` for every i; ``at`` ascends."""
+    size = max(1, POOL_CELLS // vectors.shape[1])
+    for i in range(0, len(ids), size):
+        add_runs(out, at[i : i + size], vectors[ids[i : i + size]])
+
+
 def pool_tokens(tokens: pa.ListArray, vocab: pa.Array, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum of the known words' vectors of each token list, and how many of its tokens are known.
 
-    Tokens stay in Arrow memory, and the vectors of only a few thousand are held at a time.
+    Tokens stay in Arrow memory.  A limited number is looked up at a time, and
+    the vectors of only a few thousand are held at once.
     """
-    flat = tokens.flatten()
-    ids = pc.index_in(flat, value_set=vocab.cast(flat.type)).fill_null(-1).to_numpy(zero_copy_only=False)
-    row = np.repeat(np.arange(len(tokens)), pc.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False))
-    ids, row = ids[ids >= 0], row[ids >= 0]
-    sums, size = np.zeros((len(tokens), vectors.shape[1])), max(1, POOL_CELLS // vectors.shape[1])
-    for at in range(0, len(ids), size):
-        add_runs(sums, row[at : at + size], vectors[ids[at : at + size]])
-    return sums, np.bincount(row, minlength=len(tokens))
+    flat, ends = tokens.flatten(), np.cumsum(pc.list_value_length(tokens).fill_null(0).to_numpy(zero_copy_only=False))
+    sums, known, vocab = np.zeros((len(tokens), vectors.shape[1])), np.zeros(len(tokens), np.int64), vocab.cast(flat.type)
+    for at in range(0, len(flat), POOL_TOKENS):
+        ids = pc.index_in(flat.slice(at, POOL_TOKENS), value_set=vocab).fill_null(-1).to_numpy(zero_copy_only=False)
+        row = np.searchsorted(ends, np.arange(at, at + len(ids)), side="right")
+        ids, row = ids[ids >= 0], row[ids >= 0]
+        add_vectors(sums, row, ids, vectors)
+        known += np.bincount(row, minlength=len(tokens))
+    return sums, known
 
 
 def unit_length(rows: np.ndarray) -> np.ndarray:

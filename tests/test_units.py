@@ -189,6 +189,21 @@ def test_long_texts_are_pooled_in_little_memory():
     assert peak < 32e6  # the vectors of all tokens take 320 MB
 
 
+def test_many_texts_are_pooled_in_little_memory():
+    import tracemalloc
+
+    ids = np.random.default_rng(3).integers(0, 60, 3_000_000).astype(np.int32)  # the last ten words are unknown
+    names, vectors = pa.array([f"w{i}" for i in range(60)]), np.random.default_rng(4).normal(size=(50, 2))
+    texts = pa.ListArray.from_arrays(np.arange(0, 3_000_001, 1500, dtype=np.int32), names.take(pa.array(ids)))
+    tracemalloc.start()
+    sums, known = E.pool_tokens(texts, names[:50], vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    counts = np.stack([np.bincount(part, minlength=60)[:50] for part in ids.reshape(-1, 1500)])
+    assert np.allclose(sums, counts @ vectors) and (known == counts.sum(axis=1)).all()
+    assert peak < 16e6  # the row numbers of all tokens take 24 MB
+
+
 def test_similar_words_do_not_depend_on_the_blocks(spark):
     rng = np.random.default_rng(6)
     rows = [(f"w{i:02d}", rng.normal(size=4).tolist()) for i in range(40)] + [("zero", [0.0] * 4), ("twin", [1.0] * 4), ("twin2", [1.0] * 4)]
