@@ -188,6 +188,25 @@ def pooled_vectors(docs: DataFrame, words: DataFrame) -> DataFrame:
     return pooler(words, unit=True)(docs)
 
 
+def numbered_texts(docs: DataFrame, bc) -> DataFrame:
+    """words, scale of every document with a token, from a broadcast word table (see :func:`word_matrix`).
+
+    ``words`` are the table rows of the known words, and ``scale`` is the factor
+    that gives their vector sum unit length (0 for a zero sum).
+    """
+
+    @F.arrow_udf("struct<words: array<int>, scale: double>")
+    def number(tokens: pa.Array) -> pa.Array:
+        sums, known = pool_tokens(tokens, *bc.value)
+        norms = np.sqrt((sums * sums).sum(axis=1))
+        flat = tokens.flatten()
+        ids = pc.index_in(flat, value_set=bc.value[0].cast(flat.type)).drop_null()
+        words = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(known)]).astype(np.int32), ids)
+        return pa.StructArray.from_arrays([words, pa.array(np.divide(1.0, norms, out=np.zeros_like(norms), where=norms > 0))], ["words", "scale"])
+
+    return docs.where(F.size("tokens") > 0).select(number("tokens").alias("_t")).select("_t.words", "_t.scale")
+
+
 Read = Callable[[pa.Array], np.ndarray]
 
 

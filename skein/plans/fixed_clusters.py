@@ -17,7 +17,6 @@ from skein.operators import centres as C
 from skein.operators import embeddings as E
 from skein.operators import tokens as TK
 from skein.plans import fixed_vectors as FV
-from skein.plans.common import stable
 from skein.session import fresh_dir
 from skein.sources import lines as L
 from skein.sources.versions import replace_tables
@@ -89,10 +88,8 @@ def refit_tweet_centres(spark: SparkSession, tables_dir: str, out_dir: str, roun
     table ``centres`` can be passed to any assignment; a rerun replaces it.
     """
     clusters, given = E.centre_matrix(FV.centre_table(spark, tables_dir, FV.TWEET_MODEL))
-    # Tokens take less room than vectors, and every round reads them once.
-    tweets = stable(FV.kept_tweets(spark, tables_dir, None).select("tokens"))
-    points = E.vector_reader(FV.word_table(spark, tables_dir))(tweets)
-    centres, before, after = C.refit(*points, given, rounds, tolerance)
+    tweets = FV.kept_tweets(spark, tables_dir, None)
+    centres, before, after = C.refit_to_texts(tweets, FV.word_table(spark, tables_dir), given, rounds, tolerance)
     moved = np.linalg.norm(centres - given, axis=1)
     rows = zip(clusters.tolist(), centres.tolist(), moved.tolist(), before.tolist(), after.tolist())
     table = spark.createDataFrame([*rows], "cluster int, center array<double>, moved double, n_before long, n_after long")

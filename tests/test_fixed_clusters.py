@@ -73,6 +73,25 @@ def test_refit_job_keeps_cluster_numbers_and_can_be_rerun(spark, scratch):
     assert E.assign_fixed(FV.pooled_tweets(spark, tables, None), again).where("cluster is null").count() == 0
 
 
+def test_numbered_texts_move_centres_as_their_vectors_do(spark):
+    r = np.random.default_rng(8)
+    rows = [(f"w{i}", r.normal(size=3).tolist()) for i in range(20)] + [("x", [1.0, 0.0, 0.0]), ("y", [0.0, 1.0, 0.0]), ("-x", [-1.0, 0.0, 0.0])]
+    words = spark.createDataFrame(rows, "word string, vector array<double>")
+    # Texts of random words, then copies that are as near to two centres, texts without a vector and without a token.
+    texts = [[f"w{i}" for i in r.integers(0, 25, r.integers(1, 9))] for _ in range(2500)] + [["x", "y"]] * 7 + [["x", "-x"], ["unknown"], [], None]
+    docs = spark.createDataFrame([(t,) for t in texts], "tokens array<string>").coalesce(2)
+    given = np.array([[0, 1.0, 0], [1.0, 0, 0], [0, 0, -1.0], [50, 0, 0]])
+    x = np.array([v.vector for v in E.pooled_vectors(docs, words).collect()])
+    for rounds in (1, 10):
+        want = plain_refit(x, given, rounds, 1e-4)
+        for limit in (C.WORD_PRODUCTS, 0):
+            centres, before, after = C.refit_to_texts(docs, words, given, rounds, max_products=limit)
+            assert np.allclose(centres, want[0]) and (before == want[1]).all() and (after == want[2]).all()
+    bc = E.word_matrix(words, E.table_shape(words))
+    sums, plain = C.text_sums(E.numbered_texts(docs, bc), bc, given), C.cluster_sums(*E.vector_reader(words)(docs), given)
+    assert all(np.allclose(a, b) for a, b in zip(sums, plain)) and sums.n.sum() == len(texts) - 2
+
+
 def test_silhouettes_match_all_pairs(spark):
     r = np.random.default_rng(6)
     # A cluster of one point, one of copies, one without points, and two that touch.
